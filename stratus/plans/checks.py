@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from stratus.functions.json import REQUIRED_KEYS, top_level_keys
 from stratus.operators.quality import in_range, missing_any_key, ordered_report
-from stratus.plans.staging import staging_upsert_table
-from stratus.sources.catalog import city_dimension
+from stratus.plans.staging import STAGING_UPSERT_SQL, staging_upsert_table
+from stratus.sources.catalog import CITY_DIMENSION_SQL, city_dimension
 from stratus.sources.tables import read_table
 
 # Plausible ranges (Fahrenheit, percent); the bounds themselves pass.
@@ -108,3 +108,67 @@ def fact_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     flagged = parent_flags(*_fact_inputs(spark, data_dir))
     return flagged.filter(F.col("missing_city") | F.col("missing_time")).select(
         "city_id", "datetime_id", "missing_city", "missing_time")
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the queries above.
+
+STAGE_QUALITY_REPORT_SQL = f"""
+WITH s AS ({STAGING_UPSERT_SQL}),
+k AS (SELECT *, json_keys(try_cast(weather_json AS JSON)) AS keys FROM s),
+c AS (SELECT count(*) AS row_count, count(DISTINCT city_id) AS distinct_cities,
+        max(retrieved_at) AS latest_retrieved_at,
+        count(*) FILTER (WHERE NOT (coalesce(list_contains(keys, 'main'), false)
+                                    AND coalesce(list_contains(keys, 'wind'), false)
+                                    AND coalesce(list_contains(keys, 'weather'), false)))
+          AS missing_key_rows
+      FROM k),
+f AS (SELECT *, CASE WHEN row_count = 0 THEN 'empty' WHEN distinct_cities = 0 THEN 'no_cities'
+                     WHEN missing_key_rows > 0 THEN 'bad_records' END AS failed_check FROM c)
+SELECT CAST(row_count AS BIGINT) AS row_count, CAST(distinct_cities AS BIGINT) AS distinct_cities,
+  latest_retrieved_at, CAST(missing_key_rows AS BIGINT) AS missing_key_rows, failed_check,
+  failed_check IS NULL AS passed
+FROM f
+"""
+
+_FACT_FLAGS_SQL = f"""
+SELECT f.*,
+  coalesce(f.temperature < -80 OR f.temperature > 150, false) AS temperature_bad,
+  coalesce(f.humidity < 0 OR f.humidity > 100, false) AS humidity_bad,
+  NOT EXISTS (SELECT 1 FROM ({CITY_DIMENSION_SQL}) d WHERE d.city_id = f.city_id) AS missing_city,
+  NOT EXISTS (SELECT 1 FROM time_dim t WHERE t.datetime_id = f.datetime_id) AS missing_time
+FROM weather_facts f
+"""
+
+FACT_QUALITY_REPORT_SQL = f"""
+WITH g AS ({_FACT_FLAGS_SQL}),
+c AS (SELECT count(*) - (SELECT count(*) FROM (SELECT DISTINCT city_id, datetime_id
+                                               FROM weather_facts)) AS dup,
+        count(*) FILTER (WHERE temperature_bad) AS t,
+        count(*) FILTER (WHERE humidity_bad) AS h,
+        count(*) FILTER (WHERE missing_city OR missing_time) AS o
+      FROM g),
+r AS (SELECT 1 AS position, 'Duplicate records' AS check_name, dup AS value FROM c
+      UNION ALL SELECT 2, 'Temperature out of range', t FROM c
+      UNION ALL SELECT 3, 'Humidity out of range', h FROM c
+      UNION ALL SELECT 4, 'Orphan records', o FROM c)
+SELECT CAST(position AS INTEGER) AS position, check_name, CAST(value AS BIGINT) AS value,
+  value = 0 AS passed,
+  coalesce(position = (SELECT min(position) FROM r WHERE value > 0), false) AS first_failure
+FROM r
+"""
+
+FACT_DUPLICATES_SQL = """
+SELECT city_id, datetime_id, count(*) AS copies FROM weather_facts
+GROUP BY city_id, datetime_id HAVING count(*) > 1
+"""
+
+FACT_RANGE_VIOLATIONS_SQL = f"""
+SELECT city_id, datetime_id, temperature, humidity, temperature_bad, humidity_bad
+FROM ({_FACT_FLAGS_SQL}) g WHERE temperature_bad OR humidity_bad
+"""
+
+FACT_ORPHANS_SQL = f"""
+SELECT city_id, datetime_id, missing_city, missing_time
+FROM ({_FACT_FLAGS_SQL}) g WHERE missing_city OR missing_time
+"""

@@ -15,8 +15,9 @@ from stratus.functions.json import is_json_object
 from stratus.functions.time import epoch_seconds, seconds_between, utc_from_epoch
 from stratus.operators.quality import in_range
 from stratus.plans.checks import TEMPERATURE_RANGE
-from stratus.plans.responses import distinct_observations, fact_rows
-from stratus.plans.staging import split_history
+from stratus.plans.responses import (DISTINCT_OBSERVATIONS_SQL, FACT_FLATTEN_SQL, FACT_ROWS_SQL,
+                                     distinct_observations, distinct_responses_sql, fact_rows)
+from stratus.plans.staging import HISTORY_APPEND_SQL, split_history
 from stratus.sources.tables import read_responses, read_table
 
 # Relative standard deviation asked of the distinct-count sketch.
@@ -256,3 +257,122 @@ def late_landing_report(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(F.to_date("retrieved_at") < landing).alias("late_rows"),
         F.max(seconds_between(F.col("retrieved_at"), F.col("landed_at"))).alias("max_delay_seconds"),
         F.count_distinct("city_id").alias("cities"))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the exact reports above.  The two sketch-based
+# reports (quantiles, approximate distinct cities) are tested by their error bounds.
+
+DAILY_CITY_TEMPERATURE_SQL = f"""
+WITH v AS (
+  SELECT city_id, CAST(make_timestamp(datetime_id * 1000000) AS DATE) AS day,
+    CASE WHEN temperature BETWEEN -80 AND 150 THEN temperature END AS t
+  FROM ({DISTINCT_OBSERVATIONS_SQL}) o)
+SELECT city_id, day, count(*) AS observations, count(t) AS readings,
+  min(t) AS min_temperature, max(t) AS max_temperature, avg(t) AS avg_temperature
+FROM v GROUP BY city_id, day
+"""
+
+HOURLY_CONDITION_COUNTS_SQL = f"""
+WITH v AS (SELECT city_id, make_timestamp(datetime_id * 1000000) AS obs_at, weather_main
+           FROM ({DISTINCT_OBSERVATIONS_SQL}) o)
+SELECT CAST(obs_at AS DATE) AS day, CAST(hour(obs_at) AS INTEGER) AS hour, weather_main,
+  count(*) AS observations, count(DISTINCT city_id) AS cities
+FROM v GROUP BY ALL
+"""
+
+HOTTEST_OBSERVATIONS_TOP_K_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY temperature DESC, city_id, datetime_id) AS INTEGER)
+    AS rank,
+  city_id, datetime_id, temperature, weather_main
+FROM ({DISTINCT_OBSERVATIONS_SQL}) o
+WHERE temperature BETWEEN -80 AND 150
+ORDER BY rank LIMIT 20
+"""
+
+OBSERVATION_LAG_REPORT_SQL = f"""
+WITH v AS (SELECT city_id, epoch_us(retrieved_at) // 1000000 - datetime_id AS lag
+           FROM ({FACT_ROWS_SQL}) f WHERE datetime_id IS NOT NULL)
+SELECT city_id, count(*) AS fetches, count(*) FILTER (WHERE lag > 3600) AS stale_fetches,
+  max(lag) AS max_lag_seconds, avg(lag) AS avg_lag_seconds
+FROM v GROUP BY city_id
+"""
+
+REPEATED_OBSERVATION_REPORT_SQL = f"""
+WITH v AS (SELECT city_id, CAST(json_extract_string(weather_json, '$.dt') AS BIGINT) AS dt
+           FROM ({HISTORY_APPEND_SQL}) h)
+SELECT city_id, count(*) AS history_rows, count(DISTINCT dt) AS observations,
+  count(dt) - count(DISTINCT dt) AS repeated_rows,
+  count(*) FILTER (WHERE dt IS NULL) AS missing_dt
+FROM v GROUP BY city_id
+"""
+
+READING_CORRECTIONS_SQL = f"""
+SELECT city_id, datetime_id, count(*) AS fetches,
+  count(DISTINCT temperature) AS distinct_temperatures,
+  first(temperature ORDER BY ingest_seq) AS first_temperature,
+  first(temperature ORDER BY ingest_seq DESC) AS last_temperature
+FROM ({FACT_FLATTEN_SQL}) f
+WHERE datetime_id IS NOT NULL
+GROUP BY city_id, datetime_id
+HAVING count(DISTINCT temperature) >= 2
+"""
+
+UNPOLLED_WATCH_CITIES_SQL = f"""
+WITH per AS (
+  SELECT city_id, count(*) AS attempts,
+    first(status ORDER BY retrieved_at DESC, ingest_seq DESC) AS last_status,
+    bool_or(status = 200 AND json_type(doc) = 'OBJECT') AS any_usable
+  FROM ({distinct_responses_sql()}) r GROUP BY city_id)
+SELECT w.city_id, w.city_name, coalesce(p.attempts, 0) AS attempts,
+  CAST(p.last_status AS INTEGER) AS last_status
+FROM watch_list w LEFT JOIN per p ON w.city_id = p.city_id
+WHERE NOT coalesce(p.any_usable, false)
+"""
+
+OBSERVATION_GAPS_SQL = f"""
+WITH t AS (SELECT DISTINCT city_id, datetime_id AS t FROM ({FACT_FLATTEN_SQL}) f
+           WHERE datetime_id IS NOT NULL),
+g AS (SELECT city_id, lag(t) OVER (PARTITION BY city_id ORDER BY t) AS prev, t FROM t)
+SELECT city_id, (SELECT count(*) FROM t t2 WHERE t2.city_id = g.city_id) AS observations,
+  max(t - prev) AS longest_gap_seconds,
+  first(prev ORDER BY t - prev DESC, prev) AS gap_start
+FROM g WHERE prev IS NOT NULL GROUP BY city_id
+"""
+
+HISTORY_DAILY_VOLUME_SQL = f"""
+SELECT CAST(retrieved_at AS DATE) AS retrieval_date, count(*) AS rows,
+  count(DISTINCT city_id) AS cities, CAST(sum(strlen(weather_json)) AS BIGINT) AS payload_bytes,
+  CAST(max(strlen(weather_json)) AS BIGINT) AS max_payload_bytes
+FROM ({HISTORY_APPEND_SQL}) h GROUP BY ALL
+"""
+
+CONDITION_VARIANTS_SQL = f"""
+WITH g AS (SELECT weather_id, weather_description, count(*) AS n
+           FROM ({FACT_FLATTEN_SQL}) f WHERE weather_id IS NOT NULL GROUP BY ALL)
+SELECT weather_id, weather_description, n AS "rows",
+  row_number() OVER (PARTITION BY weather_id
+                     ORDER BY n DESC, weather_description ASC NULLS LAST) = 1 AS most_common
+FROM g
+"""
+
+FETCH_ERROR_RATES_SQL = f"""
+WITH v AS (SELECT city_id, status, coalesce(json_type(doc) = 'OBJECT', false) AS obj
+           FROM ({distinct_responses_sql()}) r)
+SELECT city_id, count(*) AS requests,
+  count(*) FILTER (WHERE status = 200 AND obj) AS ok,
+  count(*) FILTER (WHERE status = 200 AND NOT obj) AS unreadable,
+  count(*) FILTER (WHERE status IS NOT NULL AND status <> 200) AS http_errors,
+  count(*) FILTER (WHERE status IS NULL) AS transport_errors,
+  (count(*) - count(*) FILTER (WHERE status = 200 AND obj)) / count(*) AS error_rate
+FROM v GROUP BY city_id
+"""
+
+LATE_LANDING_REPORT_SQL = f"""
+SELECT CAST(landed_at AS DATE) AS landing_date, count(*) AS rows,
+  count(*) FILTER (WHERE CAST(retrieved_at AS DATE) < CAST(landed_at AS DATE)) AS late_rows,
+  max(CAST(floor((epoch_us(landed_at) - epoch_us(retrieved_at)) / 1e6) AS BIGINT))
+    AS max_delay_seconds,
+  count(DISTINCT city_id) AS cities
+FROM ({distinct_responses_sql()}) r GROUP BY ALL
+"""

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratus.functions.json import (first_weather, is_json_object, parse_payload,
+from stratus.functions.json import (READINGS, first_weather, is_json_object, parse_payload,
                                     top_level_keys, typed_readings)
 from stratus.operators.select import first_per_key
 from stratus.sources.tables import read_responses
@@ -79,3 +79,48 @@ def fact_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     rows = fact_rows(read_responses(spark, data_dir))
     return rows.drop("retrieved_at")
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, over the input tables registered as views by name).
+# It states the same results from the source columns with DuckDB's own JSON
+# functions, independently of the Spark code above.
+
+def distinct_responses_sql(source: str = "responses") -> str:
+    """Each ingest_seq once, with the body as JSON (NULL when it is not valid JSON)."""
+    return f"SELECT DISTINCT ON (ingest_seq) *, try_cast(body AS JSON) AS doc FROM {source}"
+
+
+def kept_responses_sql(source: str = "responses") -> str:
+    """Kept responses: status 200 and a body that is one JSON object."""
+    return (f"SELECT * FROM ({distinct_responses_sql(source)}) r "
+            "WHERE status = 200 AND json_type(doc) = 'OBJECT'")
+
+
+def _reading_sql(column: str, path: str, data_type: str, doc: str) -> str:
+    text = f"json_extract_string({doc}, '$.{path}')"
+    sql_type = {"bigint": "BIGINT", "double": "DOUBLE", "int": "INTEGER"}.get(data_type)
+    return f"{text} AS {column}" if sql_type is None else f"CAST({text} AS {sql_type}) AS {column}"
+
+
+def fact_select_sql(doc: str = "doc") -> str:
+    """The 15 document readings as a DuckDB select list over JSON expression ``doc``."""
+    return ",\n  ".join(_reading_sql(r.column, r.path, r.data_type, doc) for r in READINGS)
+
+
+# Every distinct kept response with its retrieval time and typed readings.
+FACT_ROWS_SQL = f"""
+SELECT ingest_seq, city_id, retrieved_at,
+  {fact_select_sql()}
+FROM ({kept_responses_sql()}) k
+"""
+
+# fact_flatten: one row per kept response.
+FACT_FLATTEN_SQL = f"SELECT * EXCLUDE (retrieved_at) FROM ({FACT_ROWS_SQL}) f"
+
+# Distinct observations: per (city_id, datetime_id) the smallest ingest_seq.
+DISTINCT_OBSERVATIONS_SQL = f"""
+SELECT * FROM ({FACT_FLATTEN_SQL}) f
+WHERE datetime_id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY city_id, datetime_id ORDER BY ingest_seq) = 1
+"""

@@ -18,7 +18,7 @@ from stratus.functions.json import has_key, strict_cast
 from stratus.functions.time import hours_between, ntz_literal, utc_from_epoch
 from stratus.operators.merge import upsert
 from stratus.operators.select import first_per_key
-from stratus.plans.responses import with_document
+from stratus.plans.responses import distinct_responses_sql, kept_responses_sql, with_document
 from stratus.sources.store import TableStore
 from stratus.session import new_work_dir
 from stratus.sources.tables import read_responses, read_table
@@ -227,3 +227,104 @@ def staging_freshness(spark: SparkSession, data_dir: str,
                       as_of: dt.datetime = dt.datetime(2025, 6, 29)) -> DataFrame:
     """How stale each staged city is after upserting all landed responses."""
     return freshness(staging_upsert_table(spark, data_dir), as_of)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the queries above.
+
+def staging_after_upsert_sql(source: str = "responses") -> str:
+    """The staging table after upserting the kept responses of ``source``."""
+    kept = kept_responses_sql(source)
+    return f"""
+WITH kept AS ({kept}),
+firsts AS (
+  SELECT city_id, city_name, state, json_extract_string(doc, '$.sys.country') AS country,
+    CAST(json_extract_string(doc, '$.coord.lat') AS DOUBLE) AS lat,
+    CAST(json_extract_string(doc, '$.coord.lon') AS DOUBLE) AS lon
+  FROM kept
+  QUALIFY row_number() OVER (PARTITION BY city_id ORDER BY retrieved_at, ingest_seq) = 1),
+lasts AS (
+  SELECT city_id, body AS weather_json, retrieved_at FROM kept
+  QUALIFY row_number() OVER (PARTITION BY city_id ORDER BY retrieved_at DESC, ingest_seq DESC) = 1),
+b AS (SELECT * FROM firsts JOIN lasts USING (city_id))
+SELECT coalesce(p.city_id, b.city_id) AS city_id,
+  CASE WHEN p.city_id IS NOT NULL THEN p.city_name ELSE b.city_name END AS city_name,
+  CASE WHEN p.city_id IS NOT NULL THEN p.state ELSE b.state END AS state,
+  CASE WHEN p.city_id IS NOT NULL THEN p.country ELSE b.country END AS country,
+  CASE WHEN p.city_id IS NOT NULL THEN p.lat ELSE b.lat END AS lat,
+  CASE WHEN p.city_id IS NOT NULL THEN p.lon ELSE b.lon END AS lon,
+  CASE WHEN b.city_id IS NOT NULL THEN b.weather_json ELSE p.weather_json END AS weather_json,
+  CASE WHEN b.city_id IS NOT NULL THEN b.retrieved_at ELSE p.retrieved_at END AS retrieved_at
+FROM staged_weather p FULL OUTER JOIN b ON p.city_id = b.city_id
+"""
+
+
+STAGING_UPSERT_SQL = staging_after_upsert_sql()
+
+
+def classified_history_sql(source: str = "responses") -> str:
+    """Each distinct response with its reject reason (NULL when accepted)."""
+    return f"""
+SELECT *, CASE
+  WHEN error IS NOT NULL OR status IS NULL THEN 'transport_error'
+  WHEN status NOT BETWEEN 200 AND 399 THEN 'http_status'
+  WHEN json_type(doc) IS DISTINCT FROM 'OBJECT' THEN 'undecodable'
+  WHEN (list_contains(json_keys(doc), 'sys')
+        AND json_type(doc, '$.sys') IS DISTINCT FROM 'OBJECT')
+    OR (list_contains(json_keys(doc), 'coord')
+        AND json_type(doc, '$.coord') IS DISTINCT FROM 'OBJECT') THEN 'bad_envelope'
+  END AS reason
+FROM ({distinct_responses_sql(source)}) r
+"""
+
+
+def history_sql(source: str = "responses") -> str:
+    """Accepted history rows of ``source``."""
+    return f"""
+SELECT city_id, city_name, state, json_extract_string(doc, '$.sys.country') AS country,
+  CAST(json_extract_string(doc, '$.coord.lat') AS DOUBLE) AS lat,
+  CAST(json_extract_string(doc, '$.coord.lon') AS DOUBLE) AS lon,
+  body AS weather_json, retrieved_at
+FROM ({classified_history_sql(source)}) c
+WHERE reason IS NULL
+QUALIFY row_number() OVER (PARTITION BY city_id, retrieved_at ORDER BY ingest_seq) = 1
+"""
+
+
+HISTORY_APPEND_SQL = history_sql()
+
+HISTORY_REJECTS_SQL = f"""
+WITH c AS ({classified_history_sql()}),
+a AS (SELECT ingest_seq, city_id, status, retrieved_at,
+        row_number() OVER (PARTITION BY city_id, retrieved_at ORDER BY ingest_seq) AS rn
+      FROM c WHERE reason IS NULL)
+SELECT ingest_seq, city_id, status, retrieved_at, reason FROM c WHERE reason IS NOT NULL
+UNION ALL
+SELECT ingest_seq, city_id, status, retrieved_at, 'duplicate_key' FROM a WHERE rn > 1
+"""
+
+LOAD_AUDIT_APPEND_SQL = f"""
+WITH batch AS (SELECT * FROM responses WHERE CAST(landed_at AS DATE) = DATE '2025-06-01')
+SELECT load_id, load_time, city_count, records_inserted, status FROM audit_log
+UNION ALL
+SELECT (SELECT coalesce(max(load_id), 0) + 1 FROM audit_log),
+  TIMESTAMP '2025-06-02 00:05:00',
+  CAST((SELECT count(DISTINCT city_id) FROM ({kept_responses_sql('batch')}) k) AS INTEGER),
+  CAST((SELECT count(*) FROM ({history_sql('batch')}) h) AS INTEGER),
+  'SUCCESS'
+"""
+
+STAGING_FRESHNESS_SQL = f"""
+WITH s AS ({STAGING_UPSERT_SQL}),
+t AS (SELECT city_id, retrieved_at,
+        make_timestamp(CAST(json_extract_string(weather_json, '$.dt') AS BIGINT) * 1000000)
+          AS observed_at
+      FROM s)
+SELECT city_id, retrieved_at, observed_at,
+  (epoch_us(TIMESTAMP '2025-06-29 00:00:00') - epoch_us(retrieved_at)) / 3600e6
+    AS retrieval_age_hours,
+  (epoch_us(TIMESTAMP '2025-06-29 00:00:00') - epoch_us(observed_at)) / 3600e6
+    AS observation_age_hours,
+  (epoch_us(TIMESTAMP '2025-06-29 00:00:00') - epoch_us(retrieved_at)) / 3600e6 > 48 AS stale
+FROM t
+"""

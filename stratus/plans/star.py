@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from stratus.functions.json import first_weather, is_json_object, parse_payload, strict_cast
 from stratus.functions.time import calendar_columns, local_from_epoch, utc_from_epoch
 from stratus.operators.select import last_per_key
-from stratus.plans.responses import distinct_observations, fact_rows
-from stratus.sources.catalog import city_dimension
+from stratus.plans.responses import (FACT_FLATTEN_SQL, distinct_observations, fact_rows,
+                                     kept_responses_sql)
+from stratus.sources.catalog import CITY_DIMENSION_SQL, city_dimension
 from stratus.sources.tables import read_responses, read_table
 
 
@@ -93,3 +94,47 @@ def time_dimension_local(spark: SparkSession, data_dir: str,
 def observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct observations (first landed reading per city and time) of the responses."""
     return distinct_observations(read_responses(spark, data_dir))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the queries above.
+
+LATEST_CITY_OBSERVATIONS_SQL = f"""
+WITH latest AS (
+  SELECT * FROM ({kept_responses_sql()}) k
+  QUALIFY row_number() OVER (PARTITION BY city_id ORDER BY retrieved_at DESC, ingest_seq DESC) = 1),
+obs AS (
+  SELECT city_id, retrieved_at,
+    CAST(json_extract_string(doc, '$.dt') AS BIGINT) AS datetime_id,
+    CAST(json_extract_string(doc, '$.main.temp') AS DOUBLE) AS temperature,
+    CAST(json_extract_string(doc, '$.main.humidity') AS INTEGER) AS humidity,
+    json_extract_string(doc, '$.weather[0].main') AS weather_main
+  FROM latest)
+SELECT o.city_id, d.city_name, d.state, d.country, d.latitude, d.longitude, o.datetime_id,
+  make_timestamp(o.datetime_id * 1000000) AS observed_at,
+  CAST(make_timestamp(o.datetime_id * 1000000) AS DATE) AS date,
+  CAST(hour(make_timestamp(o.datetime_id * 1000000)) AS INTEGER) AS hour,
+  o.temperature, o.humidity, o.weather_main, o.retrieved_at
+FROM obs o JOIN ({CITY_DIMENSION_SQL}) d ON o.city_id = d.city_id
+"""
+
+STAR_JOIN_WIDE_SQL = f"""
+SELECT f.city_id, c.city_name, c.state, c.country, f.datetime_id, t.date, t.hour,
+  f.temperature, f.humidity, f.weather_main
+FROM weather_facts f
+JOIN ({CITY_DIMENSION_SQL}) c ON f.city_id = c.city_id
+JOIN time_dim t ON f.datetime_id = t.datetime_id
+"""
+
+TIME_DIMENSION_LOCAL_SQL = f"""
+WITH ids AS (SELECT DISTINCT datetime_id FROM ({FACT_FLATTEN_SQL}) f
+             WHERE datetime_id IS NOT NULL),
+loc AS (SELECT datetime_id,
+          CAST(timezone('America/Chicago', make_timestamptz(datetime_id * 1000000)) AS TIMESTAMP)
+            AS observed_at
+        FROM ids)
+SELECT datetime_id, observed_at, CAST(observed_at AS DATE) AS date,
+  CAST(hour(observed_at) AS INTEGER) AS hour, CAST(day(observed_at) AS INTEGER) AS day,
+  CAST(month(observed_at) AS INTEGER) AS month, CAST(year(observed_at) AS INTEGER) AS year
+FROM loc
+"""

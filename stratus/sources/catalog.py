@@ -102,3 +102,34 @@ def city_dimension_rows(staged: DataFrame) -> DataFrame:
 def city_dimension(city_list: DataFrame) -> DataFrame:
     """The city dimension built from the catalog alone (first record per id)."""
     return city_dimension_rows(staged_cities(city_list))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the catalog rules above.
+
+# Every catalog record, typed.
+CITY_RECORDS_SQL = """
+SELECT pos,
+  CAST(CAST(json_extract_string(record, '$.id') AS DOUBLE) AS BIGINT) AS city_id,
+  json_extract_string(record, '$.name') AS city_name,
+  CASE WHEN list_contains(json_keys(record), 'state')
+       THEN json_extract_string(record, '$.state') ELSE '' END AS state,
+  json_extract_string(record, '$.country') AS country,
+  CAST(json_extract_string(record, '$.coord.lon') AS DECIMAL(38,18)) AS longitude,
+  CAST(json_extract_string(record, '$.coord.lat') AS DECIMAL(38,18)) AS latitude
+FROM city_list
+"""
+
+# Staged cities: the first record of each id.
+STAGED_CITIES_SQL = f"""
+SELECT city_id, city_name, state, country, longitude, latitude
+FROM ({CITY_RECORDS_SQL}) r
+QUALIFY row_number() OVER (PARTITION BY city_id ORDER BY pos) = 1
+"""
+
+# The city dimension built from the catalog.
+CITY_DIMENSION_SQL = f"""
+SELECT city_id, city_name, state, country,
+  CAST(latitude AS DOUBLE) AS latitude, CAST(longitude AS DOUBLE) AS longitude
+FROM ({STAGED_CITIES_SQL}) s
+"""
