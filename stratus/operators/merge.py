@@ -27,27 +27,24 @@ def insert_if_absent(target: DataFrame, batch: DataFrame, keys: list[str]) -> Da
     return target.unionByName(new_rows(target, batch, keys))
 
 
-def upsert(target: DataFrame, first: DataFrame, last: DataFrame, key: str,
+def upsert(target: DataFrame, batch: DataFrame, key: str,
            frozen: list[str], updated: list[str]) -> DataFrame:
-    """Merge a batch into a one-row-per-key table.
+    """Merge a one-row-per-key batch into a one-row-per-key table.
 
-    ``first`` and ``last`` hold one row per batch key: ``first`` supplies the
-    ``frozen`` columns of keys new to the target, ``last`` the ``updated`` columns
-    of every batch key.  Keys already in the target keep their frozen columns, NULLs
-    included; keys without batch rows keep their whole row.
+    Keys new to the target take every column from the batch.  Keys already in the
+    target keep their ``frozen`` columns, NULLs included, and take the ``updated``
+    columns from the batch.  Keys without a batch row keep their whole row.
     """
     t = target.select(key, *[F.col(c).alias(f"_t_{c}") for c in frozen + updated],
                       F.lit(True).alias("_in_target"))
-    b = first.select(key, *[F.col(c).alias(f"_f_{c}") for c in frozen]).join(
-        last.select(key, *[F.col(c).alias(f"_l_{c}") for c in updated],
-                    F.lit(True).alias("_in_batch")),
-        on=key, how="inner")
+    b = batch.select(key, *[F.col(c).alias(f"_b_{c}") for c in frozen + updated],
+                     F.lit(True).alias("_in_batch"))
     joined = t.join(b, on=key, how="full_outer")
     in_target = F.coalesce(F.col("_in_target"), F.lit(False))
     in_batch = F.coalesce(F.col("_in_batch"), F.lit(False))
     cols = [F.col(key)]
-    cols += [F.when(in_target, F.col(f"_t_{c}")).otherwise(F.col(f"_f_{c}")).alias(c)
+    cols += [F.when(in_target, F.col(f"_t_{c}")).otherwise(F.col(f"_b_{c}")).alias(c)
              for c in frozen]
-    cols += [F.when(in_batch, F.col(f"_l_{c}")).otherwise(F.col(f"_t_{c}")).alias(c)
+    cols += [F.when(in_batch, F.col(f"_b_{c}")).otherwise(F.col(f"_t_{c}")).alias(c)
              for c in updated]
     return joined.select(*cols)

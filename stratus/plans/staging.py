@@ -42,28 +42,44 @@ def _coordinates(doc: Column) -> list[Column]:
 
 
 def landed_on(responses: DataFrame, day: dt.date | str) -> DataFrame:
-    """Responses that reached storage on one UTC date."""
-    return responses.filter(F.to_date("landed_at") == F.lit(day).cast("date"))
+    """Responses that reached storage on one UTC date.
 
+    A half-open range on ``landed_at`` rather than a function of it, so the bounds
+    reach the Parquet scan and skip row groups outside the day.
+    """
+    start = dt.date.fromisoformat(str(day))
+    end = start + dt.timedelta(days=1)
+    return responses.filter((F.col("landed_at") >= ntz_literal(start.isoformat()))
+                            & (F.col("landed_at") < ntz_literal(end.isoformat())))
 
-def staging_batch(responses: DataFrame) -> DataFrame:
-    """One row per city of the batch: frozen columns of its first kept row, document
-    and retrieval time of its last, by (retrieved_at, ingest_seq).
 
-    A kept body whose ``sys`` or ``coord`` is JSON null fails the query.  Both picks
-    are one map-side-combined aggregate, so a hot city is reduced before the shuffle.
+def staging_rows(responses: DataFrame) -> DataFrame:
+    """Kept responses as staging rows, with ``ingest_seq``.
+
+    ``country``, ``lat`` and ``lon`` come from the document; a kept body whose
+    ``sys`` or ``coord`` is JSON null (or not an object) fails the query.
     """
     docs = with_document(responses).filter((F.col("status") == 200) & F.col("_is_object"))
     doc = F.col("_doc")
     bad = _bad_envelope(F.col("_keys"), doc)
     message = F.concat(F.lit("sys or coord is not an object in ingest_seq "),
                        F.col("ingest_seq").cast("string"))
-    rows = docs.select(
+    return docs.select(
         "city_id", "retrieved_at", "ingest_seq", "city_name", "state",
         F.when(bad, F.raise_error(message)).otherwise(doc["sys"]["country"]).alias("country"),
         *_coordinates(doc),
         F.col("body").alias("weather_json"),
     )
+
+
+def staging_batch(responses: DataFrame) -> DataFrame:
+    """One row per city of the batch: frozen columns of its first kept row, document
+    and retrieval time of its last, by (retrieved_at, ingest_seq).
+
+    Both picks are one map-side-combined aggregate, so a hot city is reduced
+    before the shuffle.
+    """
+    rows = staging_rows(responses)
     order = [F.col("retrieved_at"), F.col("ingest_seq")]
     firsts = F.min(F.struct(*order, *[F.col(c) for c in FROZEN])).alias("_first")
     lasts = F.max(F.struct(*order, F.col("weather_json"))).alias("_last")
@@ -75,7 +91,7 @@ def staging_batch(responses: DataFrame) -> DataFrame:
 
 def upsert_staging(prior: DataFrame, batch: DataFrame) -> DataFrame:
     """The whole staging table after merging a :func:`staging_batch` summary."""
-    merged = upsert(prior, batch, batch, "city_id", FROZEN, UPDATED)
+    merged = upsert(prior, batch, "city_id", FROZEN, UPDATED)
     return merged.select(*STAGING_COLUMNS)
 
 
@@ -126,13 +142,15 @@ def classify_history(responses: DataFrame) -> DataFrame:
         F.col("body").alias("weather_json"), "retrieved_at", reason.alias("reason"))
 
 
-def split_history(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
+def split_history(responses: DataFrame, rows: DataFrame | None = None
+                  ) -> tuple[DataFrame, DataFrame]:
     """(accepted history rows, rejected rows with reasons) of one batch.
 
     Among accepted rows sharing (city_id, retrieved_at) the smallest ingest_seq
-    stays.  Replayed copies of an ingest_seq count once on both sides.
+    stays.  Replayed copies of an ingest_seq count once on both sides.  ``rows``
+    may pass an already classified (for instance persisted) batch.
     """
-    rows = classify_history(responses)
+    rows = classify_history(responses) if rows is None else rows
     accepted = rows.filter(F.col("reason").isNull()).drop("reason", "status")
     kept = first_per_key(accepted, ["city_id", "retrieved_at"], ["ingest_seq"])
     history = kept.select(*STAGING_COLUMNS)

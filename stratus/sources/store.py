@@ -22,6 +22,7 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._versions: dict[str, tuple[int, str | None]] = {}
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -52,9 +53,15 @@ class TableStore:
         return self.read(f"{name}/_versions", _LOG_SCHEMA)
 
     def current_version(self, name: str) -> tuple[int, str | None]:
-        """Number and folder of the committed version (0 and None when none)."""
-        row = self._log(name).orderBy(F.col("version").desc()).limit(1).collect()
-        return (int(row[0]["version"]), row[0]["path"]) if row else (0, None)
+        """Number and folder of the committed version (0 and None when none).
+
+        The log is read once per store; later commits through this store update the
+        remembered version (one writer per table is assumed).
+        """
+        if name not in self._versions:
+            row = self._log(name).orderBy(F.col("version").desc()).limit(1).collect()
+            self._versions[name] = (int(row[0]["version"]), row[0]["path"]) if row else (0, None)
+        return self._versions[name]
 
     def read_snapshot(self, name: str, schema: str) -> DataFrame:
         """The committed version of a snapshot table (empty when none)."""
@@ -70,4 +77,5 @@ class TableStore:
         df.write.mode("errorifexists").parquet(folder)
         entry = self.spark.createDataFrame([(version + 1, folder)], _LOG_SCHEMA)
         entry.coalesce(1).write.mode("append").parquet(f"{self.path(name)}/_versions")
+        self._versions[name] = (version + 1, folder)
         return folder
