@@ -142,6 +142,17 @@ def classify_history(responses: DataFrame) -> DataFrame:
         F.col("body").alias("weather_json"), "retrieved_at", reason.alias("reason"))
 
 
+def distinct_classified(rows: DataFrame) -> DataFrame:
+    """One classified row per ingest_seq (replayed copies are identical).
+
+    Later filters on ``reason`` apply to this aggregate's output, so Catalyst
+    cannot push them below it and re-parse the documents inside the filter.
+    """
+    cols = [c for c in rows.columns if c != "ingest_seq"]
+    return rows.groupBy("ingest_seq").agg(F.min(F.struct(*cols)).alias("_r")).select(
+        "ingest_seq", *[F.col(f"_r.{c}").alias(c) for c in cols])
+
+
 def split_history(responses: DataFrame, rows: DataFrame | None = None
                   ) -> tuple[DataFrame, DataFrame]:
     """(accepted history rows, rejected rows with reasons) of one batch.
@@ -151,20 +162,19 @@ def split_history(responses: DataFrame, rows: DataFrame | None = None
     may pass an already classified (for instance persisted) batch.
     """
     rows = classify_history(responses) if rows is None else rows
-    accepted = rows.filter(F.col("reason").isNull()).drop("reason", "status")
+    per_seq = distinct_classified(rows)
+    accepted = per_seq.filter(F.col("reason").isNull()).drop("reason", "status")
     kept = first_per_key(accepted, ["city_id", "retrieved_at"], ["ingest_seq"])
     history = kept.select(*STAGING_COLUMNS)
     firsts = kept.select("city_id", "retrieved_at", F.col("ingest_seq").alias("_first_seq"))
-    duplicates = (rows.filter(F.col("reason").isNull())
+    duplicates = (per_seq.filter(F.col("reason").isNull())
                   .select("ingest_seq", "city_id", "status", "retrieved_at")
-                  .dropDuplicates(["ingest_seq"])
                   .join(firsts, on=["city_id", "retrieved_at"], how="inner")
                   .filter(F.col("ingest_seq") != F.col("_first_seq"))
                   .select("ingest_seq", "city_id", "status", "retrieved_at",
                           F.lit("duplicate_key").alias("reason")))
-    refused = (rows.filter(F.col("reason").isNotNull())
-               .select("ingest_seq", "city_id", "status", "retrieved_at", "reason")
-               .dropDuplicates(["ingest_seq"]))
+    refused = (per_seq.filter(F.col("reason").isNotNull())
+               .select("ingest_seq", "city_id", "status", "retrieved_at", "reason"))
     return history, refused.unionByName(duplicates)
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stratus import schemas
+from stratus.operators.layout import spread
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -18,5 +19,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Landed API responses."""
-    return read_table(spark, data_dir, "responses")
+    """Landed API responses, spread on ``ingest_seq`` when the scan is narrow.
+
+    Parsing the JSON bodies is the costly step of almost every query; see
+    :func:`stratus.operators.layout.spread`.
+    """
+    return spread(read_table(spark, data_dir, "responses"), "ingest_seq")
