@@ -12,8 +12,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratus.functions.json import (READINGS, first_weather, is_json_object, parse_payload,
-                                    top_level_keys, typed_readings)
+from stratus.functions.json import (READINGS, REQUIRED_KEYS, cast_fails, first_weather, has_key,
+                                    is_json_object, json_text, parse_payload, top_level_keys,
+                                    typed_readings)
 from stratus.operators.select import first_per_key
 from stratus.sources.tables import read_responses
 
@@ -81,6 +82,49 @@ def fact_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.drop("retrieved_at")
 
 
+def payload_missing_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Kept documents lacking a required top-level key (main, wind or weather).
+
+    A key holding JSON null, ``{}`` or ``[]`` counts as present; names are case
+    sensitive.  One row per response, with a flag per missing key.
+    """
+    docs = kept_documents(read_responses(spark, data_dir)).select(
+        "ingest_seq", "city_id",
+        *[(~has_key(F.col("_keys"), k)).alias(f"missing_{k}") for k in REQUIRED_KEYS])
+    flags = [F.col(f"missing_{k}") for k in REQUIRED_KEYS]
+    distinct = docs.groupBy("ingest_seq").agg(
+        F.min(F.struct("city_id", *flags)).alias("_r")).select("ingest_seq", "_r.*")
+    any_missing = flags[0] | flags[1] | flags[2]
+    return distinct.filter(any_missing)
+
+
+def cast_failures(docs: DataFrame) -> DataFrame:
+    """Per document, the readings whose JSON value does not cast exactly to its column.
+
+    ``docs`` carries ``ingest_seq``, ``city_id`` and a parsed ``_doc``.  The
+    readings are checked inside one array and only the failing ones are
+    exploded, so a clean document produces no rows.
+    """
+    with_item = docs.select("ingest_seq", "city_id", "_doc",
+                            first_weather(F.col("_doc")).alias("_w"))
+    checks = [F.struct(F.lit(r.path).alias("path"),
+                       json_text(r.raw(F.col("_doc"), F.col("_w"))).alias("raw_value"),
+                       cast_fails(r.raw(F.col("_doc"), F.col("_w")), r.data_type).alias("bad"))
+              for r in READINGS if r.data_type != "string"]
+    failing = F.filter(F.array(*checks), lambda c: c["bad"])
+    return (with_item.select("ingest_seq", "city_id", F.explode(failing).alias("_c"))
+            .select("ingest_seq", "city_id", "_c.path", "_c.raw_value"))
+
+
+def payload_cast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantine report of document values that cannot be cast exactly to their fact types.
+
+    An empty result means :func:`fact_flatten` cannot fail on casts.
+    """
+    failures = cast_failures(kept_documents(read_responses(spark, data_dir)))
+    return failures.dropDuplicates(["ingest_seq", "path"])
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB, over the input tables registered as views by name).
 # It states the same results from the source columns with DuckDB's own JSON
@@ -124,3 +168,13 @@ SELECT * FROM ({FACT_FLATTEN_SQL}) f
 WHERE datetime_id IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY city_id, datetime_id ORDER BY ingest_seq) = 1
 """
+
+PAYLOAD_MISSING_KEYS_SQL = f"""
+WITH k AS (SELECT ingest_seq, city_id, json_keys(doc) AS keys FROM ({kept_responses_sql()}) r)
+SELECT ingest_seq, city_id, NOT list_contains(keys, 'main') AS missing_main,
+  NOT list_contains(keys, 'wind') AS missing_wind,
+  NOT list_contains(keys, 'weather') AS missing_weather
+FROM k
+WHERE NOT (list_contains(keys, 'main') AND list_contains(keys, 'wind')
+           AND list_contains(keys, 'weather'))
+"""

@@ -13,7 +13,7 @@ from stratus.functions.json import is_json_object
 from stratus.operators.quality import QualityCheckFailed, enforce
 from stratus.plans.checks import fact_report, stage_report
 from stratus.plans.facts import fact_additions, staged_facts, time_dimension_additions
-from stratus.plans.responses import fact_rows
+from stratus.plans.responses import cast_failures, fact_rows, kept_documents
 from stratus.plans.staging import split_history, staging_batch, upsert_staging
 from stratus.plans.star import calendar_rows
 from stratus.sources.catalog import city_dimension, staged_cities
@@ -189,3 +189,14 @@ def test_catalog_without_coord_fails_and_null_name_fails_the_dimension(spark):
     assert staged_cities(nameless).first()["city_name"] is None
     with pytest.raises(Exception, match="city_name is NULL"):
         city_dimension(nameless).collect()
+
+
+def test_cast_errors_are_reported_not_raised(spark):
+    rows = (ResponseRows()
+            .add(1, payload(main_update={"humidity": 60.5, "pressure": "1012"}))
+            .add(2, payload(dt="abc", weather=[{"id": True, "main": 5}]))
+            .add(3, payload()))
+    got = sorted((r["city_id"], r["path"], r["raw_value"])
+                 for r in cast_failures(kept_documents(rows.frame(spark))).collect())
+    assert got == [(1, "main.humidity", "60.5"), (2, "dt", '"abc"'),
+                   (2, "weather[0].id", "true")]
