@@ -10,6 +10,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def with_default(df: DataFrame, column: str, value) -> DataFrame:
+    """Fill a column the input omits with a default, such as the load clock.
+
+    A column the input carries is kept as it is, NULLs included, as a database
+    applies a column default only to an omitted column.
+    """
+    return df if column in df.columns else df.withColumn(column, value)
+
+
 def violation_counts(batch: DataFrame, key: list[str], target: DataFrame | None = None,
                      parents: dict[str, tuple[DataFrame, str]] | None = None,
                      not_null: list[str] | None = None) -> DataFrame:

@@ -17,7 +17,7 @@ from stratus.operators.quality import in_range
 from stratus.plans.checks import TEMPERATURE_RANGE
 from stratus.plans.responses import (DISTINCT_OBSERVATIONS_SQL, FACT_FLATTEN_SQL, FACT_ROWS_SQL,
                                      distinct_observations, distinct_responses_sql, fact_rows)
-from stratus.plans.staging import HISTORY_APPEND_SQL, split_history
+from stratus.plans.staging import HISTORY_APPEND_SQL, HISTORY_REJECTS_SQL, split_history
 from stratus.sources.tables import read_responses, read_table
 
 # Relative standard deviation asked of the distinct-count sketch.
@@ -259,6 +259,20 @@ def late_landing_report(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_distinct("city_id").alias("cities"))
 
 
+def quarantine_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landing date and reject reason: responses the history append refuses, and cities.
+
+    Watches the quarantine: a jump in ``http_status`` or ``undecodable`` rows on a
+    date points at the provider, ``duplicate_key`` at the poller.
+    """
+    responses = read_responses(spark, data_dir)
+    rejects = split_history(responses)[1]
+    landed = responses.select("ingest_seq", "landed_at").dropDuplicates(["ingest_seq"])
+    return (rejects.join(landed, "ingest_seq")
+            .groupBy(F.to_date("landed_at").alias("landing_date"), "reason")
+            .agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("city_id").alias("cities")))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) for the exact reports above.  The two sketch-based
 # reports (quantiles, approximate distinct cities) are tested by their error bounds.
@@ -376,3 +390,12 @@ SELECT CAST(landed_at AS DATE) AS landing_date, count(*) AS rows,
   count(DISTINCT city_id) AS cities
 FROM ({distinct_responses_sql()}) r GROUP BY ALL
 """
+
+QUARANTINE_DAILY_SUMMARY_SQL = f"""
+WITH r AS ({HISTORY_REJECTS_SQL}),
+l AS (SELECT DISTINCT ON (ingest_seq) ingest_seq, landed_at FROM responses)
+SELECT CAST(l.landed_at AS DATE) AS landing_date, r.reason, count(*) AS "rows",
+  count(DISTINCT r.city_id) AS cities
+FROM r JOIN l ON r.ingest_seq = l.ingest_seq
+GROUP BY ALL
+"""

@@ -10,7 +10,7 @@ fails the whole read.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -30,6 +30,26 @@ CITY_RECORD_SCHEMA = T.StructType([
 COORD_SCHEMA = T.StructType([T.StructField("lon", _DEC), T.StructField("lat", _DEC)])
 
 
+def read_catalog_file(spark: SparkSession, path: str) -> DataFrame:
+    """Read catalog files, each one JSON array of city objects, as ``(pos, record)`` rows.
+
+    Each file is read whole and its elements exploded with their position, which
+    keeps file order and each record's exact text (so an absent key stays absent).
+    Positions of later files follow those of earlier ones.  One file must fit in
+    one task; a catalog too large for that should be split into several files.
+    """
+    files = spark.read.text(path, wholetext=True).select(
+        F.input_file_name().alias("_file"), F.col("value"))
+    elements = files.select(
+        "_file", F.posexplode(F.from_json("value", "array<string>", JSON_OPTIONS)))
+    counts = elements.groupBy("_file").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = counts.select(
+        "_file", (F.sum("_n").over(Window.orderBy("_file")) - F.col("_n")).alias("_offset"))
+    return (elements.join(offsets, "_file")
+            .select((F.col("_offset") + F.col("pos")).cast("bigint").alias("pos"),
+                    F.col("col").alias("record")))
+
+
 def _problem(keys: Column, coord_keys: Column, city_id: Column) -> Column:
     """The first problem that makes a record unusable, else NULL."""
     return (

@@ -200,3 +200,27 @@ def test_cast_errors_are_reported_not_raised(spark):
                  for r in cast_failures(kept_documents(rows.frame(spark))).collect())
     assert got == [(1, "main.humidity", "60.5"), (2, "dt", '"abc"'),
                    (2, "weather[0].id", "true")]
+
+
+def test_catalog_file_keeps_order_and_text(spark, tmp_path):
+    import json
+    from stratus.sources.catalog import read_catalog_file
+    first = [city_record(1, "Alpha", state="AA"), city_record(2, "Bêta")]
+    second = [city_record(1, "Other"), {"id": 3.0, "name": "Gamma", "state": None,
+                                        "country": "US", "coord": {"lon": 1, "lat": 2}}]
+    (tmp_path / "a.json").write_text(json.dumps(first, ensure_ascii=False))
+    (tmp_path / "b.json").write_text(json.dumps(second))
+    rows = read_catalog_file(spark, str(tmp_path)).orderBy("pos").collect()
+    assert [r["pos"] for r in rows] == [0, 1, 2, 3]
+    dim = {r["city_id"]: r for r in city_dimension(read_catalog_file(spark, str(tmp_path)))
+           .collect()}
+    assert dim[1]["city_name"] == "Alpha" and dim[2]["city_name"] == "Bêta"
+    assert dim[2]["state"] == "" and dim[3]["state"] is None
+
+
+def test_column_default_only_fills_an_omitted_column(spark):
+    from stratus.operators.constraints import with_default
+    df = spark.createDataFrame([(1, None)], "id int, load_time timestamp_ntz")
+    assert with_default(df, "load_time", F.lit(0)).first()["load_time"] is None
+    filled = with_default(df.drop("load_time"), "load_time", F.lit("x"))
+    assert filled.first()["load_time"] == "x"
