@@ -9,7 +9,8 @@ import pytest
 
 from builders import ResponseRows, city_list, city_record, payload
 from stratus import schemas
-from stratus.jobs.daily import PriorState, backfill, run_daily_load, seed_warehouse
+from stratus.jobs.daily import (PriorState, backfill, run_daily_load, seed_warehouse,
+                                stored_facts)
 from stratus.sources.store import TableStore
 
 DAYS = [dt.date(2024, 2, 29), dt.date(2024, 3, 1), dt.date(2024, 3, 2), dt.date(2024, 3, 3)]
@@ -54,7 +55,7 @@ def _sizes(store):
     return (store.read_snapshot("staging", schemas.STAGING).count(),
             store.read("history", schemas.HISTORY).count(),
             store.read("time_dim", schemas.TIME_DIM).count(),
-            store.read("facts", schemas.FACT).count())
+            stored_facts(store).count())
 
 
 def test_four_runs(spark):
@@ -81,7 +82,7 @@ def test_four_runs(spark):
         if day == DAYS[1]:
             city1 = store.read_snapshot("staging", schemas.STAGING).filter("city_id = 1").first()
             assert '"temp": 99.0' in city1["weather_json"] and city1["lat"] == 25.25
-            fact1 = store.read("facts", schemas.FACT).filter("city_id = 1").first()
+            fact1 = stored_facts(store).filter("city_id = 1").first()
             assert fact1["temperature"] == 70.5
 
 
@@ -112,4 +113,4 @@ def test_failed_check_raises_after_its_writes(spark):
         run_daily_load(store, responses, day, _at(day, 5))
     with pytest.raises(Exception, match="Temperature out of range"):
         run_daily_load(store, responses, DAYS[3], _at(DAYS[3], 5))
-    assert store.read("facts", schemas.FACT).count() == 4
+    assert stored_facts(store).count() == 4
