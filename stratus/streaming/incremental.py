@@ -26,8 +26,9 @@ from stratus.operators.select import first_per_key
 from stratus.plans.facts import FACT_KEY
 from stratus.plans.responses import (DISTINCT_OBSERVATIONS_SQL, flatten, kept_documents,
                                      kept_responses_sql)
-from stratus.plans.staging import (FROZEN, STAGING_COLUMNS, UPDATED, classify_history,
-                                   split_history, staging_rows, with_retrieval_date)
+from stratus.jobs.daily import with_observation_date
+from stratus.plans.staging import (FROZEN, STAGING_COLUMNS, UPDATED, split_history,
+                                   staging_rows, with_retrieval_date)
 from stratus.plans.star import calendar_rows
 from stratus.session import new_work_dir
 from stratus.sources.store import TableStore
@@ -36,6 +37,7 @@ from stratus.sources.tables import read_table
 # Staging with the sequence numbers that make merges order-independent.
 STREAM_STAGING = schemas.STAGING + ", first_seq BIGINT, last_seq BIGINT"
 HISTORY_STORED = schemas.HISTORY + ", retrieval_date DATE"
+STREAM_FACTS = schemas.FACT + ", obs_date DATE"
 
 
 def landed_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet") -> DataFrame:
@@ -109,9 +111,10 @@ class IncrementalLoad:
             prior = self.store.read_snapshot("staging", STREAM_STAGING)
             merged = merge_stream_staging(prior, _stream_staging_batch(batch))
             self.store.write_snapshot(merged, "staging")
-            classified = classify_history(batch)
-            accepted = with_retrieval_date(split_history(batch, classified)[0])
-            existing = self.store.read("history", HISTORY_STORED)
+            accepted = with_retrieval_date(split_history(batch)[0])
+            days = [r[0] for r in batch.select(F.to_date("retrieved_at")).distinct().collect()]
+            existing = self.store.read("history", HISTORY_STORED).filter(
+                F.col("retrieval_date").isin(days))
             self.store.append(new_rows(existing, accepted, ["city_id", "retrieved_at"]),
                               "history", ["retrieval_date"])
         finally:
@@ -150,20 +153,38 @@ class StreamingFactLoad:
     store: TableStore
     base_facts: DataFrame
 
+    def __post_init__(self) -> None:
+        self.store.create("stream_facts", STREAM_FACTS, ["obs_date"])
+        self.store.create("time_dim", schemas.TIME_DIM)
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        """Add the first reading of each new (city_id, datetime_id) and its time row."""
-        flat = flatten(kept_documents(batch), ["ingest_seq", "city_id"])
-        flat = flat.filter(F.col("datetime_id").isNotNull())
-        firsts = first_per_key(flat, FACT_KEY, ["ingest_seq"]).select(*schemas.FACT_COLUMNS)
-        added = self.store.read("stream_facts", schemas.FACT)
-        known = self.base_facts.select(*FACT_KEY).unionByName(added.select(*FACT_KEY))
-        self.store.append(new_rows(known, firsts, FACT_KEY), "stream_facts")
-        times = self.store.read("stream_facts", schemas.FACT).select("datetime_id").distinct()
-        time_dim = self.store.read("time_dim", schemas.TIME_DIM)
-        self.store.append(calendar_rows(new_rows(time_dim, times, ["datetime_id"])), "time_dim")
+        """Add the first reading of each new (city_id, datetime_id) and its time row.
+
+        Only the observation days the micro-batch touches are read back from the
+        added facts for the key check (they are partitioned by that day).
+        """
+        batch = batch.persist()
+        try:
+            flat = flatten(kept_documents(batch), ["ingest_seq", "city_id"])
+            flat = flat.filter(F.col("datetime_id").isNotNull())
+            firsts = with_observation_date(
+                first_per_key(flat, FACT_KEY, ["ingest_seq"]).select(*schemas.FACT_COLUMNS))
+            firsts = firsts.persist()
+            days = [r[0] for r in firsts.select("obs_date").distinct().collect()]
+            added = self.store.read("stream_facts", STREAM_FACTS).filter(
+                F.col("obs_date").isin(days))
+            known = self.base_facts.select(*FACT_KEY).unionByName(added.select(*FACT_KEY))
+            self.store.append(new_rows(known, firsts, FACT_KEY), "stream_facts", ["obs_date"])
+            times = firsts.select("datetime_id").distinct()
+            time_dim = self.store.read("time_dim", schemas.TIME_DIM)
+            self.store.append(calendar_rows(new_rows(time_dim, times, ["datetime_id"])),
+                              "time_dim")
+            firsts.unpersist()
+        finally:
+            batch.unpersist()
 
     def added_facts(self) -> DataFrame:
-        return self.store.read("stream_facts", schemas.FACT)
+        return self.store.read("stream_facts", STREAM_FACTS).select(*schemas.FACT_COLUMNS)
 
 
 def streaming_fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
