@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratus import schemas
+from stratus.operators.layout import spread
 from stratus.operators.merge import new_rows
 from stratus.operators.select import first_per_key
 from stratus.plans.facts import FACT_KEY
@@ -106,7 +107,7 @@ class IncrementalLoad:
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Merge one micro-batch: staging snapshot, then history (idempotent on replay)."""
-        batch = batch.persist()
+        batch = spread(batch, "ingest_seq").persist()
         try:
             prior = self.store.read_snapshot("staging", STREAM_STAGING)
             merged = merge_stream_staging(prior, _stream_staging_batch(batch))
@@ -163,7 +164,7 @@ class StreamingFactLoad:
         Only the observation days the micro-batch touches are read back from the
         added facts for the key check (they are partitioned by that day).
         """
-        batch = batch.persist()
+        batch = spread(batch, "ingest_seq").persist()
         try:
             flat = flatten(kept_documents(batch), ["ingest_seq", "city_id"])
             flat = flat.filter(F.col("datetime_id").isNotNull())
