@@ -273,6 +273,31 @@ def quarantine_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("city_id").alias("cities")))
 
 
+def fact_coverage_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC observation day of the stored facts: cities watched by then, and how many
+    of them have at least one fact row that day.
+
+    Watched counts come from cumulative counts over ``added_on`` dates, looked up
+    as of each fact day over the distinct dates alone, so no city-by-day pairs are
+    formed.
+    """
+    watch = read_table(spark, data_dir, "watch_list").select("city_id", "added_on")
+    facts = read_table(spark, data_dir, "weather_facts").select(
+        "city_id", _utc_day().alias("day"))
+    covered = (facts.join(watch.select("city_id"), "city_id", "left_semi")
+               .groupBy("day").agg(F.count_distinct("city_id").alias("covered_cities")))
+    added = watch.groupBy(F.col("added_on").alias("day")).agg(F.count(F.lit(1)).alias("_added"))
+    dates = (covered.select("day", F.lit(0).alias("_added"))
+             .unionByName(added).groupBy("day").agg(F.sum("_added").alias("_added")))
+    running = dates.select("day", F.sum("_added").over(
+        Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)).alias("watched"))
+    out = covered.join(running, "day")
+    return out.select(
+        "day", F.col("watched").cast("bigint").alias("watched_cities"),
+        F.col("covered_cities").cast("bigint"),
+        (F.col("watched") - F.col("covered_cities")).cast("bigint").alias("uncovered_cities"))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) for the exact reports above.  The two sketch-based
 # reports (quantiles, approximate distinct cities) are tested by their error bounds.
@@ -399,3 +424,14 @@ SELECT CAST(l.landed_at AS DATE) AS landing_date, r.reason, count(*) AS "rows",
 FROM r JOIN l ON r.ingest_seq = l.ingest_seq
 GROUP BY ALL
 """
+
+FACT_COVERAGE_BY_DAY_SQL = """
+WITH f AS (SELECT DISTINCT CAST(make_timestamp(datetime_id * 1000000) AS DATE) AS day, city_id
+           FROM weather_facts WHERE city_id IN (SELECT city_id FROM watch_list)),
+c AS (SELECT day, count(*) AS covered_cities FROM f GROUP BY day)
+SELECT c.day, (SELECT count(*) FROM watch_list w WHERE w.added_on <= c.day) AS watched_cities,
+  c.covered_cities,
+  (SELECT count(*) FROM watch_list w WHERE w.added_on <= c.day) - c.covered_cities
+    AS uncovered_cities
+FROM c
+"""
