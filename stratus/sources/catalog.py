@@ -84,9 +84,14 @@ def parse_city_records(city_list: DataFrame) -> DataFrame:
     problem = _problem(F.col("_keys"), F.col("_coord_keys"), city_id)
     message = F.concat(F.lit("city catalog record at pos "), F.col("pos").cast("string"),
                        F.lit(": "), problem)
+    # A NULL id raises, so the checked id is never NULL; the coalesce states that to
+    # the optimizer, which then adds no NOT NULL filter (a copy of this whole check)
+    # below joins on city_id.
+    checked = F.coalesce(F.when(problem.isNotNull(), F.raise_error(message)).otherwise(city_id),
+                         F.lit(0).cast("bigint"))
     return parsed.select(
         "pos",
-        F.when(problem.isNotNull(), F.raise_error(message)).otherwise(city_id).alias("city_id"),
+        checked.alias("city_id"),
         F.col("_c.name").alias("city_name"),
         F.when(has_key(F.col("_keys"), "state"), F.col("_c.state"))
         .otherwise(F.lit("")).alias("state"),
