@@ -50,7 +50,7 @@ class TableStore:
         return int(obs.get.get("rows", 0))
 
     def _log(self, name: str) -> DataFrame:
-        return self.read(f"{name}/_versions", _LOG_SCHEMA)
+        return self.read(f"{name}/versions", _LOG_SCHEMA)
 
     def current_version(self, name: str) -> tuple[int, str | None]:
         """Number and folder of the committed version (0 and None when none).
@@ -76,6 +76,6 @@ class TableStore:
         folder = f"{self.path(name)}/v{version + 1:09d}"
         df.write.mode("errorifexists").parquet(folder)
         entry = self.spark.createDataFrame([(version + 1, folder)], _LOG_SCHEMA)
-        entry.coalesce(1).write.mode("append").parquet(f"{self.path(name)}/_versions")
+        entry.coalesce(1).write.mode("append").parquet(f"{self.path(name)}/versions")
         self._versions[name] = (version + 1, folder)
         return folder

@@ -101,7 +101,9 @@ def test_backfill_resumes_where_it_stopped(spark):
     full = sorted(tuple(r) for r in backfill(whole, responses).collect())
     stopped = _new_store(spark, "stopped")
     run_daily_load(stopped, responses, DAYS[0], raise_on_failure=False)
-    resumed = sorted(tuple(r) for r in backfill(stopped, responses).collect())
+    # A new store on the same folder, as after a restart of the job.
+    resumed_store = TableStore(spark, stopped.root)
+    resumed = sorted(tuple(r) for r in backfill(resumed_store, responses).collect())
     assert resumed == full and len(full) == 4
     assert [r[1] for r in full] == [None, None, None, "fact_checks"]
 
