@@ -116,3 +116,17 @@ def test_failed_check_raises_after_its_writes(spark):
     with pytest.raises(Exception, match="Temperature out of range"):
         run_daily_load(store, responses, DAYS[3], _at(DAYS[3], 5))
     assert stored_facts(store).count() == 4
+
+
+def test_command_line_seed_then_daily(spark, sf0001, capsys):
+    from stratus.jobs.__main__ import main
+    root = tempfile.mkdtemp(prefix="stratus-cli-") + "/warehouse"
+    assert main(["seed", "--warehouse", root, "--prior", sf0001]) == 0
+    seeded = TableStore(spark, root).read_snapshot("staging", schemas.STAGING).count()
+    assert seeded > 0
+    status = main(["daily", "--warehouse", root, "--responses",
+                   f"{sf0001}/responses.parquet", "--date", "2025-06-10"])
+    report = capsys.readouterr().out
+    assert "stage_upsert" in report and status in (0, 1)
+    staged = TableStore(spark, root).read_snapshot("staging", schemas.STAGING)
+    assert staged.count() >= seeded
