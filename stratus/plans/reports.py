@@ -24,8 +24,9 @@ from stratus.sources.tables import read_responses, read_table
 SKETCH_RSD = 0.01
 # Below this sketch estimate a distinct count is recomputed exactly.
 EXACT_BELOW = 1000
-# Rank accuracy of the quantile sketch (relative error 1 / accuracy).
-QUANTILE_ACCURACY = 10_000
+# Rank accuracy of the quantile sketch: rank error at most n / accuracy, a tenth of the
+# 1% of n that the report allows, with a sketch a tenth the size of the default.
+QUANTILE_ACCURACY = 1_000
 
 
 def _observations(spark: SparkSession, data_dir: str) -> DataFrame:

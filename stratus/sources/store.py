@@ -41,6 +41,11 @@ class TableStore:
 
     def append(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> int:
         """Append rows and return how many the write itself produced."""
+        if partition_by:
+            # Rebalance on the partition columns: adaptive execution then writes files
+            # of the advisory size per partition value, splitting a large day instead of
+            # giving every task a small file in every day it holds.
+            df = df.hint("rebalance", *partition_by)
         obs = Observation(f"append_{name}")
         observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
         writer = observed.write.mode("append")
