@@ -108,12 +108,14 @@ def cast_failures(docs: DataFrame) -> DataFrame:
     with_item = docs.select("ingest_seq", "city_id", "_doc",
                             first_weather(F.col("_doc")).alias("_w"))
     checks = [F.struct(F.lit(r.path).alias("path"),
-                       json_text(r.raw(F.col("_doc"), F.col("_w"))).alias("raw_value"),
+                       r.raw(F.col("_doc"), F.col("_w")).alias("leaf"),
                        cast_fails(r.raw(F.col("_doc"), F.col("_w")), r.data_type).alias("bad"))
               for r in READINGS if r.data_type != "string"]
     failing = F.filter(F.array(*checks), lambda c: c["bad"])
-    return (with_item.select("ingest_seq", "city_id", F.explode(failing).alias("_c"))
-            .select("ingest_seq", "city_id", "_c.path", "_c.raw_value"))
+    exploded = with_item.select("ingest_seq", "city_id", F.explode(failing).alias("_c"))
+    # The JSON text is formatted for failing values only.
+    return exploded.select("ingest_seq", "city_id", "_c.path",
+                           json_text(F.col("_c.leaf")).alias("raw_value"))
 
 
 def payload_cast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
