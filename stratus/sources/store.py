@@ -9,6 +9,8 @@ failed write leaves the previous version readable.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -78,7 +80,9 @@ class TableStore:
     def write_snapshot(self, df: DataFrame, name: str) -> str:
         """Write a new version and commit it by appending to the version log."""
         version, _ = self.current_version(name)
-        folder = f"{self.path(name)}/v{version + 1:09d}"
+        # Each attempt writes its own folder, so a retry after a failed write never
+        # meets the folder that attempt left behind; only the log names the current one.
+        folder = f"{self.path(name)}/v{version + 1:09d}-{uuid.uuid4().hex[:8]}"
         df.write.mode("errorifexists").parquet(folder)
         entry = self.spark.createDataFrame([(version + 1, folder)], _LOG_SCHEMA)
         entry.coalesce(1).write.mode("append").parquet(f"{self.path(name)}/versions")

@@ -32,6 +32,10 @@ def test_failed_snapshot_write_keeps_the_previous_version(spark):
         store.write_snapshot(failing, "t")
     fresh = TableStore(spark, root)
     assert [tuple(r) for r in fresh.read_snapshot("t", SCHEMA).collect()] == [(1, "a")]
+    # A retry after the failure commits normally.
+    store.write_snapshot(spark.createDataFrame([(2, "b")], SCHEMA), "t")
+    assert [tuple(r) for r in TableStore(spark, root).read_snapshot("t", SCHEMA).collect()] == [
+        (2, "b")]
 
 
 def test_append_counts_from_the_write_and_absent_tables_read_empty(spark):
