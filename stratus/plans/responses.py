@@ -55,9 +55,19 @@ def flatten(docs: DataFrame, keep: list[str]) -> DataFrame:
 
 
 def fact_rows(responses: DataFrame) -> DataFrame:
-    """One row per distinct kept response: ingest_seq, city_id, retrieved_at and readings."""
-    flat = flatten(kept_documents(responses), ["ingest_seq", "city_id", "retrieved_at"])
-    return flat.dropDuplicates(["ingest_seq"])
+    """One row per distinct kept response: ingest_seq, city_id, retrieved_at and readings.
+
+    The object test and the parse run below the de-duplicating aggregate, the kept
+    filter and the casts above it: Catalyst cannot push a filter on an aggregate's
+    output down to the scan, so on a narrow input the key check runs after the spread
+    instead of in the scan task, and a value of a refused body is never cast.
+    """
+    docs = with_document(responses.filter(F.col("status") == 200))
+    cols = ["city_id", "retrieved_at", "_is_object", "_doc"]
+    distinct = docs.groupBy("ingest_seq").agg(F.min(F.struct(*cols)).alias("_r")).select(
+        "ingest_seq", *[F.col(f"_r.{c}").alias(c) for c in cols])
+    kept = distinct.filter(F.col("_is_object"))
+    return flatten(kept, ["ingest_seq", "city_id", "retrieved_at"])
 
 
 def distinct_observations(responses: DataFrame) -> DataFrame:
