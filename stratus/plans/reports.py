@@ -88,9 +88,12 @@ def approx_distinct_cities_daily(spark: SparkSession, data_dir: str) -> DataFram
     below :data:`EXACT_BELOW` get an exact count from a second, small aggregation
     (a distinct (date, city) set that is bounded by dates times cities).
     """
-    usable = (usable_responses(read_responses(spark, data_dir))
-              .select("ingest_seq", "city_id", F.to_date("landed_at").alias("landing_date"))
-              .dropDuplicates(["ingest_seq"]))
+    rows = read_responses(spark, data_dir).filter(F.col("status") == 200).select(
+        "ingest_seq", "city_id", F.to_date("landed_at").alias("landing_date"),
+        is_json_object(F.col("body")).alias("_usable"))
+    # Filtered above the de-duplication, so the object test is not pushed into the scan.
+    usable = (rows.dropDuplicates(["ingest_seq"]).filter(F.col("_usable"))
+              .drop("_usable"))
     sketch = usable.groupBy("landing_date").agg(
         F.count(F.lit(1)).alias("usable_rows"),
         F.approx_count_distinct("city_id", SKETCH_RSD).alias("_approx"))

@@ -98,14 +98,16 @@ def payload_missing_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     A key holding JSON null, ``{}`` or ``[]`` counts as present; names are case
     sensitive.  One row per response, with a flag per missing key.
     """
-    docs = kept_documents(read_responses(spark, data_dir)).select(
-        "ingest_seq", "city_id",
-        *[(~has_key(F.col("_keys"), k)).alias(f"missing_{k}") for k in REQUIRED_KEYS])
+    body = F.col("body")
+    docs = read_responses(spark, data_dir).filter(F.col("status") == 200).select(
+        "ingest_seq", "city_id", is_json_object(body).alias("_kept"),
+        *[(~has_key(top_level_keys(body), k)).alias(f"missing_{k}") for k in REQUIRED_KEYS])
     flags = [F.col(f"missing_{k}") for k in REQUIRED_KEYS]
     distinct = docs.groupBy("ingest_seq").agg(
-        F.min(F.struct("city_id", *flags)).alias("_r")).select("ingest_seq", "_r.*")
+        F.min(F.struct("city_id", "_kept", *flags)).alias("_r")).select("ingest_seq", "_r.*")
+    # Filtered above the de-duplication, so the key checks are not pushed into the scan.
     any_missing = flags[0] | flags[1] | flags[2]
-    return distinct.filter(any_missing)
+    return distinct.filter(F.col("_kept") & any_missing).drop("_kept")
 
 
 def cast_failures(docs: DataFrame) -> DataFrame:

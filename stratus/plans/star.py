@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from stratus.functions.json import first_weather, is_json_object, parse_payload, strict_cast
 from stratus.functions.time import calendar_columns, local_from_epoch, utc_from_epoch
-from stratus.operators.select import last_per_key
 from stratus.plans.responses import (FACT_FLATTEN_SQL, distinct_observations, fact_rows,
                                      kept_responses_sql)
 from stratus.sources.catalog import CITY_DIMENSION_SQL, city_dimension
@@ -31,9 +30,16 @@ def latest_observations(responses: DataFrame, cities: DataFrame) -> DataFrame:
     Only the winning response of each city is parsed: the pick by
     (retrieved_at, ingest_seq) runs first, combining map-side.
     """
-    kept = responses.filter((F.col("status") == 200) & is_json_object(F.col("body")))
-    latest = last_per_key(kept.select("city_id", "retrieved_at", "ingest_seq", "body"),
-                          ["city_id"], ["retrieved_at", "ingest_seq"])
+    # The pick is conditional rather than filtered: a filter on the object test would
+    # be pushed into the scan, while the aggregate's own input runs after any spread.
+    rows = responses.filter(F.col("status") == 200).select(
+        "city_id", is_json_object(F.col("body")).alias("_kept"),
+        F.struct("retrieved_at", "ingest_seq", "body").alias("_row"))
+    latest = (rows.groupBy("city_id")
+              .agg(F.max(F.when(F.col("_kept"), F.col("_row"))).alias("_pick"))
+              .filter(F.col("_pick").isNotNull())
+              .select("city_id", F.col("_pick.retrieved_at").alias("retrieved_at"),
+                      F.col("_pick.body").alias("body")))
     parsed = latest.select("city_id", "retrieved_at",
                            parse_payload(F.col("body")).alias("_doc"))
     doc = F.col("_doc")
