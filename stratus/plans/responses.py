@@ -76,9 +76,17 @@ def distinct_observations(responses: DataFrame) -> DataFrame:
     Rows without ``dt`` are dropped.  The pick is a map-side-combined aggregate, so
     the hot city and a much re-fetched observation do not land in one task whole.
     """
-    flat = flatten(kept_documents(responses), ["ingest_seq", "city_id"])
-    flat = flat.filter(F.col("datetime_id").isNotNull())
-    return first_per_key(flat, ["city_id", "datetime_id"], ["ingest_seq"])
+    docs = with_document(responses.filter(F.col("status") == 200))
+    # A refused body gets no document, so none of its values is ever cast.
+    safe = docs.select("ingest_seq", "city_id",
+                       F.when(F.col("_is_object"), F.col("_doc")).alias("_doc"))
+    flat = flatten(safe, ["ingest_seq", "city_id"])
+    rest = [c for c in flat.columns if c not in ("city_id", "datetime_id")]
+    # Conditional pick, filtered on the aggregate's output: a filter on datetime_id
+    # (a grouping key) would be pushed below the aggregate into the scan.
+    pick = F.min(F.when(F.col("datetime_id").isNotNull(), F.struct(*rest))).alias("_p")
+    picked = flat.groupBy("city_id", "datetime_id").agg(pick).filter(F.col("_p").isNotNull())
+    return picked.select("city_id", "datetime_id", *[F.col(f"_p.{c}").alias(c) for c in rest])
 
 
 def fact_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
