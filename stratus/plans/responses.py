@@ -143,8 +143,12 @@ def payload_cast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 
     An empty result means :func:`fact_flatten` cannot fail on casts.
     """
-    failures = cast_failures(kept_documents(read_responses(spark, data_dir)))
-    return failures.dropDuplicates(["ingest_seq", "path"])
+    docs = with_document(read_responses(spark, data_dir).filter(F.col("status") == 200))
+    # A refused body gets no document and so no failing readings; no filter on the
+    # object test is needed, which would otherwise be pushed into the scan.
+    docs = docs.select("ingest_seq", "city_id",
+                       F.when(F.col("_is_object"), F.col("_doc")).alias("_doc"))
+    return cast_failures(docs).dropDuplicates(["ingest_seq", "path"])
 
 
 # ---------------------------------------------------------------------------

@@ -224,3 +224,14 @@ def test_column_default_only_fills_an_omitted_column(spark):
     assert with_default(df, "load_time", F.lit(0)).first()["load_time"] is None
     filled = with_default(df.drop("load_time"), "load_time", F.lit("x"))
     assert filled.first()["load_time"] == "x"
+
+
+def test_cast_error_report_ignores_refused_bodies(spark, tmp_path):
+    from stratus.plans.responses import payload_cast_errors
+    rows = (ResponseRows()
+            .add(1, payload(main_update={"humidity": 60.5}))
+            .add(2, '{"main": {"humidity": 70.5}, "dt": 1', status=200)   # cut off
+            .add(3, payload(main_update={"humidity": 80.5}), status=500))
+    rows.frame(spark).write.parquet(str(tmp_path / "responses.parquet"))
+    got = [(r["city_id"], r["path"]) for r in payload_cast_errors(spark, str(tmp_path)).collect()]
+    assert got == [(1, "main.humidity")]
