@@ -1,0 +1 @@
+"""Batch jobs: the daily load, the backfill and their command line."""

@@ -1,0 +1 @@
+"""Operators over DataFrames: per-key picks, merges, constraints, quality reports, layout."""

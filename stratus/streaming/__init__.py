@@ -1,0 +1 @@
+"""Structured Streaming loads of landed responses."""
