@@ -83,7 +83,7 @@ class Repeats:
         Rows without a doc_id neither lose text nor make others lose any.
         """
         docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-        joined = docs.join(self._shared(docs), "doc_id", "left")
+        joined = docs.join(stored(self._shared(docs), "shared"), "doc_id", "left")
         names = [c.split()[0] for c in self.columns.split(", ")]
 
         def settle(batch: pa.RecordBatch) -> dict:
@@ -101,7 +101,8 @@ class Repeats:
         schema = f"doc_id long, {self.columns}, text string, places array<long>"
         settled = stored(map_chunks(joined, columns, settle, schema), "settled")
         suspects = settled.where("places IS NOT NULL").select(*columns)
-        removed = self._repeated(suspects).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
+        repeated = stored(self._repeated(suspects), "repeated")
+        removed = repeated.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
 
         def finish(batch: pa.RecordBatch) -> dict:
             return {"doc_id": batch["doc_id"], **self.digest(batch["text"], [r or [] for r in batch["ranges"].to_pylist()])}

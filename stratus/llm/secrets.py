@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stratus.llm.components import write_parquet
 from stratus.session import new_work_dir
 
 
@@ -105,9 +106,8 @@ def scan_versions(
         seen = known.where(F.col("rules_version") == rules_version).select("blob_id")
         unseen = unseen.join(seen, "blob_id", "left_anti")
     scanned = scan_blobs(unseen.dropDuplicates(["blob_id"]), rules)
-    scanned.withColumn("rules_version", F.lit(rules_version)).select("blob_id", "rules_version", "spans").write.mode(
-        "append"
-    ).parquet(ledger)
+    entries = scanned.select("blob_id", F.lit(rules_version).alias("rules_version"), "spans")
+    write_parquet(entries, ledger, "append")
     findings = (
         spark.read.schema(LEDGER_SCHEMA)
         .parquet(ledger)
