@@ -59,20 +59,20 @@ class Repeats:
         if not len(start):
             return np.zeros(0, np.uint64), start, start, start
         span = self.window - self.anchor + 1
-        best = np.full(len(values), np.iinfo(np.uint64).max)
         whole = windows(offsets, self.anchor)
-        best[whole] = range_hashes(values, whole, whole + self.anchor)
-        at = np.arange(len(values))
+        hashes = np.full(len(values), np.iinfo(np.uint64).max)
+        hashes[whole] = range_hashes(values, whole, whole + self.anchor)
+        # The upper bits of the hash, then the place: the minimum of a span names its place.
+        bits = np.uint64(len(values).bit_length())
+        best = hashes >> bits << bits | np.arange(len(values), dtype=np.uint64)
         reach = 1
         while reach < span:
             step = min(reach, span - reach)
-            later = best[step:] < best[:-step]
-            at = np.concatenate((np.where(later, at[step:], at[:-step]), at[-step:]))
-            best = np.concatenate((np.where(later, best[step:], best[:-step]), best[-step:]))
+            best[:-step] = np.minimum(best[:-step], best[step:])
             reach += step
-        place = at[start]
+        place = (best[start] & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)
         new = np.flatnonzero(np.concatenate(([True], (place[1:] != place[:-1]) | (start[1:] != start[:-1] + 1))))
-        return best[start[new]], place[new], start[new], np.diff(np.append(new, len(start)))
+        return hashes[place[new]], place[new], start[new], np.diff(np.append(new, len(start)))
 
     def find(self, docs: DataFrame) -> DataFrame:
         """Remove what repeats from earlier documents; one row per document with `columns`.

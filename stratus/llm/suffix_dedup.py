@@ -25,9 +25,9 @@ _ABSENT = 256
 def _range_minima(values: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
     """Smallest of values[first..last], both included, for many ranges."""
     level = np.frexp((last - first + 1).astype(float))[1] - 1
-    table, out = values, np.empty(len(first), values.dtype)
+    table, out = values, values[last]
     for k in range(int(level.max(initial=0)) + 1):
-        own = level == k
+        own = np.flatnonzero(level == k) if k else slice(0, 0)
         out[own] = np.minimum(table[first[own]], table[last[own] - (1 << k) + 1])
         table = np.minimum(table[: -(1 << k)], table[1 << k :]) if len(table) > 1 << k else table
     return out
