@@ -228,7 +228,8 @@ def _verified(docs: DataFrame, signed: DataFrame, groups: DataFrame, words_each:
         columns = {**{c: batch[c] for c in ("root", "node", "n_shingles")}, "shingles": pa.array(sets, pa.binary())}
         return {name: column.filter(own) for name, column in columns.items()}
 
-    texts = docs.select("doc_id", "text").join(members, "doc_id")
+    # The members grow with the corpus, so they aren't broadcast, however few they are now.
+    texts = docs.select("doc_id", "text").join(members.hint("merge"), "doc_id")
     columns = {c: c for c in ("root", "node", "n_shingles", "text")}
     whole = map_chunks(texts, columns, sets, "root long, node long, n_shingles long, shingles binary").join(blocks, "root")
     own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
