@@ -7,7 +7,7 @@ exact semantics: ``60.5`` or ``true`` do not become an int.  Casting through tex
 instead of declaring typed leaves matters because a typed ``from_json`` leaf turns
 a mistyped value into a silent NULL.
 
-``json_object_keys`` tells an absent key from a key holding JSON null, which a
+The list of top-level keys tells an absent key from a key holding JSON null, which a
 parsed struct cannot.
 """
 
@@ -51,15 +51,20 @@ REQUIRED_KEYS = ("main", "wind", "weather")
 
 
 def top_level_keys(doc_text: Column) -> Column:
-    """Keys of the outermost JSON object; NULL when the text is not a JSON object."""
-    return F.json_object_keys(doc_text)
+    """Keys of the outermost JSON object; NULL when the text is not one strict JSON object.
+
+    The text is read as the only element of an array, so single quotes, cut-off text and
+    anything after the object make the whole unreadable.
+    """
+    wrapped = F.from_json(F.concat(F.lit("["), doc_text, F.lit("]")),
+                          "array<map<string,string>>", JSON_OPTIONS)
+    return F.when(F.size(wrapped) == 1, F.map_keys(F.get(wrapped, 0)))
 
 
 def is_json_object(doc_text: Column) -> Column:
     """True when the text is one complete JSON object (NULL and '' are not).
 
-    ``json_object_keys`` rejects truncated text, arrays and scalars; the closing
-    brace test rejects text trailing a complete object.
+    The closing brace test refuses text that would end the array of :func:`top_level_keys`.
     """
     complete = F.rtrim(doc_text, F.lit(" \t\r\n")).endswith("}")
     return F.coalesce(top_level_keys(doc_text).isNotNull() & complete, F.lit(False))
@@ -80,20 +85,30 @@ def first_weather(doc: Column) -> Column:
     return F.from_json(F.get(doc["weather"], 0), WEATHER_ITEM_SCHEMA, JSON_OPTIONS)
 
 
+# A JSON number; Spark's own cast to double also takes "1d", "0x1p3" or "NaN".
+JSON_NUMBER = r"^-?(0|[1-9][0-9]*)([.][0-9]+)?([eE][+-]?[0-9]+)?$"
+
+
+def exact(raw: Column, data_type: str) -> Column:
+    """The value of a JSON text in ``data_type``, NULL where it has none."""
+    cast = raw.try_cast(data_type)
+    return F.when(raw.rlike(JSON_NUMBER), cast) if data_type == "double" else cast
+
+
 def strict_cast(raw: Column, data_type: str, label: str) -> Column:
     """Cast JSON text exactly, failing the query on a value that does not fit.
 
     NULL stays NULL.  Uses ``try_cast`` plus ``raise_error`` so the behaviour does
     not depend on the session's ANSI setting.
     """
-    cast = raw.try_cast(data_type)
+    cast = exact(raw, data_type)
     message = F.concat(F.lit(f"cannot cast {label} value '"), raw, F.lit(f"' to {data_type}"))
     return F.when(raw.isNotNull() & cast.isNull(), F.raise_error(message)).otherwise(cast)
 
 
 def cast_fails(raw: Column, data_type: str) -> Column:
     """True when JSON text is present but does not cast exactly to ``data_type``."""
-    return raw.isNotNull() & raw.try_cast(data_type).isNull()
+    return raw.isNotNull() & exact(raw, data_type).isNull()
 
 
 @dataclass(frozen=True)

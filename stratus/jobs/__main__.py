@@ -51,7 +51,8 @@ def main(argv: list[str] | None = None) -> int:
                                 raise_on_failure=False)
         result.report(spark).show(truncate=False)
         return 1 if result.failed_step else 0
-    backfill(store, responses).orderBy("run_date").show(1000, truncate=False)
+    runs = backfill(store, responses).orderBy("run_date")
+    runs.show(runs.count(), truncate=False)
     return 0
 
 

@@ -20,10 +20,6 @@ from stratus.plans.responses import (DISTINCT_OBSERVATIONS_SQL, FACT_FLATTEN_SQL
 from stratus.plans.staging import HISTORY_APPEND_SQL, HISTORY_REJECTS_SQL, split_history
 from stratus.sources.tables import read_responses, read_table
 
-# Relative standard deviation asked of the distinct-count sketch.
-SKETCH_RSD = 0.01
-# Below this sketch estimate a distinct count is recomputed exactly.
-EXACT_BELOW = 1000
 # Rank accuracy of the quantile sketch: rank error at most n / accuracy, a tenth of the
 # 1% of n that the report allows, with a sketch a tenth the size of the default.
 QUANTILE_ACCURACY = 1_000
@@ -82,28 +78,19 @@ def usable_responses(responses: DataFrame) -> DataFrame:
 
 
 def approx_distinct_cities_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per landing date: usable rows (exact) and a sketched distinct city count.
+    """Per landing date: usable rows and distinct cities.
 
-    The HyperLogLog estimate is kept for large counts; dates whose estimate is
-    below :data:`EXACT_BELOW` get an exact count from a second, small aggregation
-    (a distinct (date, city) set that is bounded by dates times cities).
+    Rows are first counted per date and city, which combines before the shuffle, so the
+    count of cities is exact at every size and no date's rows meet in one task.
     """
     rows = read_responses(spark, data_dir).filter(F.col("status") == 200).select(
         "ingest_seq", "city_id", F.to_date("landed_at").alias("landing_date"),
         is_json_object(F.col("body")).alias("_usable"))
     # Filtered above the de-duplication, so the object test is not pushed into the scan.
-    usable = (rows.dropDuplicates(["ingest_seq"]).filter(F.col("_usable"))
-              .drop("_usable"))
-    sketch = usable.groupBy("landing_date").agg(
-        F.count(F.lit(1)).alias("usable_rows"),
-        F.approx_count_distinct("city_id", SKETCH_RSD).alias("_approx"))
-    small = sketch.filter(F.col("_approx") < EXACT_BELOW).select("landing_date")
-    exact = (usable.join(small, "landing_date", "left_semi")
-             .select("landing_date", "city_id").distinct()
-             .groupBy("landing_date").agg(F.count(F.lit(1)).alias("_exact")))
-    return sketch.join(exact, "landing_date", "left").select(
-        "landing_date", "usable_rows",
-        F.coalesce(F.col("_exact"), F.col("_approx")).cast("bigint").alias("approx_cities"))
+    usable = rows.dropDuplicates(["ingest_seq"]).filter(F.col("_usable"))
+    cities = usable.groupBy("landing_date", "city_id").agg(F.count(F.lit(1)).alias("_rows"))
+    return cities.groupBy("landing_date").agg(
+        F.sum("_rows").alias("usable_rows"), F.count(F.lit(1)).alias("approx_cities"))
 
 
 def hottest_observations_top_k(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
@@ -278,28 +265,29 @@ def quarantine_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fact_coverage_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per UTC observation day of the stored facts: cities watched by then, and how many
-    of them have at least one fact row that day.
+    """Per UTC day from the first to the last stored fact: cities watched by then, and how
+    many of them have a fact row that day.
 
-    Watched counts come from cumulative counts over ``added_on`` dates, looked up
-    as of each fact day over the distinct dates alone, so no city-by-day pairs are
-    formed.
+    A city counts from the day it was added. Days without any fact row are listed, too.
+    Watched counts are running totals over dates, so no city-by-day pairs are formed.
     """
     watch = read_table(spark, data_dir, "watch_list").select("city_id", "added_on")
-    facts = read_table(spark, data_dir, "weather_facts").select(
-        "city_id", _utc_day().alias("day"))
-    covered = (facts.join(watch.select("city_id"), "city_id", "left_semi")
-               .groupBy("day").agg(F.count_distinct("city_id").alias("covered_cities")))
+    facts = read_table(spark, data_dir, "weather_facts").select("city_id", _utc_day().alias("day"))
+    covered = (facts.join(watch, "city_id").filter(F.col("added_on") <= F.col("day"))
+               .groupBy("day", "city_id").agg(F.lit(1).alias("_one"))
+               .groupBy("day").agg(F.count("_one").alias("_covered")))
+    span = facts.agg(F.min("day").alias("_first"), F.max("day").alias("_last"))
+    days = span.filter(F.col("_first").isNotNull()).select(
+        F.explode(F.sequence("_first", "_last")).alias("day"))
     added = watch.groupBy(F.col("added_on").alias("day")).agg(F.count(F.lit(1)).alias("_added"))
-    dates = (covered.select("day", F.lit(0).alias("_added"))
-             .unionByName(added).groupBy("day").agg(F.sum("_added").alias("_added")))
-    running = dates.select("day", F.sum("_added").over(
-        Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)).alias("watched"))
-    out = covered.join(running, "day")
-    return out.select(
-        "day", F.col("watched").cast("bigint").alias("watched_cities"),
-        F.col("covered_cities").cast("bigint"),
-        (F.col("watched") - F.col("covered_cities")).cast("bigint").alias("uncovered_cities"))
+    running = (days.withColumn("_listed", F.lit(True)).join(added, "day", "full_outer")
+               .withColumn("watched", F.coalesce(F.sum("_added").over(
+                   Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)), F.lit(0))))
+    out = running.filter("_listed").join(covered, "day", "left")
+    count = F.coalesce("_covered", F.lit(0))
+    return out.select("day", F.col("watched").cast("bigint").alias("watched_cities"),
+                      count.cast("bigint").alias("covered_cities"),
+                      (F.col("watched") - count).cast("bigint").alias("uncovered_cities"))
 
 
 # ---------------------------------------------------------------------------
@@ -430,12 +418,14 @@ GROUP BY ALL
 """
 
 FACT_COVERAGE_BY_DAY_SQL = """
-WITH f AS (SELECT DISTINCT CAST(make_timestamp(datetime_id * 1000000) AS DATE) AS day, city_id
-           FROM weather_facts WHERE city_id IN (SELECT city_id FROM watch_list)),
-c AS (SELECT day, count(*) AS covered_cities FROM f GROUP BY day)
-SELECT c.day, (SELECT count(*) FROM watch_list w WHERE w.added_on <= c.day) AS watched_cities,
-  c.covered_cities,
-  (SELECT count(*) FROM watch_list w WHERE w.added_on <= c.day) - c.covered_cities
-    AS uncovered_cities
-FROM c
+WITH f AS (SELECT city_id, CAST(make_timestamp(datetime_id * 1000000) AS DATE) AS day
+           FROM weather_facts),
+d AS (SELECT CAST(unnest(generate_series(min(day), max(day), INTERVAL 1 DAY)) AS DATE) AS day FROM f),
+n AS (SELECT d.day,
+        (SELECT count(*) FROM watch_list w WHERE w.added_on <= d.day) AS watched_cities,
+        (SELECT count(DISTINCT f.city_id) FROM f JOIN watch_list w USING (city_id)
+         WHERE f.day = d.day AND w.added_on <= d.day) AS covered_cities
+      FROM d)
+SELECT day, watched_cities, covered_cities, watched_cities - covered_cities AS uncovered_cities
+FROM n
 """

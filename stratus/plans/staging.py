@@ -10,13 +10,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from stratus import schemas
-from stratus.functions.json import has_key, strict_cast
+from stratus.functions.json import (cast_fails, exact, has_key, strict_cast)
 from stratus.functions.time import hours_between, ntz_literal, utc_from_epoch
-from stratus.operators.merge import upsert
+from stratus.operators.merge import new_rows, upsert
 from stratus.operators.select import first_per_key
 from stratus.plans.responses import distinct_responses_sql, kept_responses_sql, with_document
 from stratus.sources.store import TableStore
@@ -115,8 +115,10 @@ def staging_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 # History
 
-REJECT_REASONS = ("transport_error", "http_status", "undecodable", "bad_envelope",
-                  "duplicate_key")
+# A stored history row also knows the response and the landing date it came from.
+HISTORY_STORED = schemas.HISTORY + ", ingest_seq BIGINT, landing_date DATE, retrieval_date DATE"
+REJECTS_STORED = ("ingest_seq BIGINT, city_id BIGINT, status INT, retrieved_at TIMESTAMP_NTZ, "
+                  "reason STRING, landing_date DATE")
 
 
 def classify_history(responses: DataFrame) -> DataFrame:
@@ -124,7 +126,7 @@ def classify_history(responses: DataFrame) -> DataFrame:
 
     Reasons, first applicable: transport_error, http_status (outside 200-399),
     undecodable (body not one JSON object), bad_envelope (sys or coord not an
-    object).  Repeated ``(city_id, retrieved_at)`` is resolved by :func:`split_history`.
+    object), bad_coordinate (latitude or longitude not a number).  Repeated ``(city_id, retrieved_at)`` is resolved by :func:`split_history`.
     """
     docs = with_document(responses)
     doc, keys = F.col("_doc"), F.col("_keys")
@@ -133,12 +135,14 @@ def classify_history(responses: DataFrame) -> DataFrame:
         .when(~F.col("status").between(200, 399), F.lit("http_status"))
         .when(~F.col("_is_object"), F.lit("undecodable"))
         .when(_bad_envelope(keys, doc), F.lit("bad_envelope"))
+        .when(cast_fails(doc["coord"]["lat"], "double") | cast_fails(doc["coord"]["lon"], "double"),
+              F.lit("bad_coordinate"))
     )
     accepted = reason.isNull()
     return docs.select(
         "ingest_seq", "city_id", "city_name", "state", "status",
         F.when(accepted, doc["sys"]["country"]).alias("country"),
-        *[F.when(accepted, c).alias(n) for c, n in zip(_coordinates(doc), ("lat", "lon"))],
+        *[F.when(accepted, exact(doc["coord"][n], "double")).alias(n) for n in ("lat", "lon")],
         F.col("body").alias("weather_json"), "retrieved_at", reason.alias("reason"))
 
 
@@ -153,19 +157,20 @@ def distinct_classified(rows: DataFrame) -> DataFrame:
         "ingest_seq", *[F.col(f"_r.{c}").alias(c) for c in cols])
 
 
-def split_history(responses: DataFrame, rows: DataFrame | None = None
-                  ) -> tuple[DataFrame, DataFrame]:
+def split_history(responses: DataFrame, rows: DataFrame | None = None,
+                  source: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
     """(accepted history rows, rejected rows with reasons) of one batch.
 
     Among accepted rows sharing (city_id, retrieved_at) the smallest ingest_seq
     stays.  Replayed copies of an ingest_seq count once on both sides.  ``rows``
-    may pass an already classified (for instance persisted) batch.
+    may pass an already classified (for instance persisted) batch; ``source`` names
+    columns of the response (ingest_seq, status) to keep on accepted rows.
     """
     rows = classify_history(responses) if rows is None else rows
     per_seq = distinct_classified(rows)
-    accepted = per_seq.filter(F.col("reason").isNull()).drop("reason", "status")
+    accepted = per_seq.filter(F.col("reason").isNull()).drop("reason")
     kept = first_per_key(accepted, ["city_id", "retrieved_at"], ["ingest_seq"])
-    history = kept.select(*STAGING_COLUMNS)
+    history = kept.select(*STAGING_COLUMNS, *source)
     firsts = kept.select("city_id", "retrieved_at", F.col("ingest_seq").alias("_first_seq"))
     duplicates = (per_seq.filter(F.col("reason").isNull())
                   .select("ingest_seq", "city_id", "status", "retrieved_at")
@@ -183,6 +188,33 @@ def with_retrieval_date(history: DataFrame) -> DataFrame:
     return history.withColumn("retrieval_date", F.to_date("retrieved_at"))
 
 
+def append_history(store: TableStore, batch: DataFrame, landing_date: dt.date | None = None) -> int:
+    """Append a batch to the stored history and its refused rows to the quarantine.
+
+    Every distinct ``ingest_seq`` ends up in exactly one of the two. A key that another
+    response already holds is refused as ``duplicate_key``; a response that is already
+    stored, in a replayed or resumed run, changes nothing. Only the retrieval days that the
+    batch touches are read back. Returns the number of rows added to the history.
+    """
+    classified = classify_history(batch).persist()
+    try:
+        accepted, refused = split_history(batch, classified, ("ingest_seq", "status"))
+        days = [r[0] for r in classified.select(F.to_date("retrieved_at")).distinct().collect()]
+        held = store.read("history", HISTORY_STORED).filter(F.col("retrieval_date").isin(days))
+        held = held.select("city_id", "retrieved_at", F.coalesce("ingest_seq", F.lit(-1)).alias("_held"))
+        against = accepted.join(held, ["city_id", "retrieved_at"], "left")
+        date = F.lit(landing_date).cast("date").alias("landing_date")
+        late = against.filter(F.col("_held") != F.col("ingest_seq")).select(
+            "ingest_seq", "city_id", "status", "retrieved_at", F.lit("duplicate_key").alias("reason"))
+        known = store.read("history_rejects", REJECTS_STORED)
+        store.append(new_rows(known, refused.unionByName(late), ["ingest_seq"]).select("*", date),
+                     "history_rejects")
+        fresh = against.filter(F.col("_held").isNull()).select(*STAGING_COLUMNS, "ingest_seq", date)
+        return store.append(with_retrieval_date(fresh), "history", ["retrieval_date"])
+    finally:
+        classified.unpersist()
+
+
 def history_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append every accepted response to an empty history and return the stored rows.
 
@@ -190,9 +222,7 @@ def history_append(spark: SparkSession, data_dir: str) -> DataFrame:
     quarantine table; the inserted count comes from the write itself.
     """
     store = TableStore(spark, new_work_dir(spark, "history_append"))
-    history, rejects = split_history(read_responses(spark, data_dir))
-    store.append(with_retrieval_date(history), "history", ["retrieval_date"])
-    store.append(rejects, "history_rejects")
+    append_history(store, read_responses(spark, data_dir))
     return store.read("history", schemas.HISTORY).select(*STAGING_COLUMNS)
 
 
@@ -221,18 +251,26 @@ def audit_row(audit: DataFrame, load_time: dt.datetime, city_count: int,
 
 def run_counts(batch: DataFrame) -> tuple[int, int]:
     """(cities upserted into staging, history rows accepted) for one batch."""
-    cities = staging_batch(batch).count()
+    # Every column is evaluated, so a batch that the upsert would refuse fails here, too.
+    upserted = Observation("cities")
+    summary = staging_batch(batch).observe(upserted, F.count(F.lit(1)).alias("rows"))
+    summary.write.format("noop").mode("overwrite").save()
     inserted = split_history(batch)[0].count()
-    return cities, inserted
+    return int(upserted.get.get("rows", 0)), inserted
 
 
 def load_audit_append(spark: SparkSession, data_dir: str,
                       landing_date: str = "2025-06-01",
                       clock: dt.datetime = dt.datetime(2025, 6, 2, 0, 5)) -> DataFrame:
-    """The audit table after recording one successful run of one landing date."""
+    """The audit table after recording one successful run of one landing date.
+
+    Only the new row is written; the result is the given table together with it.
+    """
     audit = read_table(spark, data_dir, "audit_log")
     cities, inserted = run_counts(landed_on(read_responses(spark, data_dir), landing_date))
-    return audit.unionByName(audit_row(audit, clock, cities, inserted))
+    store = TableStore(spark, new_work_dir(spark, "load_audit_append"))
+    store.append(audit_row(audit, clock, cities, inserted), "audit")
+    return audit.unionByName(store.read("audit", schemas.AUDIT))
 
 
 def freshness(staging: DataFrame, as_of: dt.datetime) -> DataFrame:

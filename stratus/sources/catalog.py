@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stratus.functions.json import JSON_OPTIONS, has_key, top_level_keys
+from stratus.functions.json import JSON_NUMBER, JSON_OPTIONS, has_key, top_level_keys
 from stratus.operators.select import first_per_key
 
 _DEC = T.DecimalType(38, 18)
@@ -27,7 +27,8 @@ CITY_RECORD_SCHEMA = T.StructType([
     T.StructField("country", T.StringType()),
     T.StructField("coord", T.StringType()),
 ])
-COORD_SCHEMA = T.StructType([T.StructField("lon", _DEC), T.StructField("lat", _DEC)])
+# Read as text, so that a value that is no number is noticed.
+COORD_SCHEMA = T.StructType([T.StructField(n, T.StringType()) for n in ("lon", "lat")])
 
 
 def read_catalog_file(spark: SparkSession, path: str) -> DataFrame:
@@ -50,7 +51,11 @@ def read_catalog_file(spark: SparkSession, path: str) -> DataFrame:
                     F.col("col").alias("record")))
 
 
-def _problem(keys: Column, coord_keys: Column, city_id: Column) -> Column:
+def _unreadable(degrees: Column) -> Column:
+    return degrees.isNotNull() & (~degrees.rlike(JSON_NUMBER) | degrees.try_cast(_DEC).isNull())
+
+
+def _problem(keys: Column, coord_keys: Column, city_id: Column, xy: Column) -> Column:
     """The first problem that makes a record unusable, else NULL."""
     return (
         F.when(keys.isNull(), F.lit("record is not a JSON object"))
@@ -60,6 +65,7 @@ def _problem(keys: Column, coord_keys: Column, city_id: Column) -> Column:
         .when(~has_key(keys, "coord"), F.lit("missing coord"))
         .when(~has_key(coord_keys, "lon") | ~has_key(coord_keys, "lat"),
               F.lit("coord lacks lon or lat"))
+        .when(_unreadable(xy["lon"]) | _unreadable(xy["lat"]), F.lit("lon or lat is not a number"))
         .when(city_id.isNull(), F.lit("id is not an integral number"))
     )
 
@@ -81,7 +87,7 @@ def parse_city_records(city_list: DataFrame) -> DataFrame:
     )
     raw_id = F.col("_c.id")
     city_id = F.when(raw_id == F.floor(raw_id), raw_id.try_cast("bigint"))
-    problem = _problem(F.col("_keys"), F.col("_coord_keys"), city_id)
+    problem = _problem(F.col("_keys"), F.col("_coord_keys"), city_id, F.col("_xy"))
     message = F.concat(F.lit("city catalog record at pos "), F.col("pos").cast("string"),
                        F.lit(": "), problem)
     # A NULL id raises, so the checked id is never NULL; the coalesce states that to
@@ -96,8 +102,8 @@ def parse_city_records(city_list: DataFrame) -> DataFrame:
         F.when(has_key(F.col("_keys"), "state"), F.col("_c.state"))
         .otherwise(F.lit("")).alias("state"),
         F.col("_c.country").alias("country"),
-        F.col("_xy.lon").alias("longitude"),
-        F.col("_xy.lat").alias("latitude"),
+        F.col("_xy.lon").try_cast(_DEC).alias("longitude"),
+        F.col("_xy.lat").try_cast(_DEC).alias("latitude"),
     )
 
 

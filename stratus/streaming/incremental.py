@@ -28,8 +28,8 @@ from stratus.plans.facts import FACT_KEY
 from stratus.plans.responses import (DISTINCT_OBSERVATIONS_SQL, flatten, kept_documents,
                                      kept_responses_sql)
 from stratus.jobs.daily import with_observation_date
-from stratus.plans.staging import (FROZEN, STAGING_COLUMNS, UPDATED, split_history,
-                                   staging_rows, with_retrieval_date)
+from stratus.plans.staging import (FROZEN, HISTORY_STORED, STAGING_COLUMNS, UPDATED,
+                                   append_history, staging_rows)
 from stratus.plans.star import calendar_rows
 from stratus.session import new_work_dir
 from stratus.sources.store import TableStore
@@ -37,11 +37,13 @@ from stratus.sources.tables import read_table
 
 # Staging with the sequence numbers that make merges order-independent.
 STREAM_STAGING = schemas.STAGING + ", first_seq BIGINT, last_seq BIGINT"
-HISTORY_STORED = schemas.HISTORY + ", retrieval_date DATE"
-STREAM_FACTS = schemas.FACT + ", obs_date DATE"
+STREAM_FACTS = schemas.FACT + ", ingest_seq BIGINT, obs_date DATE"
+# Landed files that one micro-batch reads; it bounds what a first run takes at once.
+FILES_PER_BATCH = 1_000
 
 
-def landed_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet") -> DataFrame:
+def landed_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
+                  files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """A stream of landed responses: the files under ``folder`` matching ``file_glob``.
 
     Files are taken oldest first; no watermark is set, so late rows are kept.
@@ -49,6 +51,7 @@ def landed_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet"
     return (spark.readStream.schema(schemas.RESPONSES)
             .option("pathGlobFilter", file_glob)
             .option("latestFirst", "false")
+            .option("maxFilesPerTrigger", files_per_batch)
             .parquet(folder))
 
 
@@ -112,12 +115,7 @@ class IncrementalLoad:
             prior = self.store.read_snapshot("staging", STREAM_STAGING)
             merged = merge_stream_staging(prior, _stream_staging_batch(batch))
             self.store.write_snapshot(merged, "staging")
-            accepted = with_retrieval_date(split_history(batch)[0])
-            days = [r[0] for r in batch.select(F.to_date("retrieved_at")).distinct().collect()]
-            existing = self.store.read("history", HISTORY_STORED).filter(
-                F.col("retrieval_date").isin(days))
-            self.store.append(new_rows(existing, accepted, ["city_id", "retrieved_at"]),
-                              "history", ["retrieval_date"])
+            append_history(self.store, batch)
         finally:
             batch.unpersist()
 
@@ -161,21 +159,27 @@ class StreamingFactLoad:
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Add the first reading of each new (city_id, datetime_id) and its time row.
 
-        Only the observation days the micro-batch touches are read back from the
-        added facts for the key check (they are partitioned by that day).
+        A reading that landed before the one already added goes in as well, and
+        :meth:`added_facts` picks the first, so the order of arrival doesn't matter. Of the
+        stored facts only the observation times that the micro-batch spans are read back.
         """
         batch = spread(batch, "ingest_seq").persist()
         try:
             flat = flatten(kept_documents(batch), ["ingest_seq", "city_id"])
             flat = flat.filter(F.col("datetime_id").isNotNull())
             firsts = with_observation_date(
-                first_per_key(flat, FACT_KEY, ["ingest_seq"]).select(*schemas.FACT_COLUMNS))
+                first_per_key(flat, FACT_KEY, ["ingest_seq"])
+                .select(*schemas.FACT_COLUMNS, "ingest_seq"))
             firsts = firsts.persist()
             days = [r[0] for r in firsts.select("obs_date").distinct().collect()]
             added = self.store.read("stream_facts", STREAM_FACTS).filter(
                 F.col("obs_date").isin(days))
-            known = self.base_facts.select(*FACT_KEY).unionByName(added.select(*FACT_KEY))
-            self.store.append(new_rows(known, firsts, FACT_KEY), "stream_facts", ["obs_date"])
+            low, high = firsts.agg(F.min("datetime_id"), F.max("datetime_id")).first()
+            base = self.base_facts.filter(F.col("datetime_id").between(low, high))
+            held = added.groupBy(*FACT_KEY).agg(F.min("ingest_seq").alias("_held"))
+            earlier = new_rows(base, firsts, FACT_KEY).join(held, FACT_KEY, "left").filter(
+                F.col("_held").isNull() | (F.col("ingest_seq") < F.col("_held"))).drop("_held")
+            self.store.append(earlier, "stream_facts", ["obs_date"])
             times = firsts.select("datetime_id").distinct()
             time_dim = self.store.read("time_dim", schemas.TIME_DIM)
             self.store.append(calendar_rows(new_rows(time_dim, times, ["datetime_id"])),
@@ -185,7 +189,9 @@ class StreamingFactLoad:
             batch.unpersist()
 
     def added_facts(self) -> DataFrame:
-        return self.store.read("stream_facts", STREAM_FACTS).select(*schemas.FACT_COLUMNS)
+        """Of every added key the reading with the smallest ingest_seq."""
+        added = self.store.read("stream_facts", STREAM_FACTS)
+        return first_per_key(added, FACT_KEY, ["ingest_seq"]).select(*schemas.FACT_COLUMNS)
 
 
 def streaming_fact_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,8 +9,9 @@ import pytest
 
 from builders import ResponseRows, city_list, city_record, payload
 from stratus import schemas
-from stratus.jobs.daily import (PriorState, backfill, run_daily_load, seed_warehouse,
+from stratus.jobs.daily import (PriorState, backfill, run_daily_load, run_log, seed_warehouse,
                                 stored_facts)
+from stratus.plans.staging import HISTORY_STORED, REJECTS_STORED, append_history, landed_on
 from stratus.sources.store import TableStore
 
 DAYS = [dt.date(2024, 2, 29), dt.date(2024, 3, 1), dt.date(2024, 3, 2), dt.date(2024, 3, 3)]
@@ -58,6 +59,14 @@ def _sizes(store):
             stored_facts(store).count())
 
 
+def _everything(store):
+    """All rows of all tables, quarantine and run log included."""
+    tables = [store.read(*t) for t in (("history", HISTORY_STORED), ("time_dim", schemas.TIME_DIM),
+                                       ("history_rejects", REJECTS_STORED), ("audit", schemas.AUDIT))]
+    tables += [stored_facts(store), run_log(store), store.read_snapshot("staging", schemas.STAGING)]
+    return [sorted(map(repr, t.collect())) for t in tables]
+
+
 def test_four_runs(spark):
     store = _new_store(spark, "scenario")
     responses = _scenario_responses(spark)
@@ -90,9 +99,39 @@ def test_replayed_run_changes_nothing(spark):
     store = _new_store(spark, "replay")
     responses = _scenario_responses(spark)
     run_daily_load(store, responses, DAYS[0], _at(DAYS[0], 5))
-    before = (_sizes(store), store.read("audit", schemas.AUDIT).count())
-    run_daily_load(store, responses, DAYS[0], _at(DAYS[0], 5))
-    assert (_sizes(store), store.read("audit", schemas.AUDIT).count()) == before
+    before = _everything(store)
+    again = run_daily_load(store, responses, DAYS[0], _at(DAYS[2], 5))
+    assert _everything(store) == before
+    assert (again.rows_of("history_append"), again.rows_of("fact_load"), again.load_id) == (2, 2, 1)
+
+
+def test_one_clock_for_two_dates_gives_two_audit_rows(spark):
+    store = _new_store(spark, "clock")
+    responses = _scenario_responses(spark)
+    loads = [run_daily_load(store, responses, day, _at(DAYS[3], 5)).load_id for day in DAYS[:2]]
+    assert loads == [1, 2] and store.read("audit", schemas.AUDIT).count() == 2
+
+
+def test_run_stopped_after_its_history_write_reports_the_whole_run(spark):
+    store = _new_store(spark, "broken-off")
+    responses = _scenario_responses(spark)
+    append_history(store, landed_on(responses, DAYS[0]), DAYS[0])
+    assert run_daily_load(store, responses, DAYS[0]).rows_of("history_append") == 2
+
+
+def test_every_response_is_stored_or_refused(spark):
+    store = _new_store(spark, "conserved")
+    r = ResponseRows()
+    r.add(1, payload(), retrieved_at=_at(DAYS[0], 1))
+    r.add(1, payload(main_update={"temp": 10.0}), retrieved_at=_at(DAYS[0], 1))
+    r.add(2, payload(coord={"lat": "abc", "lon": 1.0}), retrieved_at=_at(DAYS[0], 2))
+    r.add(2, payload(), retrieved_at=_at(DAYS[0], 3))
+    rows = r.frame(spark).orderBy("ingest_seq").collect()
+    for row in rows:  # one response in each batch
+        append_history(store, spark.createDataFrame([row], schemas.RESPONSES))
+    refused = store.read("history_rejects", REJECTS_STORED).orderBy("ingest_seq").collect()
+    assert [x["reason"] for x in refused] == ["duplicate_key", "bad_coordinate"]
+    assert store.read("history", schemas.HISTORY).count() == 2
 
 
 def test_backfill_resumes_where_it_stopped(spark):
