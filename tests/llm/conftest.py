@@ -1,0 +1,17 @@
+"""Fixtures of the text operator tests."""
+
+from __future__ import annotations
+
+import pytest
+
+from conftest_texts import TEXTS, documents
+
+
+@pytest.fixture(scope="session")
+def odd(spark):
+    return documents(spark, TEXTS)
+
+
+@pytest.fixture(scope="session")
+def none(spark):
+    return documents(spark, [])
