@@ -133,42 +133,57 @@ def _index(words_each: int, percent: int):
     return run
 
 
-def _verify(percent: int):
-    """Components of one group of candidate sets, by walking from set to set.
+def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """All integers of many ranges, one range after the other."""
+    return np.repeat(starts - np.concatenate(([0], np.cumsum(sizes)[:-1])), sizes) + np.arange(sizes.sum())
 
-    Each visited set is compared with those not yet reached, so a group of mutual copies
-    costs little more than one comparison each.
-    """
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(batches)
-        nodes = table["node"].to_numpy()
-        lists = table["shingles"].combine_chunks()
-        sets = np.unique(np.frombuffer(b"".join(lists.to_pylist()), np.uint64), return_inverse=True)
-        tokens, sizes = sets[1].astype(np.int32), table["n_shingles"].to_numpy().astype(np.int64)
-        offsets = np.concatenate(([0], np.cumsum(sizes)))
-        marked, root = np.zeros(len(sets[0]), np.int32), np.full(len(nodes), -1)
-        left = np.argsort(nodes)
-        left_tokens = np.concatenate([tokens[offsets[i] : offsets[i + 1]] for i in left])
-        frontier: list[int] = []
-        while len(left):
-            if frontier:
-                at = frontier.pop()
-            else:
-                at, left_tokens, left = int(left[0]), left_tokens[sizes[left[0]] :], left[1:]
-                root[at] = at
-                if not len(left):
-                    break
+def similar_groups(sets: list[np.ndarray], percent: int) -> np.ndarray:
+    """For every set the first set of its component, walking from set to set.
+
+    Each reached set looks for unreached ones that hold one of its rarest shingles; as many
+    of these as two similar sets can differ in, and one more, can't all be missing. Shingles
+    of a common passage are the last to be looked at.
+    """
+    sizes = np.array([len(s) for s in sets])
+    offsets = np.concatenate(([0], np.cumsum(sizes)))
+    tokens = np.unique(np.concatenate(sets), return_inverse=True)[1]
+    times = np.bincount(tokens)
+    first = np.concatenate(([0], np.cumsum(times)))
+    holders = np.repeat(np.arange(len(sets)), sizes)[np.argsort(tokens, kind="stable")]
+    marked, root, waiting = np.zeros(len(times), np.int32), np.full(len(sets), -1), len(sets)
+    for start in range(len(sets)):
+        if root[start] >= 0:
+            continue
+        root[start], frontier, waiting = start, [start], waiting - 1
+        while frontier and waiting:
+            at = frontier.pop()
             own = tokens[offsets[at] : offsets[at + 1]]
+            look = len(own) - -(-percent * len(own) // 100) + 1
+            rarest = own[np.argsort(times[own], kind="stable")[:look]]
+            near = holders[_ranges(first[rarest], times[rarest])]
+            near = np.unique(near[root[near] < 0])
+            near = near[100 * np.minimum(sizes[near], len(own)) >= percent * np.maximum(sizes[near], len(own))]
+            if not len(near):
+                continue
             marked[own] = 1
-            starts = np.concatenate(([0], np.cumsum(sizes[left])[:-1]))
-            common = np.add.reduceat(marked[left_tokens], starts)
+            shared = marked[tokens[_ranges(offsets[near], sizes[near])]]
+            common = np.add.reduceat(shared, np.concatenate(([0], np.cumsum(sizes[near])[:-1])))
             marked[own] = 0
-            linked = 100 * common >= percent * (sizes[at] + sizes[left] - common)
-            if linked.any():
-                root[left[linked]] = root[at]
-                frontier += left[linked].tolist()
-                left_tokens, left = left_tokens[np.repeat(~linked, sizes[left])], left[~linked]
+            linked = near[100 * common >= percent * (len(own) + sizes[near] - common)]
+            root[linked] = start
+            waiting -= len(linked)
+            frontier += linked.tolist()
+    return root
+
+
+def _verify(percent: int):
+    """True components of one group of candidate sets."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = pa.Table.from_batches(batches).sort_by("node")
+        nodes = table["node"].to_numpy()
+        root = similar_groups([np.frombuffer(s, np.uint64) for s in table["shingles"].to_pylist()], percent)
         yield pa.RecordBatch.from_arrays([pa.array(nodes), pa.array(nodes[root])], ["a", "b"])
 
     return run
