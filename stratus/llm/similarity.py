@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stratus.llm.components import connected_components, stored
@@ -201,12 +201,10 @@ def near_duplicates(docs: DataFrame, words_each: int = 5, percent: int = 80) ->
     schema = "doc_id long, node long, n_shingles long, keys array<long>, links array<long>"
     signed = stored(map_chunks(docs, {"doc_id": "doc_id", "text": "text"}, _index(words_each, percent), schema), "shingles")
     keyed = signed.select("node", F.explode("keys").alias("key"))
-    lowest = keyed.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
-    candidates = (
-        keyed.join(lowest, "key")
-        .select(F.col("node").alias("a"), F.col("low").alias("b"))
-        .unionByName(signed.select(F.col("node").alias("a"), F.explode("links").alias("b")))
-    )
+    # One shuffle of the keys; a chunk of documents adds at most one row to a key.
+    lowest = F.min("node").over(Window.partitionBy("key"))
+    linked = keyed.select(F.col("node").alias("a"), lowest.alias("b")).where("b < a")
+    candidates = linked.unionByName(signed.select(F.col("node").alias("a"), F.explode("links").alias("b")))
     groups = connected_components(candidates)
     links = _verified(docs, signed, groups, words_each, percent)
     sets = signed.select("doc_id", "n_shingles", "node").join(
