@@ -7,6 +7,7 @@ import re
 
 import pytest
 
+from text_cases import documents, none, odd
 from stratus.llm import similarity
 from stratus.llm.similarity import near_duplicates, remove_near_duplicates
 from stratus.llm.substring_dedup import REPEATED_WORDS
@@ -48,8 +49,6 @@ def test_repeated_words_match_brute_force(spark, odd):
 
 
 def test_a_window_just_too_short_stays(spark):
-    from conftest_texts import documents
-
     shared = "".join(chr(97 + i * 7 % 26) for i in range(50))
     docs = documents(spark, ["1" + shared + "2", "3" + shared + "4", "5" + shared[:49] + "6"])
     assert [r["n_removed"] for r in REPEATED_BYTES.find(docs).orderBy("doc_id").collect()] == [0, 50, 0]

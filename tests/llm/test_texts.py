@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from conftest_texts import PROSE, TEXTS, documents
+from text_cases import PROSE, TEXTS, documents, none, odd
 from stratus.llm import bpe
 from stratus.llm.decontamination import find_leaks, remove_leaked
 from stratus.llm.html_text import extract_pages, main_text

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, key long, node string, places string"
 
 # Made up for the tests: prose, copies, nulls, empty texts, one very long text and odd bytes.
@@ -16,3 +18,13 @@ def documents(spark, texts, lang="en"):
     """Rows with extra columns whose names the operators use inside."""
     rows = [(i, t, lang, "made-up", len(t or ""), 7, "n", None) for i, t in enumerate(texts)]
     return spark.createDataFrame(rows, SCHEMA)
+
+
+@pytest.fixture(scope="session")
+def odd(spark):
+    return documents(spark, TEXTS)
+
+
+@pytest.fixture(scope="session")
+def none(spark):
+    return documents(spark, [])
