@@ -96,11 +96,24 @@ def combinations(shingles: np.ndarray, offsets: np.ndarray, percent: int) -> tup
     return np.concatenate(found), np.concatenate(owners)
 
 
+def _identify(words_each: int):
+    """Per document its set's identity and size."""
+
+    def run(batch: pa.RecordBatch) -> dict:
+        shingles, offsets = shingle_sets(batch["text"], words_each)
+        sizes = np.diff(offsets)
+        node = pa.array(set_identity(shingles, offsets), mask=sizes == 0)
+        return {"doc_id": batch["doc_id"], "node": node, "n_shingles": sizes}
+
+    return run
+
+
 def _index(words_each: int, percent: int):
-    """Per document its set's identity and size, and the combinations that it adds.
+    """The combinations of a chunk's distinct sets, as (node, key) rows.
 
-    Of equal combinations in a chunk only the first is kept; the later ones become links
-    to its set, so that a combination in many documents doesn't meet in one task.
+    Of equal combinations in a chunk only the first is kept, so that a combination in many
+    documents doesn't meet in one task. Each set that loses one shares a key of their own
+    with the set that kept it.
     """
 
     def run(batch: pa.RecordBatch) -> dict:
@@ -113,21 +126,14 @@ def _index(words_each: int, percent: int):
         part = np.concatenate(([0], np.cumsum(sizes[fresh])))
         keys, owner = combinations(shingles[np.repeat(fresh, sizes)], part, percent)
         owner = np.flatnonzero(fresh)[owner]
-        order = np.argsort(owner, kind="stable")
-        keys, owner = keys[order], owner[order]
         _, first, same = np.unique(keys, return_index=True, return_inverse=True)
         alone = np.zeros(len(keys), bool)
         alone[first] = True
-        links = np.unique(np.stack((owner, owner[first][same]))[:, ~alone], axis=1)
-        rows = np.arange(len(sizes) + 1)
+        later, kept = node[np.unique(np.stack((owner, owner[first][same]))[:, ~alone], axis=1)]
+        pair = int64(mix(mix(later.view(np.uint64)) + kept.view(np.uint64)))
         return {
-            "doc_id": batch["doc_id"],
-            "node": pa.array(node, mask=sizes == 0),
-            "n_shingles": sizes,
-            "keys": pa.ListArray.from_arrays(
-                np.searchsorted(owner[alone], rows).astype(np.int32), pa.array(int64(keys[alone]))
-            ),
-            "links": pa.ListArray.from_arrays(np.searchsorted(links[0], rows).astype(np.int32), pa.array(node[links[1]])),
+            "node": np.concatenate((node[owner[alone]], later, kept)),
+            "key": np.concatenate((int64(keys[alone]), pair, pair)),
         }
 
     return run
@@ -198,13 +204,12 @@ def near_duplicates(docs: DataFrame, words_each: int = 5, percent: int = 80) ->
     smallest doc_id of the group. Null texts and texts without words have no shingles and
     are groups of their own, as are rows without a doc_id that nothing is linked to.
     """
-    schema = "doc_id long, node long, n_shingles long, keys array<long>, links array<long>"
-    signed = stored(map_chunks(docs, {"doc_id": "doc_id", "text": "text"}, _index(words_each, percent), schema), "shingles")
-    keyed = signed.select("node", F.explode("keys").alias("key"))
-    # One shuffle of the keys; a chunk of documents adds at most one row to a key.
+    columns = {"doc_id": "doc_id", "text": "text"}
+    signed = stored(map_chunks(docs, columns, _identify(words_each), "doc_id long, node long, n_shingles long"), "sets")
+    # The keys outweigh the texts' sets by far, so they go straight into their one shuffle.
+    keyed = map_chunks(docs, {"text": "text"}, _index(words_each, percent), "node long, key long")
     lowest = F.min("node").over(Window.partitionBy("key"))
-    linked = keyed.select(F.col("node").alias("a"), lowest.alias("b")).where("b < a")
-    candidates = linked.unionByName(signed.select(F.col("node").alias("a"), F.explode("links").alias("b")))
+    candidates = keyed.select(F.col("node").alias("a"), lowest.alias("b")).where("b < a")
     groups = connected_components(candidates)
     links = _verified(docs, signed, groups, words_each, percent)
     sets = signed.select("doc_id", "n_shingles", "node").join(
