@@ -71,7 +71,7 @@ def combinations(shingles: np.ndarray, offsets: np.ndarray, percent: int) -> tup
     found, owners = [], []
     for own_level in (level, level + 1):
         differing = np.floor(2 * np.exp(width * (own_level + 1)) * (1 - ratio) / (1 + ratio)).astype(np.int64)
-        classes = np.where(differing > 0, (5 * (differing + 1) + 3) // 4, 1)
+        classes = np.where(differing > 0, (3 * (differing + 1) + 1) // 2, 1)
         salt = mix(own_level.astype(np.uint64))
         of_shingle = (mix(shingles + salt[owner]) % classes[owner].astype(np.uint64)).astype(np.int64)
         first_class = np.concatenate(([0], np.cumsum(classes)))
@@ -80,13 +80,16 @@ def combinations(shingles: np.ndarray, offsets: np.ndarray, percent: int) -> tup
         slot = slot[order]
         begins = np.flatnonzero(np.concatenate(([True], slot[1:] != slot[:-1]))) if len(slot) else slot
         content = _sums(mix(shingles)[order], np.append(begins, len(slot)))
-        slot = slot[begins]
+        slot, together = slot[begins], np.diff(np.append(begins, len(slot)))
         filled = np.searchsorted(slot, first_class)
         # A set with too few filled classes is indexed by its empty ones, too.
         sparse = np.flatnonzero((np.diff(filled) <= most_differing) & (sizes > 0))
         empty = [np.setdiff1d(np.arange(first_class[i], first_class[i + 1]), slot[filled[i] : filled[i + 1]]) for i in sparse]
         holder = np.searchsorted(first_class, slot, side="right") - 1
-        kept = np.arange(len(slot)) - filled[holder] <= most_differing[holder]
+        # Combinations of many shingles are the rarest, so they come first in every prefix.
+        largest = np.lexsort((slot, -together, holder))
+        kept = np.zeros(len(slot), bool)
+        kept[largest] = np.arange(len(slot)) - filled[holder] <= most_differing[holder]
         slot = np.concatenate([slot[kept], *empty]).astype(np.int64)
         content = np.concatenate((content[kept], np.zeros(len(slot) - kept.sum(), np.uint64)))
         holder = np.searchsorted(first_class, slot, side="right") - 1
