@@ -19,9 +19,9 @@ from stratus.llm.text import map_chunks
 
 ORDER = 5
 BITS = 12
-#: Smallest share of a group's characters that an n-gram must make up to be kept. It bounds a
-#: model to 1 / LEAST_SHARE n-grams, however large the corpus is.
-LEAST_SHARE = 2e-7
+#: A model of N characters holds at most MODEL_SIZE * N ** 0.25 n-grams: 5 million for 10 MB, 160
+#: million for 10 TB. It grows with the corpus and still fits into a task.
+MODEL_SIZE = 90_000
 BREAK = 1
 
 
@@ -113,7 +113,9 @@ class KneserNey:
 def fit_models(docs: DataFrame, letters_only: bool, modified: bool) -> dict[str, KneserNey]:
     """One model for each value of `group`, from all whole texts of (group, text) rows.
 
-    Rows with a null group are left out.
+    Rows with a null group are left out. N-grams are counted in units that grow with the
+    group, from one occurrence upwards; those below a unit are left to the shorter n-grams.
+    Discounts are taken in the same units, so models of all sizes smooth alike.
     """
 
     def count(batch: pa.RecordBatch) -> dict:
@@ -131,8 +133,9 @@ def fit_models(docs: DataFrame, letters_only: bool, modified: bool) -> dict[str,
     rows = docs.where("`group` IS NOT NULL")
     counted = map_chunks(rows, {"group": "group", "text": "text"}, count, "group string, gram long, n long")
     counted = counted.groupBy("group", "gram").agg(F.sum("n").alias("n"))
-    totals = counted.groupBy("group").agg(F.sum("n").alias("total"))
-    kept = counted.join(F.broadcast(totals), "group").where(F.col("n") >= F.col("total") * LEAST_SHARE)
+    unit = F.greatest(F.lit(1.0), F.pow(F.sum("n"), F.lit(0.75)) / MODEL_SIZE)
+    units = counted.groupBy("group").agg(unit.alias("unit"))
+    kept = counted.join(F.broadcast(units), "group").withColumn("n", F.floor(F.col("n") / F.col("unit"))).where("n > 0")
     table = kept.select("group", "gram", "n").toArrow().to_pandas()
     return {
         name: KneserNey.build(part["gram"].to_numpy(), part["n"].to_numpy(), modified)
