@@ -95,3 +95,22 @@ def land(fetched: DataFrame, landing_path: str, first_seq: int) -> int:
     landed.select(*columns).observe(written, F.count(F.lit(1)).alias("rows")) \
         .write.mode("append").parquet(landing_path)
     return int(written.get.get("rows", 0))
+
+
+def poll(watch_list: DataFrame, url_template: str, transport: Transport, landing_path: str,
+         secret_suffix: str = "") -> tuple[int, dt.date | None]:
+    """Fetch every watched city once and land the responses after those already landed.
+
+    Failed requests are landed with their error.  Returns how many responses landed and
+    on which UTC date; an empty watch list lands nothing and has no date.
+    """
+    spark = watch_list.sparkSession
+    spark.createDataFrame([], schemas.RESPONSES).write.mode("ignore").parquet(landing_path)
+    landed = spark.read.schema(schemas.RESPONSES).parquet(landing_path)
+    first_seq = (landed.agg(F.max("ingest_seq")).first()[0] or 0) + 1
+    fetched = fetch(watch_list, request_url(url_template, F.col("city_id")), transport,
+                    on_error="record", secret_suffix=secret_suffix)
+    count = land(fetched, landing_path, first_seq)
+    new = spark.read.schema(schemas.RESPONSES).parquet(landing_path).where(
+        F.col("ingest_seq") >= first_seq)
+    return count, new.agg(F.max(F.to_date("landed_at"))).first()[0]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import tempfile
 
 import pytest
@@ -169,3 +170,33 @@ def test_command_line_seed_then_daily(spark, sf0001, capsys):
     assert "stage_upsert" in report and status in (0, 1)
     staged = TableStore(spark, root).read_snapshot("staging", schemas.STAGING)
     assert staged.count() >= seeded
+
+
+def test_command_line_seeds_from_a_catalog_file_then_polls(spark, tmp_path, capsys):
+    from stratus.jobs.__main__ import main
+    # Made-up cities and answers; city 2 can't be reached.
+    answer = json.dumps(payload())
+
+    def transport(url):
+        if url.endswith("id=2&key=k"):
+            raise OSError("unreachable")
+        return 200, answer, None
+
+    (tmp_path / "cities.json").write_text(json.dumps([city_record(1, "Alpha"), city_record(2, "Beta")]))
+    spark.createDataFrame([(1, "Alpha", "AA", None), (2, "Beta", "BB", None)], schemas.WATCH_LIST) \
+        .write.parquet(str(tmp_path / "watched"))
+    root, landing = str(tmp_path / "warehouse"), str(tmp_path / "landed")
+    assert main(["seed", "--warehouse", root, "--catalog", str(tmp_path / "cities.json")]) == 0
+    poll = ["poll", "--warehouse", root, "--watch-list", str(tmp_path / "watched"),
+            "--landing", landing, "--url", "http://host/weather?id=%d"]
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setenv("STRATUS_URL_SUFFIX", "&key=k")
+        assert main(poll, transport) == 0
+        assert "2 responses landed" in capsys.readouterr().out
+        main(poll, transport)
+    store = TableStore(spark, root)
+    landed = spark.read.parquet(landing).collect()
+    assert len({r["ingest_seq"] for r in landed}) == 4
+    assert not any("key=k" in repr(r) for r in landed)
+    assert [(r["city_id"], r["temperature"]) for r in stored_facts(store).collect()] == [(1, 70.5)]
+    assert store.read("audit", schemas.AUDIT).count() == 1
