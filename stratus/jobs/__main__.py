@@ -22,14 +22,24 @@ import datetime as dt
 import os
 import sys
 
+from pyspark.sql import SparkSession
+
 from stratus import schemas
-from stratus.jobs.daily import PriorState, backfill, run_daily_load, seed_warehouse
+from stratus.jobs.daily import (DailyLoadResult, PriorState, backfill, run_daily_load,
+                                seed_warehouse)
+from stratus.jobs.polling import poll_and_load
 from stratus.session import build_session
-from stratus.sources.fetch import Transport, http_get, poll
+from stratus.sources.fetch import Transport, http_get
 from stratus.sources.store import TableStore
 from stratus.streaming.incremental import IncrementalLoad, landed_stream, run_incremental_load
 
 
+def _show(spark: SparkSession, result: DailyLoadResult) -> int:
+    """Print the steps of a load; the exit status is 1 when one failed."""
+    result.report(spark).show(truncate=False)
+    return 1 if result.failed_step else 0
+
+
 def main(argv: list[str] | None = None, transport: Transport | None = None) -> int:
     parser = argparse.ArgumentParser(prog="python -m stratus.jobs")
     parser.add_argument("command", choices=["seed", "poll", "daily", "backfill", "stream"])
@@ -59,18 +69,14 @@ def main(argv: list[str] | None = None, transport: Transport | None = None) -> i
         return 0
     if args.command == "poll":
         watched = spark.read.schema(schemas.WATCH_LIST).parquet(args.watch_list)
-        count, day = poll(watched, args.url, transport or http_get(), args.landing,
-                          os.environ.get("STRATUS_URL_SUFFIX", ""))
+        count, result = poll_and_load(store, watched, args.url, transport or http_get(), args.landing,
+                                      os.environ.get("STRATUS_URL_SUFFIX", ""))
         print(f"{count} responses landed")
-        if day is None:
-            return 0
-    else:
-        day = dt.date.fromisoformat(args.date) if args.date else None
-    responses = spark.read.schema(schemas.RESPONSES).parquet(args.responses or args.landing)
-    if args.command in ("daily", "poll"):
-        result = run_daily_load(store, responses, day, raise_on_failure=False)
-        result.report(spark).show(truncate=False)
-        return 1 if result.failed_step else 0
+        return 0 if result is None else _show(spark, result)
+    responses = spark.read.schema(schemas.RESPONSES).parquet(args.responses)
+    if args.command == "daily":
+        day = dt.date.fromisoformat(args.date)
+        return _show(spark, run_daily_load(store, responses, day, raise_on_failure=False))
     runs = backfill(store, responses).orderBy("run_date")
     runs.show(runs.count(), truncate=False)
     return 0

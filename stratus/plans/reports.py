@@ -34,6 +34,11 @@ def _plausible(df: DataFrame) -> DataFrame:
     return df.filter(t.isNotNull() & in_range(t, *TEMPERATURE_RANGE))
 
 
+def plausible_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct observations whose temperature is known and plausible."""
+    return _plausible(_observations(spark, data_dir))
+
+
 def _utc_day(seconds_col: str = "datetime_id") -> F.Column:
     return F.to_date(utc_from_epoch(F.col(seconds_col)))
 
@@ -66,7 +71,7 @@ def city_temperature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     ``percentile_approx`` keeps a bounded sketch per city and merges sketches
     across partitions, so its memory does not grow with the city's row count.
     """
-    obs = _plausible(_observations(spark, data_dir))
+    obs = plausible_observations(spark, data_dir)
     q = F.percentile_approx("temperature", [0.5, 0.9], QUANTILE_ACCURACY)
     return obs.groupBy("city_id").agg(F.count(F.lit(1)).alias("n"), q.alias("_q")).select(
         "city_id", "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"))
@@ -99,7 +104,7 @@ def hottest_observations_top_k(spark: SparkSession, data_dir: str, k: int = 20)
     The ordered limit keeps ``k`` rows per partition before the final merge.
     """
     order = [F.col("temperature").desc(), F.col("city_id").asc(), F.col("datetime_id").asc()]
-    top = (_plausible(_observations(spark, data_dir))
+    top = (plausible_observations(spark, data_dir)
            .select("city_id", "datetime_id", "temperature", "weather_main")
            .orderBy(*order).limit(k))
     return top.select(F.row_number().over(Window.orderBy(*order)).alias("rank"),
@@ -290,6 +295,27 @@ def fact_coverage_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
                       (F.col("watched") - count).cast("bigint").alias("uncovered_cities"))
 
 
+def missed_run_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days between the first and the last successful daily run that have none, how long the
+    last success was ago, and the stored facts observed on them.
+
+    Only dates are ordered, one row each.
+    """
+    runs = read_table(spark, data_dir, "audit_log").filter(F.col("status") == "SUCCESS")
+    covered = runs.select(F.to_date("load_time").alias("_day")).filter(F.col("_day").isNotNull()).distinct()
+    gaps = covered.withColumn("_next", F.lead("_day").over(Window.orderBy("_day"))).filter(
+        F.datediff("_next", "_day") > 1)
+    missed = gaps.select("_day", F.explode(F.sequence(
+        F.date_add("_day", 1), F.date_sub("_next", 1))).alias("run_date"))
+    facts = (read_table(spark, data_dir, "weather_facts")
+             .groupBy(_utc_day().alias("run_date"), "city_id").agg(F.count(F.lit(1)).alias("_rows"))
+             .groupBy("run_date").agg(F.sum("_rows").alias("_rows"), F.count("city_id").alias("_cities")))
+    return missed.join(facts, "run_date", "left").select(
+        "run_date", F.datediff("run_date", "_day").alias("days_since_success"),
+        F.coalesce("_rows", F.lit(0)).cast("bigint").alias("fact_rows"),
+        F.coalesce("_cities", F.lit(0)).cast("bigint").alias("cities"))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) for the exact reports above.  The two sketch-based
 # reports (quantiles, approximate distinct cities) are tested by their error bounds.
@@ -429,3 +455,15 @@ n AS (SELECT d.day,
 SELECT day, watched_cities, covered_cities, watched_cities - covered_cities AS uncovered_cities
 FROM n
 """
+
+MISSED_RUN_DAYS_SQL = """
+WITH c AS (SELECT DISTINCT CAST(load_time AS DATE) AS d FROM audit_log
+           WHERE status = 'SUCCESS' AND load_time IS NOT NULL),
+days AS (SELECT CAST(unnest(generate_series(min(d), max(d), INTERVAL 1 DAY)) AS DATE) AS d FROM c),
+f AS (SELECT CAST(make_timestamp(datetime_id * 1000000) AS DATE) AS d, count(*) AS n,
+        count(DISTINCT city_id) AS cities FROM weather_facts GROUP BY 1)
+SELECT days.d AS run_date,
+  CAST(days.d - (SELECT max(d) FROM c WHERE c.d < days.d) AS INTEGER) AS days_since_success,
+  coalesce(f.n, 0) AS fact_rows, coalesce(f.cities, 0) AS cities
+FROM days LEFT JOIN f ON f.d = days.d WHERE days.d NOT IN (SELECT d FROM c)
+"""

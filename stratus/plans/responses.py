@@ -9,6 +9,10 @@ copies need no removal: the pick is the same either way.
 
 from __future__ import annotations
 
+import json
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -151,6 +155,62 @@ def payload_cast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     return cast_failures(docs).dropDuplicates(["ingest_seq", "path"])
 
 
+_JSON_TYPES = {dict: "object", list: "array", str: "string", bool: "boolean", type(None): "null"}
+
+
+def document_paths(body: str) -> set[tuple[str, str]]:
+    """The distinct (path, JSON type) pairs inside one JSON object.
+
+    Member names are joined by ``.``, and ``[]`` stands for any element of an array. Of a
+    member named twice the last value counts.
+    """
+    found = set()
+    # Numbers are only told apart from other values, so any length of them is fine.
+    open_values = [("", json.loads(body, strict=False, parse_int=float))]
+    while open_values:
+        path, value = open_values.pop()
+        if path:
+            found.add((path, _JSON_TYPES.get(type(value), "number")))
+        if isinstance(value, dict):
+            open_values += [(f"{path}.{k}" if path else k, v) for k, v in value.items()]
+        elif isinstance(value, list):
+            open_values += [(f"{path}[]", v) for v in value]
+    return found
+
+
+def path_inventory(responses: DataFrame) -> DataFrame:
+    """Every field of the kept documents with its types, documents and first and last retrieval.
+
+    Nested documents of unknown shape are walked in Arrow batches, and each batch is reduced
+    to its distinct paths before anything is shuffled.
+    """
+    rows = responses.filter(F.col("status") == 200).select(
+        "ingest_seq", "retrieved_at", F.when(is_json_object(F.col("body")), F.col("body")).alias("body"))
+    distinct = rows.dropDuplicates(["ingest_seq"]).select("retrieved_at", "body")
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            seen: dict[tuple[str, str], list] = {}
+            for at, body in zip(batch["retrieved_at"], batch["body"]):
+                for key in document_paths(body) if body is not None else ():
+                    entry = seen.setdefault(key, [0, at, at])
+                    entry[:] = entry[0] + 1, min(entry[1], at), max(entry[2], at)
+            yield pd.DataFrame([(*key, *entry) for key, entry in seen.items()],
+                               columns=["path", "json_type", "n", "first", "last"])
+
+    counted = distinct.mapInPandas(
+        count, "path STRING, json_type STRING, n BIGINT, first TIMESTAMP_NTZ, last TIMESTAMP_NTZ")
+    return counted.groupBy("path", "json_type").agg(
+        F.sum("n").alias("documents"), F.min("first").alias("first_retrieved_at"),
+        F.max("last").alias("last_retrieved_at"))
+
+
+def payload_path_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Inventory of every field in the landed documents, to notice when the provider adds,
+    drops or retypes one."""
+    return path_inventory(read_responses(spark, data_dir))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB, over the input tables registered as views by name).
 # It states the same results from the source columns with DuckDB's own JSON

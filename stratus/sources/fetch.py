@@ -49,11 +49,12 @@ def request_url(template: str, key: Column) -> Column:
 
 
 def fetch(keys: DataFrame, url: Column, transport: Transport, on_error: str = "fail",
-          partitions: int = 8, secret_suffix: str = "") -> DataFrame:
+          partitions: int = 8, secret_suffix: str = "", at: dt.datetime | None = None) -> DataFrame:
     """Fetch one response per key row (``city_id``, ``city_name``, ``state``).
 
     ``secret_suffix`` (for example ``"&appid=..."``) is appended to each URL inside
-    the task.  ``retrieved_at`` is the executor's UTC clock when the response arrived.
+    the task.  ``retrieved_at`` is the executor's UTC clock when the response arrived, or
+    ``at`` when given.
     """
     if on_error not in ("fail", "record"):
         raise ValueError("on_error must be 'fail' or 'record'")
@@ -69,7 +70,7 @@ def fetch(keys: DataFrame, url: Column, transport: Transport, on_error: str = "f
                     if on_error == "fail":
                         raise
                     status, body, error = None, None, f"{type(exc).__name__}: {exc}"
-                now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+                now = at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
                 out.append((row.city_id, row.city_name, row.state, status, body, error, now))
             yield pd.DataFrame(out, columns=["city_id", "city_name", "state", "status", "body",
                                              "error", "retrieved_at"])
@@ -77,16 +78,16 @@ def fetch(keys: DataFrame, url: Column, transport: Transport, on_error: str = "f
     return requests.repartition(partitions).mapInPandas(run, FETCHED)
 
 
-def land(fetched: DataFrame, landing_path: str, first_seq: int) -> int:
+def land(fetched: DataFrame, landing_path: str, first_seq: int, at: dt.datetime | None = None) -> int:
     """Append fetched responses to a landing folder with ``ingest_seq`` and ``landed_at``.
 
     Sequence numbers start at ``first_seq`` (one above the largest already landed;
     a single lander is assumed) and increase with the task and row that fetched
     them; they are unique but may have gaps.  ``landed_at`` is the UTC clock at
-    landing.  The count comes from the write itself: counting again would fetch
+    landing, or ``at`` when given.  The count comes from the write itself: counting again would fetch
     again.
     """
-    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    now = at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     landed = fetched.select(
         (F.lit(first_seq) + F.monotonically_increasing_id()).alias("ingest_seq"), "*",
         ntz_literal(now).alias("landed_at"))
@@ -98,19 +99,23 @@ def land(fetched: DataFrame, landing_path: str, first_seq: int) -> int:
 
 
 def poll(watch_list: DataFrame, url_template: str, transport: Transport, landing_path: str,
-         secret_suffix: str = "") -> tuple[int, dt.date | None]:
+         secret_suffix: str = "", earlier: DataFrame | None = None,
+         at: dt.datetime | None = None) -> tuple[int, dt.date | None]:
     """Fetch every watched city once and land the responses after those already landed.
 
-    Failed requests are landed with their error.  Returns how many responses landed and
-    on which UTC date; an empty watch list lands nothing and has no date.
+    Failed requests are landed with their error.  ``earlier`` holds responses landed
+    elsewhere, whose sequence numbers are continued, and ``at`` replaces the clock.
+    Returns how many responses landed and on which UTC date; an empty watch list lands
+    nothing and has no date.
     """
     spark = watch_list.sparkSession
     spark.createDataFrame([], schemas.RESPONSES).write.mode("ignore").parquet(landing_path)
     landed = spark.read.schema(schemas.RESPONSES).parquet(landing_path)
-    first_seq = (landed.agg(F.max("ingest_seq")).first()[0] or 0) + 1
+    numbered = landed if earlier is None else landed.unionByName(earlier)
+    first_seq = (numbered.agg(F.max("ingest_seq")).first()[0] or 0) + 1
     fetched = fetch(watch_list, request_url(url_template, F.col("city_id")), transport,
-                    on_error="record", secret_suffix=secret_suffix)
-    count = land(fetched, landing_path, first_seq)
+                    on_error="record", secret_suffix=secret_suffix, at=at)
+    count = land(fetched, landing_path, first_seq, at)
     new = spark.read.schema(schemas.RESPONSES).parquet(landing_path).where(
         F.col("ingest_seq") >= first_seq)
     return count, new.agg(F.max(F.to_date("landed_at"))).first()[0]

@@ -28,7 +28,7 @@ from stratus.plans.facts import FACT_KEY
 from stratus.plans.responses import (DISTINCT_OBSERVATIONS_SQL, flatten, kept_documents,
                                      kept_responses_sql)
 from stratus.jobs.daily import with_observation_date
-from stratus.plans.staging import (FROZEN, HISTORY_STORED, STAGING_COLUMNS, UPDATED,
+from stratus.plans.staging import (FROZEN, HISTORY_APPEND_SQL, HISTORY_STORED, STAGING_COLUMNS, UPDATED,
                                    append_history, staging_rows)
 from stratus.plans.star import calendar_rows
 from stratus.session import new_work_dir
@@ -133,13 +133,45 @@ def run_incremental_load(spark: SparkSession, stream: DataFrame, load: Increment
     return load.staging()
 
 
-def incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the landed responses into staging (on top of the stored snapshot) and history."""
-    root = new_work_dir(spark, "incremental_load")
+def _load_landed(spark: SparkSession, data_dir: str, name: str) -> IncrementalLoad:
+    """Stream all landed responses of ``data_dir`` into a new warehouse."""
+    root = new_work_dir(spark, name)
     load = IncrementalLoad(TableStore(spark, root))
     load.seed(read_table(spark, data_dir, "staged_weather"))
     stream = landed_stream(spark, data_dir, "responses.parquet")
-    return run_incremental_load(spark, stream, load, f"{root}/_checkpoint")
+    run_incremental_load(spark, stream, load, f"{root}/_checkpoint")
+    return load
+
+
+def incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the landed responses into staging (on top of the stored snapshot) and history."""
+    return _load_landed(spark, data_dir, "incremental_load").staging()
+
+
+def divergence(staging: DataFrame, history: DataFrame) -> DataFrame:
+    """Per city of either table, whether the staged document is the newest one in the history.
+
+    The newest time per city comes from narrow columns; documents are compared only where
+    city and time agree.
+    """
+    newest = history.groupBy("city_id").agg(F.max("retrieved_at").alias("newest_history_at"))
+    staged = staging.select("city_id", F.col("retrieved_at").alias("staged_at"), "weather_json")
+    equal = staged.join(history.select("city_id", F.col("retrieved_at").alias("staged_at"),
+                                       F.col("weather_json").alias("_stored")), ["city_id", "staged_at"])
+    equal = equal.filter(F.col("weather_json") == F.col("_stored")).select(
+        "city_id", F.col("staged_at").alias("_equal_at"))
+    return (staged.drop("weather_json").join(newest, "city_id", "full_outer")
+            .join(equal, "city_id", "left")
+            .select("city_id", "staged_at", "newest_history_at",
+                    F.coalesce((F.col("staged_at") == F.col("newest_history_at"))
+                               & F.col("_equal_at").isNotNull(), F.lit(False)).alias("in_step")))
+
+
+def staging_history_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all landed responses as a stream, then find the cities whose staging and history
+    drifted apart: a late reply replaced a newer one, or only earlier runs staged them."""
+    load = _load_landed(spark, data_dir, "staging_history_divergence")
+    return divergence(load.staging(), load.store.read("history", HISTORY_STORED))
 
 
 # ---------------------------------------------------------------------------
@@ -234,6 +266,15 @@ SELECT coalesce(p.city_id, b.city_id) AS city_id,
 FROM staged_weather p FULL OUTER JOIN b ON p.city_id = b.city_id
 """
 
+STAGING_HISTORY_DIVERGENCE_SQL = f"""
+WITH s AS ({INCREMENTAL_LOAD_SQL}),
+h AS (SELECT * FROM ({HISTORY_APPEND_SQL}) a
+      QUALIFY row_number() OVER (PARTITION BY city_id ORDER BY retrieved_at DESC) = 1)
+SELECT city_id, s.retrieved_at AS staged_at, h.retrieved_at AS newest_history_at,
+  coalesce(s.retrieved_at = h.retrieved_at AND s.weather_json = h.weather_json, false) AS in_step
+FROM s FULL JOIN h USING (city_id)
+"""
+
 STREAMING_FACT_LOAD_SQL = f"""
 SELECT * EXCLUDE (ingest_seq) FROM ({DISTINCT_OBSERVATIONS_SQL}) o
 WHERE NOT EXISTS (SELECT 1 FROM weather_facts w
