@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 
 import pytest
 
@@ -77,6 +78,19 @@ def test_quality_counts(spark, none):
     assert judge_quality(none).count() == 0
 
 
+def test_a_tenth_of_junk_does_not_widen_the_band(spark):
+    # Made up for the test: prose of invented words, copies of one text, and random letters.
+    draw = random.Random(3)
+    words = ["".join(draw.choices("aeioulmnrst", k=draw.randint(2, 8))) for _ in range(300)]
+    prose = [" ".join(draw.choices(words, k=200)) for _ in range(90)]
+    junk = [" ".join("".join(draw.choices("bcdfghjkpqvwxyz#", k=6)) for _ in range(200)) for _ in range(10)]
+    rows = judge_quality(documents(spark, [*prose, *junk])).collect()
+    assert {r["doc_id"] for r in rows if not r["kept"]} == set(range(90, 100))
+    # The copied text itself becomes too predictable; the others must stay.
+    rows = judge_quality(documents(spark, [*prose, *junk, *prose[:1] * 100])).collect()
+    assert {r["doc_id"] for r in rows if r["kept"]} >= set(range(1, 90))
+
+
 def test_toxicity_learns_from_labels(spark, odd, none):
     # Texts made up for the test, with one invented insult.
     texts = [f"plain words number{i} here" + (" you grumblefitz" if i % 3 == 0 else "") for i in range(60)]
