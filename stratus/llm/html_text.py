@@ -20,8 +20,8 @@ from stratus.llm.text import map_chunks
 #: Elements without text of their own page, read up to their end tag without looking inside.
 RAW = "script style noscript template textarea title iframe svg".split()
 #: Elements that hold something else than the article.
-ASIDE = frozenset("head nav footer aside form button select dialog menu".split())
-#: The same for elements that say so in their class, id or role.
+ASIDE = frozenset("head nav footer aside button select dialog menu".split())
+#: The same for elements that say so in their class, id or role, unless they wrap the article.
 ASIDE_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie "
     "cookies disqus footer menu nav navbar navigation newsletter notice notices popup promo promoted related replies "
@@ -33,6 +33,11 @@ INLINE = frozenset(
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 CONTENT = frozenset(("article", "main"))
+#: Elements that may stand in a page's head; any other one ends it.
+HEAD = frozenset("head base link meta".split())
+#: An element that is aside by its name holds at most this share of the page's text: more if the
+#: name stands alone ("ad") than if it is part of a longer one ("has-sidebar") or the element is a form.
+ALONE_SHARE, PART_SHARE = 0.75, 0.25
 #: An open element that a new one of the same group ends.
 SIBLINGS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th"), "option": ("option",)}
 
@@ -51,6 +56,7 @@ class Element:
     tag: str
     parent: Element | None
     aside: bool = False
+    aside_share: float = 0.0
     linked: bool = False
     characters: int = 0
     link_characters: int = 0
@@ -61,13 +67,16 @@ class Element:
     last_block: int = 0
 
 
-def _is_aside(tag: str, attributes: str, stack: list[Element]) -> bool:
-    if tag in ASIDE or (tag == "header" and not any(e.tag in CONTENT for e in stack)):
-        return True
-    if tag in CONTENT or tag in ("html", "body") or "=" not in attributes:
-        return False
-    names = " ".join(a or b or c for a, b, c in NAMED.findall(attributes)).lower()
-    return not ASIDE_NAMES.isdisjoint(re.split(r"[^a-z]+", names))
+def _is_aside(tag: str, stack: list[Element]) -> bool:
+    return tag in ASIDE or (tag == "header" and not any(e.tag in CONTENT for e in stack))
+
+
+def _aside_share(tag: str, attributes: str) -> float:
+    """The largest share of the page's text with which an element is aside; 0 if it never is."""
+    names = "" if tag in CONTENT or "=" not in attributes else " ".join(a or b or c for a, b, c in NAMED.findall(attributes)).lower()
+    if not ASIDE_NAMES.isdisjoint(names.split()):
+        return ALONE_SHARE
+    return PART_SHARE if tag == "form" or not ASIDE_NAMES.isdisjoint(re.split(r"[^a-z]+", names)) else 0.0
 
 
 def _close(stack: list[Element], tags: tuple[str, ...], through: frozenset[str] | None, block: int) -> None:
@@ -82,16 +91,18 @@ def _close(stack: list[Element], tags: tuple[str, ...], through: frozenset[str]
             return
 
 
-def parse(page: str) -> tuple[Element, list[list[str]]]:
-    """The page's elements, and the pieces of its text blocks; what lies aside has no text."""
+def parse(page: str) -> tuple[Element, list[list[tuple[Element, str]]]]:
+    """The page's elements, and the pieces of its text blocks with the elements that hold them."""
     root = Element("html", None)
     stack, blocks, at = [root], [[]], 0
 
     def add(text: str) -> None:
+        if stack[-1].tag == "head" and text.strip():
+            _close(stack, ("head",), None, len(blocks) - 1)
         inner = stack[-1]
         if text and not inner.aside:
             text = html.unescape(text)
-            blocks[-1].append(text)
+            blocks[-1].append((inner, text))
             size = len(text) - text.count(" ")
             inner.characters += size
             inner.link_characters += size * inner.linked
@@ -109,6 +120,8 @@ def parse(page: str) -> tuple[Element, list[list[str]]]:
         if found[2]:
             _close(stack, (tag,), None, here)
             continue
+        if stack[-1].tag == "head" and tag not in HEAD:
+            _close(stack, ("head",), None, here)
         if tag in ("html", "body"):
             continue
         if tag not in INLINE and tag != "br":
@@ -116,8 +129,9 @@ def parse(page: str) -> tuple[Element, list[list[str]]]:
         if tag in SIBLINGS:
             _close(stack, SIBLINGS[tag], INLINE | {"p", "td", "th"}, here)
         inner = stack[-1]
-        element = Element(tag, inner, inner.aside or _is_aside(tag, found[4], stack), inner.linked or tag == "a", first_block=here)
-        element.last_block = here
+        element = Element(tag, inner, inner.aside or _is_aside(tag, stack), first_block=here, last_block=here)
+        element.aside_share = 0.0 if element.aside else _aside_share(tag, found[4])
+        element.linked = inner.linked or tag == "a"
         if not element.aside:
             inner.children.append(element)
         if tag not in VOID:
@@ -128,6 +142,29 @@ def parse(page: str) -> tuple[Element, list[list[str]]]:
     return root, blocks
 
 
+def _leave_out_asides(elements: list[Element]) -> list[Element]:
+    """Elements without those that only their names put aside, parents first.
+
+    Such a name also stands on wrappers of the whole page, so it counts only for elements
+    without an article and with a small part of the text.
+    """
+    if not any(e.aside_share for e in elements):
+        return elements
+    held = {id(e): e.characters for e in elements}
+    wraps = {id(e) for e in elements if e.tag in CONTENT}
+    for element in reversed(elements[1:]):
+        held[id(element.parent)] += held[id(element)]
+        if id(element) in wraps:
+            wraps.add(id(element.parent))
+    total = held[id(elements[0])]
+    for element in elements[1:]:
+        small = element.aside_share and id(element) not in wraps and held[id(element)] <= element.aside_share * total
+        element.aside = element.parent.aside or bool(small)
+    for element in elements:
+        element.children = [c for c in element.children if not c.aside]
+    return [e for e in elements if not e.aside]
+
+
 def _density(e: Element, body: Element) -> float:
     """Characters per tag, scaled by how few of the characters and tags are links."""
     if not e.characters:
@@ -148,6 +185,7 @@ def main_text(page: str | None) -> str:
     elements = [root]
     for element in elements:
         elements.extend(element.children)
+    elements = _leave_out_asides(elements)
     for element in reversed(elements[1:]):
         above = element.parent
         above.characters += element.characters
@@ -161,7 +199,8 @@ def main_text(page: str | None) -> str:
     while path[-1].parent is not None:
         path.append(path[-1].parent)
     chosen = next((e for e in reversed(path[:-1]) if density[id(e)] >= density[id(root)]), root)
-    lines = (" ".join("".join(b).split()) for b in blocks[chosen.first_block : chosen.last_block])
+    texts = ("".join(text for holder, text in b if not holder.aside) for b in blocks[chosen.first_block : chosen.last_block])
+    lines = (" ".join(text.split()) for text in texts)
     return "\n".join(line for line in lines if line)
 
 

@@ -111,3 +111,14 @@ def test_page_texts(spark):
     assert main_text(page) == "A & B\nOne two three\na < b\nx\ny"
     rows = spark.createDataFrame([(1, None, page), (2, "u", None), (3, "u", ""), (3, "u", "<" * 1000)], "page_id long, url string, html string")
     assert [r["n_chars"] for r in extract_pages(rows).orderBy("page_id", "n_chars").collect()] == [29, 0, 0, 1000]
+
+
+def test_wrappers_and_open_heads_keep_the_article():
+    text = "\n".join(f"Paragraph {i} " + "of a long article " * 10 for i in range(5)).replace(" \n", "\n").strip()
+    article = "".join(f"<p>{line}" for line in text.split("\n"))
+    for wrapper in ('div class="content-sidebar-wrap"', 'div class="has-sidebar no-comments"', 'form id="menu"'):
+        tag = wrapper.split()[0]
+        for inner in (f"<article>{article}</article>", f"<div>{article}</div>"):
+            assert main_text(f'<body><{wrapper}>{inner}<div class="sidebar">Side</div></{tag}>') == text
+    for start in ("<head><meta charset=utf-8><title>T</title><body>", "<head><title>T</title>"):
+        assert main_text(f"<html>{start}<div>{article}</div>") == text
