@@ -2,7 +2,8 @@
 
 Every element gets the characters per tag of its subtree, lowered where the characters are
 links. The element whose children's densities have the largest sum is the core of the page.
-The text is that of its highest ancestor which is denser than the page's body.
+The text is that of every part which is at least as dense as the page's body, with the
+headings that belong to it; if nothing around the core is, it is that of the whole body.
 """
 
 from __future__ import annotations
@@ -33,6 +34,9 @@ INLINE = frozenset(
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 CONTENT = frozenset(("article", "main"))
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+#: Elements that make up running text; neighbours among them are one part of the page.
+FLOW = INLINE | HEADINGS | frozenset("p br hr ul ol dl pre blockquote figure".split())
 #: Elements that may stand in a page's head; any other one ends it.
 HEAD = frozenset("head base link meta".split())
 #: An element that is aside by its name holds at most this share of the page's text: more if the
@@ -177,6 +181,54 @@ def _density(e: Element, body: Element) -> float:
     return e.characters / tags * max(scale, 0.0)
 
 
+def _dense_parts(root: Element, density: dict[int, float], pieces: list[list[tuple[Element, str]]]) -> list[tuple[int, int]]:
+    """Block ranges of the highest parts that are at least as dense as the body.
+
+    A part is an element, or a run of paragraphs and loose text between two other elements.
+    """
+    parts, open_elements = [], [root]
+    while open_elements:
+        above = open_elements.pop()
+        start, run = above.first_block, []
+        for child in [*above.children, None]:
+            if child is not None and child.tag in FLOW:
+                run.append(child)
+                continue
+            end = above.last_block if child is None else child.first_block
+            if start < end and (start, end) != (above.first_block, above.last_block):
+                part = Element("", None, tags=sum(e.tags + 1 for e in run), link_tags=sum(e.link_tags + e.linked for e in run))
+                for holder, text in (piece for b in pieces[start:end] for piece in b):
+                    size = len(text) - text.count(" ")
+                    part.characters += size
+                    part.link_characters += size * holder.linked
+                if _density(part, root) >= density[id(root)]:
+                    parts.append((start, end))
+            if child is not None:
+                if density[id(child)] >= density[id(root)]:
+                    parts.append((child.first_block, child.last_block))
+                else:
+                    open_elements.append(child)
+                start, run = child.last_block, []
+    return parts
+
+
+def _keep_headings(kept: list[bool], lines: list[str], headings: list[Element]) -> None:
+    """Keep headings that kept text follows, at once or within the element that holds the heading."""
+    heading = {b: e for e in headings for b in range(e.first_block, e.last_block)}
+    following, between = None, False
+    for b in range(len(kept) - 1, -1, -1):
+        if not lines[b]:
+            continue
+        if b in heading and following is not None:
+            kept[b] = kept[b] or not between or following < heading[b].parent.last_block
+        if kept[b]:
+            following, between = b, False
+        elif b in heading:
+            following = None
+        else:
+            between = True
+
+
 def main_text(page: str | None) -> str:
     """The article's text: a line for each block, with single spaces."""
     if not page:
@@ -199,9 +251,13 @@ def main_text(page: str | None) -> str:
     while path[-1].parent is not None:
         path.append(path[-1].parent)
     chosen = next((e for e in reversed(path[:-1]) if density[id(e)] >= density[id(root)]), root)
-    texts = ("".join(text for holder, text in b if not holder.aside) for b in blocks[chosen.first_block : chosen.last_block])
-    lines = (" ".join(text.split()) for text in texts)
-    return "\n".join(line for line in lines if line)
+    pieces = [[(holder, text) for holder, text in b if not holder.aside] for b in blocks]
+    lines = [" ".join("".join(text for _, text in b).split()) for b in pieces]
+    kept = [False] * len(blocks)
+    for first, last in [(chosen.first_block, chosen.last_block), *_dense_parts(root, density, pieces)]:
+        kept[first:last] = [True] * (last - first)
+    _keep_headings(kept, lines, [e for e in elements if e.tag in HEADINGS])
+    return "\n".join(line for line, keep in zip(lines, kept) if keep and line)
 
 
 def extract_pages(pages: DataFrame) -> DataFrame:

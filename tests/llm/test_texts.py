@@ -122,3 +122,16 @@ def test_wrappers_and_open_heads_keep_the_article():
             assert main_text(f'<body><{wrapper}>{inner}<div class="sidebar">Side</div></{tag}>') == text
     for start in ("<head><meta charset=utf-8><title>T</title><body>", "<head><title>T</title>"):
         assert main_text(f"<html>{start}<div>{article}</div>") == text
+
+
+def test_all_parts_of_an_article_are_kept():
+    line = "A paragraph of the article. " * 25
+    lines = [f"{i} {line}".strip() for i in range(10)]
+    first, second = ("".join(f"<p>{x}</p>" for x in part) for part in (lines[:5], lines[5:]))
+    links = "<div><h3>More</h3><ul>" + "<li><a href=x>Other page</a></li>" * 10 + "</ul></div>"
+    assert main_text(f"<body><div>{first}</div>{links}<div>{second}</div>") == "\n".join(lines)
+    assert main_text(f"<body><h1>Title</h1><div>{first}</div><h2>Part</h2><div>{second}</div>{links}") == "\n".join(
+        ["Title", *lines[:5], "Part", *lines[5:]]
+    )
+    assert main_text(f"<body><h1>Title</h1><p>By me</p><div>{first}</div>{second}{links}").startswith("Title\n")
+    assert main_text(f"<body><div>{first}</div>{second}{links}").startswith("\n".join(lines))
