@@ -111,9 +111,12 @@ def compare_with_edits(docs: DataFrame, id_column: str = "doc_id", text_column:
     count as one in this order.
     """
     texts = docs.select(F.col(id_column).alias("doc_id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
-    texts = texts.withColumn("key", F.struct("doc_id", F.xxhash64("text").alias("hash")))
+    key = F.struct("doc_id", F.xxhash64("text").alias("hash"))
+    # The cast lets the hash be null, as it may be in stored tables, so that joins meet as dealt.
+    texts = texts.withColumn("key", key.cast(f"struct<doc_id: {texts.schema['doc_id'].dataType.simpleString()}, hash: long>"))
     order = _followers(texts.select("key", F.length("text").alias("n_chars")).distinct())
-    prints = with_fingerprint(texts, "text", "print").select("key", "text", "print")
+    # Dealt by key once; both joins read that shuffle.
+    prints = with_fingerprint(texts, "text", "print").select("key", "text", "print").repartition("key")
     replaced = F.shiftright("n_chars", 2)
     following = (
         prints.withColumnRenamed("key", "next")
