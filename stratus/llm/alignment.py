@@ -12,6 +12,8 @@ from __future__ import annotations
 import hashlib
 import json
 import os
+import re
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import count
@@ -26,11 +28,19 @@ from pyspark.sql import functions as F
 
 from stratus.llm.bpe import byte_characters
 from stratus.llm.components import stored
-from stratus.llm.text import split_batch
+from stratus.llm.text import split_batch, text_bytes
 
 #: How byte-level vocabularies of this kind split a text before merging.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: Readers hold at most one row group at once, and links of long documents are many.
+ROW_GROUP_BYTES = 8 << 20
+
+#: B has no piece with a space after another character, so it encodes these parts one by one.
+UNITS = re.compile(" +[^ ]*")
+#: Encoded parts are remembered up to this length in all.
+KNOWN_CHARACTERS = 8 << 20
+
 _FIGURES = ["n_a", "n_b", "n_groups", "n_links"]
 
 
@@ -51,6 +61,8 @@ class TokenizerPair:
             bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode()
             for i, p in enumerate(map(self.b.id_to_piece, range(self.b.get_piece_size())))
         ]
+        if any(b" " in t.lstrip(b" ") for t in self.b_bytes):
+            raise ValueError("the second tokenizer has pieces that go on after a space")
         self.a_size, self.b_size = max(ranks.values()) + 1, len(self.b_bytes)
         self.a_length = np.zeros(self.a_size, np.int64)
         self.a_length[list(ranks.values())] = list(map(len, ranks))
@@ -60,17 +72,34 @@ class TokenizerPair:
         self.twin = np.full(self.a_size, -1)
         self.twin[list(ranks.values())] = [b_of.get(t, -1) for t in ranks]
         self.width = max(self.a_size, self.b_size)
+        self.known, self.changed, self.known_characters = {}, set(), 0
         self.decimal = [f"{i}{end}" for end in (",", "|", ";", "") for i in range(self.width)]
 
-    def encode(self, texts: list[str]) -> tuple[list[list[int]], list[list[int]]]:
+    def encode(self, texts: list[str]) -> tuple[list[np.ndarray], list[np.ndarray]]:
         """Ids of a space and each text, by both; none where B doesn't keep the text's bytes."""
-        a = [self.a.encode_ordinary(" " + t) if t else [] for t in texts]
-        b = self.b.encode(texts, num_threads=1)
+        units = [UNITS.findall(" " + t) if t else [] for t in texts]
+        self._learn(set().union(*units))
+        none = np.zeros(0, np.uint32)
+        a, b = [none] * len(texts), [none] * len(texts)
         for i, text in enumerate(texts):
-            if not text or b"".join(map(self.b_bytes.__getitem__, b[i])) != b" " + text.encode():
-                a[i], b[i] = [], []
+            if text and self.changed.isdisjoint(units[i]):
+                a[i] = np.frombuffer(array("I", self.a.encode_ordinary(" " + text)), np.uint32)
+                b[i] = np.frombuffer(b"".join(map(self.known.__getitem__, units[i])), np.uint32)
         return a, b
 
+    def _learn(self, units: set[str]) -> None:
+        """Encode the units that B hasn't met yet, and note those whose bytes it changes."""
+        if self.known_characters > KNOWN_CHARACTERS:
+            self.known, self.changed, self.known_characters = {}, set(), 0
+        new = list(units - self.known.keys())
+        # B puts a space before what it encodes, but gives nothing for an empty text.
+        for unit, ids in zip(new, self.b.encode([u[1:] for u in new], num_threads=1), strict=True):
+            ids = ids if unit != " " else [self.b.piece_to_id("▁")]
+            self.known[unit] = np.array(ids, np.uint32).tobytes()
+            self.known_characters += len(unit)
+            if b"".join(map(self.b_bytes.__getitem__, ids)) != unit.encode():
+                self.changed.add(unit)
+
 
 @lru_cache(maxsize=1)
 def tokenizer_pair(byte_level: str, pieces: bytes) -> TokenizerPair:
@@ -78,10 +107,10 @@ def tokenizer_pair(byte_level: str, pieces: bytes) -> TokenizerPair:
     return TokenizerPair(byte_level, pieces)
 
 
-def _flat(ids: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+def _flat(ids: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """All ids end to end, and the document of each."""
     sizes = np.array(list(map(len, ids)), np.int64)
-    return np.fromiter((i for one in ids for i in one), np.int64, sizes.sum()), np.repeat(np.arange(len(ids)), sizes)
+    return np.concatenate(ids).astype(np.int64), np.repeat(np.arange(len(ids)), sizes)
 
 
 def _products(group_a: np.ndarray, a: np.ndarray, group_b: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -106,10 +135,16 @@ def _summed(keys: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return keys, sums
 
 
-def _lists(owner: np.ndarray, n: int, *columns: np.ndarray) -> list[pa.Array]:
-    """Cut columns, sorted by owner, into one list per owner."""
-    offsets = np.searchsorted(owner, np.arange(n + 1)).astype(np.int32)
-    return [pa.ListArray.from_arrays(offsets, c.astype(np.int32)) for c in columns]
+def _packed(owner: np.ndarray, n: int, *columns: np.ndarray) -> list[list[bytes]]:
+    """Cut columns, sorted by owner, into the bytes of one 32-bit array per owner."""
+    offsets = np.searchsorted(owner, np.arange(n + 1))
+    return [[c[x:y].tobytes() for x, y in zip(offsets[:-1], offsets[1:], strict=True)] for c in (c.astype("<i4") for c in columns)]
+
+
+def _unpacked(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The integers of packed arrays end to end, and where each array begins and ends."""
+    data, offsets = text_bytes(column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column)
+    return data.view("<i4"), offsets // 4
 
 
 def align_chunk(pair: TokenizerPair, texts: list[str]) -> dict:
@@ -142,8 +177,8 @@ def align_chunk(pair: TokenizerPair, texts: list[str]) -> dict:
     owner, linked = np.divmod(keys, pair.a_size * pair.b_size)
     pairs, pair_at, pair_docs = np.unique(linked, return_inverse=True, return_counts=True)
 
-    same_lists = _lists(same >> 32, n, same & 0xFFFFFFFF, same_times)
-    pair_lists = _lists(owner, n, pair_at, pair_times)
+    same_lists = _packed(same >> 32, n, same & 0xFFFFFFFF, same_times)
+    pair_lists = _packed(owner, n, pair_at, pair_times)
     others = [None] * (n - 1)
     return {
         "n_a": np.bincount(doc_a, minlength=n), "n_b": np.bincount(doc_b, minlength=n),
@@ -195,10 +230,10 @@ def align_documents(docs: DataFrame, byte_level_path: str, pieces_path: str, id_
                 columns |= {"doc_id": part["doc_id"], "chunk": np.full(part.num_rows, next(chunks))}
                 yield pa.RecordBatch.from_pydict(columns)
 
-    schema = (f"{', '.join(f'{c} long' for c in _FIGURES)}, groups_sha256 string, same array<int>, same_times array<int>, "
-              f"pair_at array<int>, pair_times array<int>, pairs array<long>, pair_docs array<int>, doc_id {id_type}, chunk long")
+    schema = (f"{', '.join(f'{c} long' for c in _FIGURES)}, groups_sha256 string, same binary, same_times binary, "
+              f"pair_at binary, pair_times binary, pairs array<long>, pair_docs array<int>, doc_id {id_type}, chunk long")
     texts = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
-    aligned = stored(texts.mapInArrow(align, schema), "aligned")
+    aligned = stored(texts.mapInArrow(align, schema), "aligned", **{"parquet.block.size": str(ROW_GROUP_BYTES)})
 
     seen = aligned.where("pairs is not null").select("chunk", F.explode(F.arrays_zip("pairs", "pair_docs")).alias("p"))
     seen = seen.select("chunk", F.col("p.pairs").alias("pair"), F.col("p.pair_docs").alias("docs"))
@@ -209,13 +244,12 @@ def align_documents(docs: DataFrame, byte_level_path: str, pieces_path: str, id_
     half = aligned.select("chunk", "doc_id", *_FIGURES, "groups_sha256", "same", "same_times", "pair_at", "pair_times").mapInArrow(
         lambda batches: (_with_same(b, same, best) for b in batches),
         f"chunk long, doc_id {id_type}, {', '.join(f'{c} long' for c in _FIGURES)}, groups_sha256 string, "
-        "pair_at array<int>, pair_times array<int>, n_best long, count_sum long")
+        "pair_at binary, pair_times binary, n_best long, count_sum long")
     found = seen.join(counts, "pair").select("chunk", "pair", "n")
 
     def add_pairs(documents: pa.Table, linked: pa.Table) -> pa.Table:
         order = np.argsort(pair := linked["pair"].to_numpy())
         n = linked["n"].to_numpy()[order]
-        documents = documents.combine_chunks()
         n_best, count_sum = _sums(documents["pair_at"], documents["pair_times"], n, n == best[pair[order] // b_size])
         documents = documents.set_column(documents.column_names.index("n_best"), "n_best", pa.array(documents["n_best"].to_numpy() + n_best))
         documents = documents.append_column("sum", pa.array(documents["count_sum"].to_numpy() + count_sum))
@@ -231,7 +265,7 @@ def _same_documents(aligned: DataFrame, size: int) -> DataFrame:
     def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(size, np.int64)
         for batch in batches:
-            total += np.bincount(batch["same"].flatten().to_numpy(), minlength=size)
+            total += np.bincount(_unpacked(batch["same"])[0], minlength=size)
         ids = np.flatnonzero(total)
         yield pa.RecordBatch.from_pydict({"id": ids, "n": total[ids]})
 
@@ -246,11 +280,10 @@ def _vector(rows: DataFrame, size: int) -> np.ndarray:
     return vector
 
 
-def _sums(at: pa.ChunkedArray | pa.Array, times: pa.ChunkedArray | pa.Array, n: np.ndarray, is_best: np.ndarray) -> tuple:
+def _sums(at: pa.Array | pa.ChunkedArray, times: pa.Array | pa.ChunkedArray, n: np.ndarray, is_best: np.ndarray) -> tuple:
     """Per document, the links that are the best of their A id, and the sum of all counts."""
-    at, times = (c.combine_chunks() if isinstance(c, pa.ChunkedArray) else c for c in (at, times))
-    offsets = np.concatenate(([0], np.cumsum(at.value_lengths().to_numpy())))
-    at, times = at.flatten().to_numpy(), times.flatten().to_numpy().astype(np.int64)
+    at, offsets = _unpacked(at)
+    times = _unpacked(times)[0].astype(np.int64)
     return tuple(np.diff(np.concatenate(([0], np.cumsum(times * v[at])))[offsets]) for v in (is_best, n))
 
 

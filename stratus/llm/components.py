@@ -11,21 +11,21 @@ from stratus.session import new_work_dir
 CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def write_parquet(frame: DataFrame, path: str, mode: str = "error") -> None:
+def write_parquet(frame: DataFrame, path: str, mode: str = "error", **options: str) -> None:
     """Write a table, then let its shuffle files go: the table stands in for them."""
     conf = frame.sparkSession.conf
     before = conf.get(CLEANUP, "false")
     conf.set(CLEANUP, "true")
     try:
-        frame.write.mode(mode).parquet(path)
+        frame.write.mode(mode).options(**options).parquet(path)
     finally:
         conf.set(CLEANUP, before)
 
 
-def stored(frame: DataFrame, name: str) -> DataFrame:
+def stored(frame: DataFrame, name: str, **options: str) -> DataFrame:
     """Write a table to the shared folder and read it back, which cuts its lineage."""
     path = new_work_dir(frame.sparkSession, name)
-    write_parquet(frame, path)
+    write_parquet(frame, path, **options)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
