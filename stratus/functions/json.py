@@ -22,29 +22,34 @@ from pyspark.sql import types as T
 _S = T.StringType()
 
 
-def _struct(*names: str) -> T.StructType:
-    return T.StructType([T.StructField(n, _S) for n in names])
-
-
-# The parts of a weather document that the loader reads; every leaf is JSON text.
-PAYLOAD_SCHEMA = T.StructType([
-    T.StructField("dt", _S),
-    T.StructField("coord", _struct("lon", "lat")),
-    T.StructField("sys", _struct("country")),
-    T.StructField("main", _struct("temp", "feels_like", "temp_min", "temp_max",
-                                  "pressure", "humidity")),
-    T.StructField("visibility", _S),
-    T.StructField("wind", _struct("speed", "deg", "gust")),
-    T.StructField("clouds", _struct("all")),
-    T.StructField("weather", T.ArrayType(_S)),
-])
+def _struct(leaf: T.DataType, *names: str) -> T.StructType:
+    return T.StructType([T.StructField(n, leaf) for n in names])
+
+
+def payload_schema(leaf: T.DataType) -> T.StructType:
+    """The parts of a weather document that the loader reads, with leaves of one type."""
+    return T.StructType([
+        T.StructField("dt", leaf),
+        T.StructField("coord", _struct(leaf, "lon", "lat")),
+        T.StructField("sys", _struct(leaf, "country")),
+        T.StructField("main", _struct(leaf, "temp", "feels_like", "temp_min", "temp_max",
+                                      "pressure", "humidity")),
+        T.StructField("visibility", leaf),
+        T.StructField("wind", _struct(leaf, "speed", "deg", "gust")),
+        T.StructField("clouds", _struct(leaf, "all")),
+        T.StructField("weather", T.ArrayType(_S)),
+    ])
+
+
+# Read with string leaves, every value comes back as its JSON text.
+PAYLOAD_SCHEMA = payload_schema(_S)
 
 # One element of the weather array.  The array is parsed as array<string> and only
 # element 0 is parsed again, so a malformed later element cannot null the first.
-WEATHER_ITEM_SCHEMA = _struct("id", "main", "description")
+WEATHER_ITEM = ("id", "main", "description")
 
-# Strict JSON: no single-quoted strings.
-JSON_OPTIONS = {"allowSingleQuotes": "false"}
+# Strict JSON: no single-quoted strings, no NaN or infinite numbers.
+JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # The top-level keys a staged document must carry.
 REQUIRED_KEYS = ("main", "wind", "weather")
@@ -64,10 +69,13 @@ def top_level_keys(doc_text: Column) -> Column:
 def is_json_object(doc_text: Column) -> Column:
     """True when the text is one complete JSON object (NULL and '' are not).
 
-    The closing brace test refuses text that would end the array of :func:`top_level_keys`.
+    A reader stops at the end of the outermost value, so text after the object could close
+    the array of :func:`top_level_keys` and go unnoticed. The text is therefore also read as
+    the value of a member: whatever follows the object can't fit into both.
     """
-    complete = F.rtrim(doc_text, F.lit(" \t\r\n")).endswith("}")
-    return F.coalesce(top_level_keys(doc_text).isNotNull() & complete, F.lit(False))
+    member = F.from_json(F.concat(F.lit('[{"d":'), doc_text, F.lit("}]")),
+                         "array<struct<other:string>>", JSON_OPTIONS)
+    return F.coalesce(top_level_keys(doc_text).isNotNull() & (F.size(member) == 1), F.lit(False))
 
 
 def has_key(keys: Column, key: str) -> Column:
@@ -80,9 +88,14 @@ def parse_payload(doc_text: Column) -> Column:
     return F.from_json(doc_text, PAYLOAD_SCHEMA, JSON_OPTIONS)
 
 
-def first_weather(doc: Column) -> Column:
+def observed_text(doc_text: Column) -> Column:
+    """The JSON text of a document's ``dt``; of a repeated member the last one, as everywhere."""
+    return parse_payload(doc_text)["dt"]
+
+
+def first_weather(doc: Column, leaf: T.DataType = _S) -> Column:
     """Element 0 of ``weather`` as a struct; NULL for an empty, absent or non-array value."""
-    return F.from_json(F.get(doc["weather"], 0), WEATHER_ITEM_SCHEMA, JSON_OPTIONS)
+    return F.from_json(F.get(doc["weather"], 0), _struct(leaf, *WEATHER_ITEM), JSON_OPTIONS)
 
 
 # A JSON number; Spark's own cast to double also takes "1d", "0x1p3" or "NaN".
@@ -162,13 +175,19 @@ def typed_readings(doc: Column, weather: Column, columns: list[str] | None = Non
     return out
 
 
-def json_text(leaf: Column) -> Column:
-    """The JSON text of a value read through a string leaf.
+# What a value that isn't a string can be read as; no string can.
+_NOT_STRINGS = (T.DoubleType(), T.BooleanType(), T.ArrayType(_S), T.MapType(_S, _S))
+
+
+def json_text(doc_text: Column, reading: Reading, leaf: Column) -> Column:
+    """The JSON text of a reading whose string leaf is ``leaf``, with the quotes of a string.
 
-    Numbers, booleans, objects and arrays come back as their own JSON text; any
-    other text was a JSON string and is quoted again.  A quoted number cannot be
-    told from a bare one and is shown bare.
+    String leaves lose their quotes, so the document is read again with leaves of other
+    types, which take ``60.5`` but not ``"60.5"``.
     """
-    literal = leaf.rlike(r"^(-?[0-9][0-9.eE+-]*|true|false|null|\{.*|\[.*)$")
-    quoted = F.regexp_extract(F.to_json(F.array(leaf)), r"^\[(.*)\]$", 1)
-    return F.when(literal, leaf).otherwise(quoted)
+    typed = []
+    for data_type in _NOT_STRINGS:
+        doc = F.from_json(doc_text, payload_schema(data_type), JSON_OPTIONS)
+        typed.append(reading.raw(doc, first_weather(doc, data_type)).isNotNull())
+    quoted = F.regexp_extract(F.to_json(F.array(leaf)), r"(?s)^\[(.*)\]$", 1)
+    return F.when(typed[0] | typed[1] | typed[2] | typed[3], leaf).otherwise(quoted)

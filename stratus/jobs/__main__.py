@@ -51,7 +51,6 @@ def main(argv: list[str] | None = None, transport: Transport | None = None) -> i
     parser.add_argument("--responses", help="landed responses (Parquet files or folder)")
     parser.add_argument("--date", help="landing date to load (UTC), YYYY-MM-DD")
     parser.add_argument("--landing", help="landing folder to poll into or to stream from")
-    parser.add_argument("--glob", default="*.parquet", help="landing file name pattern")
     args = parser.parse_args(argv)
 
     spark = build_session("stratus-" + args.command)
@@ -64,7 +63,7 @@ def main(argv: list[str] | None = None, transport: Transport | None = None) -> i
     if args.command == "stream":
         load = IncrementalLoad(store)
         load.seed(spark.createDataFrame([], schemas.STAGING))
-        stream = landed_stream(spark, args.landing, args.glob)
+        stream = landed_stream(spark, args.landing)
         run_incremental_load(spark, stream, load, f"{args.warehouse}/_stream_checkpoint")
         return 0
     if args.command == "poll":

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stratus import schemas
+from stratus.functions.json import observed_text
 from stratus.jobs.daily import AUDIT_STORED, FACTS_STORED, DailyLoadResult, run_daily_load
-from stratus.plans.staging import HISTORY_STORED
+from stratus.plans.staging import stored_history
 from stratus.sources.fetch import Transport, poll
 from stratus.sources.store import TableStore
 
@@ -39,11 +40,11 @@ def reply_outcomes(store: TableStore, replies: DataFrame) -> DataFrame:
     date added the fact row of its observation."""
     staged = store.read_snapshot("staging", schemas.STAGING).select(
         "city_id", "retrieved_at", F.col("weather_json").alias("_staged"))
-    history = store.read("history", HISTORY_STORED).filter(F.col("ingest_seq").isNotNull()).select(
+    history = stored_history(store).filter(F.col("ingest_seq").isNotNull()).select(
         "ingest_seq", F.lit(True).alias("_stored"))
     facts = store.read("facts", FACTS_STORED).select(
         "city_id", "datetime_id", F.col("landing_date").alias("_landed"), F.lit(True).alias("_added"))
-    timed = replies.withColumn("datetime_id", F.get_json_object("body", "$.dt").try_cast("bigint"))
+    timed = replies.withColumn("datetime_id", observed_text(F.col("body")).try_cast("bigint"))
     timed = timed.withColumn("_landed", F.to_date("landed_at"))
     return (timed.join(staged, ["city_id", "retrieved_at"], "left").join(history, "ingest_seq", "left")
             .join(facts, ["city_id", "datetime_id", "_landed"], "left")
@@ -59,7 +60,7 @@ def table_sizes(store: TableStore) -> DataFrame:
         "staging_cities": store.read("staged_cities", schemas.STAGED_CITIES),
         "dim_city": store.read("dim_city", schemas.CITY_DIM),
         "staging_weather": store.read_snapshot("staging", schemas.STAGING),
-        "historical_weather": store.read("history", HISTORY_STORED),
+        "historical_weather": stored_history(store),
         "dim_datetime": store.read("time_dim", schemas.TIME_DIM),
         "fact_weather": store.read("facts", FACTS_STORED),
         "weather_load_audit": store.read("audit", AUDIT_STORED),

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stratus.functions.json import is_json_object
+from stratus.functions.json import is_json_object, observed_text
 from stratus.functions.time import epoch_seconds, seconds_between, utc_from_epoch
 from stratus.operators.quality import in_range
 from stratus.plans.checks import TEMPERATURE_RANGE
@@ -128,7 +128,7 @@ def observation_lag_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_observation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per city: history rows, distinct observations, rows repeating one, rows without dt."""
     history = split_history(read_responses(spark, data_dir))[0]
-    dt_value = F.get_json_object("weather_json", "$.dt").try_cast("bigint")
+    dt_value = observed_text(F.col("weather_json")).try_cast("bigint")
     rows = history.select("city_id", dt_value.alias("dt"))
     return rows.groupBy("city_id").agg(
         F.count(F.lit(1)).alias("history_rows"),

@@ -125,21 +125,22 @@ def payload_missing_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def cast_failures(docs: DataFrame) -> DataFrame:
     """Per document, the readings whose JSON value does not cast exactly to its column.
 
-    ``docs`` carries ``ingest_seq``, ``city_id`` and a parsed ``_doc``.  The
+    ``docs`` carries ``ingest_seq``, ``city_id``, ``body`` and a parsed ``_doc``.  The
     readings are checked inside one array and only the failing ones are
     exploded, so a clean document produces no rows.
     """
-    with_item = docs.select("ingest_seq", "city_id", "_doc",
+    with_item = docs.select("ingest_seq", "city_id", "body", "_doc",
                             first_weather(F.col("_doc")).alias("_w"))
     checks = [F.struct(F.lit(r.path).alias("path"),
                        r.raw(F.col("_doc"), F.col("_w")).alias("leaf"),
                        cast_fails(r.raw(F.col("_doc"), F.col("_w")), r.data_type).alias("bad"))
               for r in READINGS if r.data_type != "string"]
     failing = F.filter(F.array(*checks), lambda c: c["bad"])
-    exploded = with_item.select("ingest_seq", "city_id", F.explode(failing).alias("_c"))
-    # The JSON text is formatted for failing values only.
-    return exploded.select("ingest_seq", "city_id", "_c.path",
-                           json_text(F.col("_c.leaf")).alias("raw_value"))
+    exploded = with_item.select("ingest_seq", "city_id", "body", F.explode(failing).alias("_c"))
+    # The documents of failing values only are read again for their JSON text.
+    text = F.coalesce(*[F.when(F.col("_c.path") == r.path, json_text(F.col("body"), r, F.col("_c.leaf")))
+                        for r in READINGS if r.data_type != "string"])
+    return exploded.select("ingest_seq", "city_id", "_c.path", text.alias("raw_value"))
 
 
 def payload_cast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,7 +151,7 @@ def payload_cast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = with_document(read_responses(spark, data_dir).filter(F.col("status") == 200))
     # A refused body gets no document and so no failing readings; no filter on the
     # object test is needed, which would otherwise be pushed into the scan.
-    docs = docs.select("ingest_seq", "city_id",
+    docs = docs.select("ingest_seq", "city_id", "body",
                        F.when(F.col("_is_object"), F.col("_doc")).alias("_doc"))
     return cast_failures(docs).dropDuplicates(["ingest_seq", "path"])
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from stratus import schemas
-from stratus.functions.json import (cast_fails, exact, has_key, strict_cast)
+from stratus.functions.json import cast_fails, exact, has_key, observed_text, strict_cast
 from stratus.functions.time import hours_between, ntz_literal, utc_from_epoch
 from stratus.operators.merge import new_rows, upsert
 from stratus.operators.select import first_per_key
@@ -116,7 +116,7 @@ def staging_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 # History
 
 # A stored history row also knows the response and the landing date it came from.
-HISTORY_STORED = schemas.HISTORY + ", ingest_seq BIGINT, landing_date DATE, retrieval_date DATE"
+HISTORY_STORED = schemas.HISTORY + ", ingest_seq BIGINT, status INT, landing_date DATE, retrieval_date DATE"
 REJECTS_STORED = ("ingest_seq BIGINT, city_id BIGINT, status INT, retrieved_at TIMESTAMP_NTZ, "
                   "reason STRING, landing_date DATE")
 
@@ -143,7 +143,8 @@ def classify_history(responses: DataFrame) -> DataFrame:
         "ingest_seq", "city_id", "city_name", "state", "status",
         F.when(accepted, doc["sys"]["country"]).alias("country"),
         *[F.when(accepted, exact(doc["coord"][n], "double")).alias(n) for n in ("lat", "lon")],
-        F.col("body").alias("weather_json"), "retrieved_at", reason.alias("reason"))
+        F.col("body").alias("weather_json"), "retrieved_at", F.to_date("landed_at").alias("landing_date"),
+        reason.alias("reason"))
 
 
 def distinct_classified(rows: DataFrame) -> DataFrame:
@@ -164,7 +165,7 @@ def split_history(responses: DataFrame, rows: DataFrame | None = None,
     Among accepted rows sharing (city_id, retrieved_at) the smallest ingest_seq
     stays.  Replayed copies of an ingest_seq count once on both sides.  ``rows``
     may pass an already classified (for instance persisted) batch; ``source`` names
-    columns of the response (ingest_seq, status) to keep on accepted rows.
+    columns of the response (ingest_seq, status, landing_date) to keep.
     """
     rows = classify_history(responses) if rows is None else rows
     per_seq = distinct_classified(rows)
@@ -172,14 +173,14 @@ def split_history(responses: DataFrame, rows: DataFrame | None = None,
     kept = first_per_key(accepted, ["city_id", "retrieved_at"], ["ingest_seq"])
     history = kept.select(*STAGING_COLUMNS, *source)
     firsts = kept.select("city_id", "retrieved_at", F.col("ingest_seq").alias("_first_seq"))
+    columns = ["ingest_seq", "city_id", "status", "retrieved_at"]
+    extra = [c for c in source if c not in columns]
     duplicates = (per_seq.filter(F.col("reason").isNull())
-                  .select("ingest_seq", "city_id", "status", "retrieved_at")
+                  .select(*columns, *extra)
                   .join(firsts, on=["city_id", "retrieved_at"], how="inner")
                   .filter(F.col("ingest_seq") != F.col("_first_seq"))
-                  .select("ingest_seq", "city_id", "status", "retrieved_at",
-                          F.lit("duplicate_key").alias("reason")))
-    refused = (per_seq.filter(F.col("reason").isNotNull())
-               .select("ingest_seq", "city_id", "status", "retrieved_at", "reason"))
+                  .select(*columns, F.lit("duplicate_key").alias("reason"), *extra))
+    refused = per_seq.filter(F.col("reason").isNotNull()).select(*columns, "reason", *extra)
     return history, refused.unionByName(duplicates)
 
 
@@ -188,29 +189,63 @@ def with_retrieval_date(history: DataFrame) -> DataFrame:
     return history.withColumn("retrieval_date", F.to_date("retrieved_at"))
 
 
-def append_history(store: TableStore, batch: DataFrame, landing_date: dt.date | None = None) -> int:
+def create_history(store: TableStore) -> None:
+    """Create the history, partitioned by retrieval date, and its quarantine, by landing date."""
+    store.create("history", HISTORY_STORED, ["retrieval_date"])
+    store.create("history_rejects", REJECTS_STORED, ["landing_date"])
+
+
+def stored_history(store: TableStore) -> DataFrame:
+    """The accepted responses, of each (city_id, retrieved_at) the one that landed first.
+
+    A response that came in after a later one with its key is stored beside that one, which
+    then stands in the quarantine; only sequence numbers are compared here, not documents.
+    """
+    late = stored_rejects(store).filter(F.col("reason") == "duplicate_key")
+    return new_rows(late, store.read("history", HISTORY_STORED), ["ingest_seq"])
+
+
+def stored_rejects(store: TableStore) -> DataFrame:
+    """The quarantine, one row per refused response."""
+    return store.read("history_rejects", REJECTS_STORED).dropDuplicates(["ingest_seq"])
+
+
+def append_history(store: TableStore, batch: DataFrame) -> int:
     """Append a batch to the stored history and its refused rows to the quarantine.
 
-    Every distinct ``ingest_seq`` ends up in exactly one of the two. A key that another
-    response already holds is refused as ``duplicate_key``; a response that is already
-    stored, in a replayed or resumed run, changes nothing. Only the retrieval days that the
-    batch touches are read back. Returns the number of rows added to the history.
+    Every distinct ``ingest_seq`` ends up in exactly one of the two. Of responses with one
+    key the smallest ``ingest_seq`` is kept and the others are refused as ``duplicate_key``,
+    in whatever order they arrive. A response that is already stored, in a replayed or resumed
+    run, changes nothing. Only the retrieval days that the batch touches are read back from
+    the history, and only its landing days from the quarantine. Returns the number of rows
+    that the history has from the batch's landing days.
     """
+    create_history(store)
     classified = classify_history(batch).persist()
     try:
-        accepted, refused = split_history(batch, classified, ("ingest_seq", "status"))
-        days = [r[0] for r in classified.select(F.to_date("retrieved_at")).distinct().collect()]
-        held = store.read("history", HISTORY_STORED).filter(F.col("retrieval_date").isin(days))
-        held = held.select("city_id", "retrieved_at", F.coalesce("ingest_seq", F.lit(-1)).alias("_held"))
+        accepted, refused = split_history(batch, classified, ("ingest_seq", "status", "landing_date"))
+        touched = classified.select(F.to_date("retrieved_at").alias("retrieved"), "landing_date").distinct().collect()
+        landed = F.col("landing_date").isin(list({r["landing_date"] for r in touched}))
+
+        def history() -> DataFrame:
+            return store.read("history", HISTORY_STORED).filter(
+                F.col("retrieval_date").isin(list({r["retrieved"] for r in touched})))
+
+        holder = F.struct(F.coalesce("ingest_seq", F.lit(-1)).alias("ingest_seq"), "status", "landing_date")
+        held = history().groupBy("city_id", "retrieved_at").agg(F.min(holder).alias("_held"))
         against = accepted.join(held, ["city_id", "retrieved_at"], "left")
-        date = F.lit(landing_date).cast("date").alias("landing_date")
-        late = against.filter(F.col("_held") != F.col("ingest_seq")).select(
-            "ingest_seq", "city_id", "status", "retrieved_at", F.lit("duplicate_key").alias("reason"))
-        known = store.read("history_rejects", REJECTS_STORED)
-        store.append(new_rows(known, refused.unionByName(late), ["ingest_seq"]).select("*", date),
-                     "history_rejects")
-        fresh = against.filter(F.col("_held").isNull()).select(*STAGING_COLUMNS, "ingest_seq", date)
-        return store.append(with_retrieval_date(fresh), "history", ["retrieval_date"])
+        behind = F.col("_held.ingest_seq") < F.col("ingest_seq")
+        ahead = F.col("_held.ingest_seq") > F.col("ingest_seq")
+        loser = F.when(behind, F.struct("ingest_seq", "status", "landing_date")).when(ahead, F.col("_held"))
+        late = against.select("city_id", "retrieved_at", loser.alias("_loser")).filter(F.col("_loser").isNotNull()).select(
+            "_loser.ingest_seq", "city_id", "_loser.status", "retrieved_at", F.lit("duplicate_key").alias("reason"),
+            "_loser.landing_date")
+        known = store.read("history_rejects", REJECTS_STORED).filter(landed)
+        store.append(new_rows(known, refused.unionByName(late), ["ingest_seq"]), "history_rejects", ["landing_date"])
+        fresh = against.filter(F.col("_held").isNull() | ahead).select(
+            *STAGING_COLUMNS, "ingest_seq", "status", "landing_date")
+        store.append(with_retrieval_date(fresh), "history", ["retrieval_date"])
+        return history().filter(landed).count()
     finally:
         classified.unpersist()
 
@@ -223,7 +258,7 @@ def history_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     store = TableStore(spark, new_work_dir(spark, "history_append"))
     append_history(store, read_responses(spark, data_dir))
-    return store.read("history", schemas.HISTORY).select(*STAGING_COLUMNS)
+    return stored_history(store).select(*STAGING_COLUMNS)
 
 
 def history_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -278,7 +313,7 @@ def freshness(staging: DataFrame, as_of: dt.datetime) -> DataFrame:
     as_of_col = ntz_literal(as_of)
     parsed = staging.select(
         "city_id", "retrieved_at",
-        F.get_json_object("weather_json", "$.dt").alias("_dt"))
+        observed_text(F.col("weather_json")).alias("_dt"))
     timed = parsed.select(
         "city_id", "retrieved_at",
         utc_from_epoch(strict_cast(F.col("_dt"), "bigint", "dt")).alias("observed_at"))

@@ -28,12 +28,12 @@ from stratus.plans.facts import FACT_KEY
 from stratus.plans.responses import (DISTINCT_OBSERVATIONS_SQL, flatten, kept_documents,
                                      kept_responses_sql)
 from stratus.jobs.daily import with_observation_date
-from stratus.plans.staging import (FROZEN, HISTORY_APPEND_SQL, HISTORY_STORED, STAGING_COLUMNS, UPDATED,
-                                   append_history, staging_rows)
+from stratus.plans.staging import (FROZEN, HISTORY_APPEND_SQL, STAGING_COLUMNS, UPDATED, append_history,
+                                   create_history, staging_rows, stored_history)
 from stratus.plans.star import calendar_rows
 from stratus.session import new_work_dir
 from stratus.sources.store import TableStore
-from stratus.sources.tables import read_table
+from stratus.sources.tables import read_table, table_path
 
 # Staging with the sequence numbers that make merges order-independent.
 STREAM_STAGING = schemas.STAGING + ", first_seq BIGINT, last_seq BIGINT"
@@ -42,17 +42,19 @@ STREAM_FACTS = schemas.FACT + ", ingest_seq BIGINT, obs_date DATE"
 FILES_PER_BATCH = 1_000
 
 
-def landed_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
-                  files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """A stream of landed responses: the files under ``folder`` matching ``file_glob``.
+def landed_stream(spark: SparkSession, path: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """A stream of landed responses: one Parquet file, or all those below a folder.
 
-    Files are taken oldest first; no watermark is set, so late rows are kept.
+    ``path`` may be a table as Spark writes it, a landing folder with folders of any names
+    inside, or a single file. Files are taken oldest first; no watermark is set, so late
+    rows are kept.
     """
     return (spark.readStream.schema(schemas.RESPONSES)
-            .option("pathGlobFilter", file_glob)
+            .option("recursiveFileLookup", "true")
+            .option("pathGlobFilter", "*.parquet")
             .option("latestFirst", "false")
             .option("maxFilesPerTrigger", files_per_batch)
-            .parquet(folder))
+            .parquet(path))
 
 
 def _stream_staging_batch(batch: DataFrame) -> DataFrame:
@@ -103,7 +105,7 @@ class IncrementalLoad:
     def seed(self, staged: DataFrame) -> None:
         """Start staging from a prior snapshot (no sequence numbers), once."""
         if self.store.current_version("staging")[0] == 0:
-            self.store.create("history", HISTORY_STORED, ["retrieval_date"])
+            create_history(self.store)
             seeded = staged.select(*STAGING_COLUMNS, F.lit(None).cast("bigint").alias("first_seq"),
                                    F.lit(None).cast("bigint").alias("last_seq"))
             self.store.write_snapshot(seeded, "staging")
@@ -138,7 +140,7 @@ def _load_landed(spark: SparkSession, data_dir: str, name: str) -> IncrementalLo
     root = new_work_dir(spark, name)
     load = IncrementalLoad(TableStore(spark, root))
     load.seed(read_table(spark, data_dir, "staged_weather"))
-    stream = landed_stream(spark, data_dir, "responses.parquet")
+    stream = landed_stream(spark, table_path(data_dir, "responses"))
     run_incremental_load(spark, stream, load, f"{root}/_checkpoint")
     return load
 
@@ -171,7 +173,7 @@ def staging_history_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all landed responses as a stream, then find the cities whose staging and history
     drifted apart: a late reply replaced a newer one, or only earlier runs staged them."""
     load = _load_landed(spark, data_dir, "staging_history_divergence")
-    return divergence(load.staging(), load.store.read("history", HISTORY_STORED))
+    return divergence(load.staging(), stored_history(load.store))
 
 
 # ---------------------------------------------------------------------------
@@ -233,7 +235,7 @@ def streaming_fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
     store.create("time_dim", schemas.TIME_DIM)
     store.append(read_table(spark, data_dir, "time_dim"), "time_dim")
     load = StreamingFactLoad(store, read_table(spark, data_dir, "weather_facts"))
-    query = (landed_stream(spark, data_dir, "responses.parquet").writeStream
+    query = (landed_stream(spark, table_path(data_dir, "responses")).writeStream
              .foreachBatch(load.process)
              .option("checkpointLocation", f"{root}/_checkpoint")
              .trigger(availableNow=True).start())

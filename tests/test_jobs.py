@@ -7,12 +7,14 @@ import json
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from builders import ResponseRows, city_list, city_record, payload
 from stratus import schemas
 from stratus.jobs.daily import (PriorState, backfill, run_daily_load, run_log, seed_warehouse,
                                 stored_facts)
-from stratus.plans.staging import HISTORY_STORED, REJECTS_STORED, append_history, landed_on
+from stratus.plans.staging import (HISTORY_STORED, REJECTS_STORED, append_history, landed_on, stored_history,
+                                   stored_rejects)
 from stratus.sources.store import TableStore
 
 DAYS = [dt.date(2024, 2, 29), dt.date(2024, 3, 1), dt.date(2024, 3, 2), dt.date(2024, 3, 3)]
@@ -116,7 +118,7 @@ def test_one_clock_for_two_dates_gives_two_audit_rows(spark):
 def test_run_stopped_after_its_history_write_reports_the_whole_run(spark):
     store = _new_store(spark, "broken-off")
     responses = _scenario_responses(spark)
-    append_history(store, landed_on(responses, DAYS[0]), DAYS[0])
+    append_history(store, landed_on(responses, DAYS[0]))
     assert run_daily_load(store, responses, DAYS[0]).rows_of("history_append") == 2
 
 
@@ -135,6 +137,64 @@ def test_every_response_is_stored_or_refused(spark):
     assert store.read("history", schemas.HISTORY).count() == 2
 
 
+class _BreakingStore(TableStore):
+    """A warehouse whose history write breaks off some times, after storing half of its rows."""
+
+    breaks = 0
+
+    def append(self, df, name, partition_by=None):
+        if name == "history" and self.breaks:
+            self.breaks -= 1
+            super().append(df.filter(F.col("city_id") % 2 == 1), name, partition_by)
+            raise OSError("no space left")
+        return super().append(df, name, partition_by)
+
+
+def test_interrupted_runs_are_retried_and_refused_ones_are_not(spark):
+    responses = _scenario_responses(spark)
+    whole = _new_store(spark, "unbroken")
+    backfill(whole, responses)
+    broken = _BreakingStore(spark, _new_store(spark, "breaking").root)
+    broken.breaks = 3
+    with pytest.raises(OSError, match="no space left"):
+        backfill(broken, responses, retries=1)
+    log = run_log(broken).collect()
+    assert [(r["run_date"], r["outcome"], r["attempts"], r["failed_step"]) for r in log] == [(DAYS[0], "interrupted", 2, None)]
+    resumed = _BreakingStore(spark, broken.root)
+    resumed.breaks = 1
+    log = sorted(backfill(resumed, responses, retries=1).collect())
+    assert [r["attempts"] for r in log] == [4, 1, 1, 1]
+    assert [r["outcome"] for r in log] == ["complete"] * 3 + ["refused"]
+    same = _everything(whole), _everything(resumed)
+    assert same[0][:5] == same[1][:5] and same[0][6] == same[1][6]
+
+
+def test_history_is_the_same_in_any_order_of_batches(spark):
+    r = ResponseRows()  # made-up replies: three with one key, one of them replayed
+    for temperature in (1.0, 2.0, 3.0):
+        r.add(1, payload(main_update={"temp": temperature}), retrieved_at=_at(DAYS[0], 1), landed_at=_at(DAYS[int(temperature)], 9))
+    r.add(2, payload(), retrieved_at=_at(DAYS[0], 1))
+    rows = r.frame(spark).orderBy("ingest_seq").collect()
+    found = []
+    for order in ((0, 1, 2, 3), (2, 1, 0, 3, 2), (1, 2, 3, 0, 1, 0)):
+        store = _new_store(spark, "order")
+        for i in order:
+            append_history(store, spark.createDataFrame([rows[i]], schemas.RESPONSES))
+        refused = stored_rejects(store).select("ingest_seq", "reason", "landing_date")
+        found.append([sorted(map(tuple, t.collect())) for t in (stored_history(store), refused)])
+    assert found[0] == found[1] == found[2]
+    assert [x[0] for x in found[0][1]] == [2, 3] and len(found[0][0]) == 2
+
+
+def test_daily_run_reads_only_its_part_of_the_quarantine(spark):
+    store = _new_store(spark, "pruned")
+    backfill(store, _scenario_responses(spark))
+    known = store.read("history_rejects", REJECTS_STORED).filter(F.col("landing_date").isin([DAYS[1]]))
+    assert len(known.inputFiles()) >= 3  # inputFiles ignores filters: the whole table has more days
+    scan = known._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(landing_date" in scan or "PartitionFilters: [landing_date" in scan
+
+
 def test_backfill_resumes_where_it_stopped(spark):
     responses = _scenario_responses(spark)
     whole = _new_store(spark, "whole")

@@ -26,10 +26,11 @@ def _staging(spark, rows):
 
 def test_json_object_test(spark):
     texts = ['{"a": 1}', '  {"a": 2}\n', "{}", '{"a": 1', '{"a": 1} junk', "[1]", '"s"', "",
-             None, "<html></html>"]
+             None, "<html></html>", '{"a": 1}],{"b": 2}', '{"a": 1}},{"b": 2}', '{"a": 1}}],[{"b": 2}',
+             '{"a": NaN}', '{"a": "]}"}', '{"a": [{"b": 1}], "a": 2}']
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [r[0] for r in df.select(is_json_object(F.col("t"))).collect()]
-    assert got == [True, True, True, False, False, False, False, False, False, False]
+    assert got == [True] * 3 + [False] * 11 + [True] * 2
 
 
 def test_quoted_number_casts_and_missing_paths_are_null(spark):
@@ -195,11 +196,23 @@ def test_cast_errors_are_reported_not_raised(spark):
     rows = (ResponseRows()
             .add(1, payload(main_update={"humidity": 60.5, "pressure": "1012"}))
             .add(2, payload(dt="abc", weather=[{"id": True, "main": 5}]))
-            .add(3, payload()))
+            .add(3, payload())
+            .add(4, payload(main_update={"humidity": "60.5", "pressure": "true"}, visibility={"m": "1"}))
+            .add(5, payload(visibility=[1, "a"], clouds={"all": '[1]'}, weather=[{"id": 'say "a"\n'}])))
     got = sorted((r["city_id"], r["path"], r["raw_value"])
                  for r in cast_failures(kept_documents(rows.frame(spark))).collect())
     assert got == [(1, "main.humidity", "60.5"), (2, "dt", '"abc"'),
-                   (2, "weather[0].id", "true")]
+                   (2, "weather[0].id", "true"),
+                   (4, "main.humidity", '"60.5"'), (4, "main.pressure", '"true"'), (4, "visibility", '{"m":"1"}'),
+                   (5, "clouds.all", '"[1]"'), (5, "visibility", '[1,"a"]'), (5, "weather[0].id", '"say \\"a\\"\\n"')]
+
+
+def test_last_of_repeated_members_counts_everywhere(spark):
+    text = '{"dt": 100, "dt": 200, "main": {}, "wind": {}, "weather": []}'
+    staged = _staging(spark, ResponseRows().add(1, text))
+    times = time_dimension_additions(spark.createDataFrame([], schemas.TIME_DIM), staged)
+    assert [r["datetime_id"] for r in times.collect()] == [200]
+    assert [r["datetime_id"] for r in staged_facts(staged).collect()] == [200]
 
 
 def test_catalog_file_keeps_order_and_text(spark, tmp_path):

@@ -50,7 +50,7 @@ def test_restart_reads_only_new_files_and_matches_one_pass(spark):
     load.seed(_staged(spark))
     for i, frame in enumerate(files):
         frame.coalesce(1).write.parquet(f"{landing}/part={i}")
-        stream = landed_stream(spark, landing, "*.parquet").drop("part")
+        stream = landed_stream(spark, landing)
         result = run_incremental_load(spark, stream, load, f"{work}/_checkpoint")
     history_rows = load.store.read("history", schemas.HISTORY).count()
 
@@ -94,3 +94,29 @@ def test_streamed_facts_equal_first_readings_once(spark):
     assert _rows(added, cols) == _rows(expected, cols)
     times = store.read("time_dim", schemas.TIME_DIM).select("datetime_id").collect()
     assert sorted(r[0] for r in times) == [1709164800, 1709168400, 1709172000]
+
+
+def test_file_and_table_folder_load_alike(spark, tmp_path):
+    """A table in one file, in a folder of part files, and in folders inside that one."""
+    from stratus.streaming.incremental import incremental_load, staging_history_divergence, streaming_fact_load
+    files = _landings(spark)
+    every = files[0].unionByName(files[1]).unionByName(files[2])
+    found = {}
+    for kind in ("file", "folder", "nested"):
+        root = tmp_path / kind
+        table = root / "responses.parquet"
+        if kind == "file":
+            every.coalesce(1).write.parquet(str(root / "once"))
+            next((root / "once").glob("part-*.parquet")).rename(table)
+        elif kind == "folder":
+            every.repartition(3).write.parquet(str(table))
+        else:
+            for i, frame in enumerate(files):
+                frame.coalesce(1).write.parquet(str(table / f"day={i}"))
+        _staged(spark).write.parquet(str(root / "staged_weather.parquet"))
+        spark.createDataFrame([], schemas.FACT).write.parquet(str(root / "weather_facts.parquet"))
+        spark.createDataFrame([], schemas.TIME_DIM).write.parquet(str(root / "time_dim.parquet"))
+        found[kind] = [sorted(map(repr, query(spark, str(root)).collect()))
+                       for query in (incremental_load, staging_history_divergence, streaming_fact_load)]
+    assert found["file"] == found["folder"] == found["nested"]
+    assert [len(rows) for rows in found["file"]] == [3, 3, 5]
