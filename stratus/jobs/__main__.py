@@ -29,7 +29,7 @@ from stratus.jobs.daily import (DailyLoadResult, PriorState, backfill, run_daily
                                 seed_warehouse)
 from stratus.jobs.polling import poll_and_load
 from stratus.session import build_session
-from stratus.sources.fetch import Transport, http_get
+from stratus.sources.fetch import Retries, Transport, http_get
 from stratus.sources.store import TableStore
 from stratus.streaming.incremental import IncrementalLoad, landed_stream, run_incremental_load
 
@@ -51,6 +51,8 @@ def main(argv: list[str] | None = None, transport: Transport | None = None) -> i
     parser.add_argument("--responses", help="landed responses (Parquet files or folder)")
     parser.add_argument("--date", help="landing date to load (UTC), YYYY-MM-DD")
     parser.add_argument("--landing", help="landing folder to poll into or to stream from")
+    parser.add_argument("--retries", type=int, default=3, help="how often a failed request or run is repeated")
+    parser.add_argument("--pause", type=float, default=300, help="seconds before each repetition")
     args = parser.parse_args(argv)
 
     spark = build_session("stratus-" + args.command)
@@ -69,14 +71,15 @@ def main(argv: list[str] | None = None, transport: Transport | None = None) -> i
     if args.command == "poll":
         watched = spark.read.schema(schemas.WATCH_LIST).parquet(args.watch_list)
         count, result = poll_and_load(store, watched, args.url, transport or http_get(), args.landing,
-                                      os.environ.get("STRATUS_URL_SUFFIX", ""))
+                                      os.environ.get("STRATUS_URL_SUFFIX", ""),
+                                      retries=Retries(args.retries, args.pause))
         print(f"{count} responses landed")
         return 0 if result is None else _show(spark, result)
     responses = spark.read.schema(schemas.RESPONSES).parquet(args.responses)
     if args.command == "daily":
         day = dt.date.fromisoformat(args.date)
         return _show(spark, run_daily_load(store, responses, day, raise_on_failure=False))
-    runs = backfill(store, responses).orderBy("run_date")
+    runs = backfill(store, responses, args.retries, args.pause).orderBy("run_date")
     runs.show(runs.count(), truncate=False)
     return 0
 

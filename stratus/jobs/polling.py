@@ -4,17 +4,25 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratus import schemas
-from stratus.functions.json import observed_text
+from stratus.functions.json import is_json_object, observed_text
 from stratus.jobs.daily import AUDIT_STORED, FACTS_STORED, DailyLoadResult, run_daily_load
 from stratus.plans.staging import stored_history
-from stratus.sources.fetch import Transport, poll
+from stratus.sources.fetch import LANDED, Retries, Transport, poll
 from stratus.sources.store import TableStore
 
 
+def polled_replies(spark: SparkSession, landing_path: str) -> DataFrame:
+    """The last reply of every polled city, with the requests it took and whether it is usable:
+    status 200 and a JSON object."""
+    replies = spark.read.schema(LANDED).parquet(landing_path)
+    usable = F.coalesce((F.col("status") == 200) & is_json_object(F.col("body")), F.lit(False))
+    return replies.select("city_id", "attempts", "status", "body", "retrieved_at", usable.alias("usable"))
+
+
 def landed_replies(store: TableStore, landing_path: str) -> DataFrame:
     """All replies that polls have landed in a folder."""
     return store.spark.read.schema(schemas.RESPONSES).parquet(landing_path)
@@ -22,13 +30,13 @@ def landed_replies(store: TableStore, landing_path: str) -> DataFrame:
 
 def poll_and_load(store: TableStore, watch_list: DataFrame, url_template: str, transport: Transport,
                   landing_path: str, secret_suffix: str = "", earlier: DataFrame | None = None,
-                  at: dt.datetime | None = None) -> tuple[int, DailyLoadResult | None]:
-    """Poll every watched city once, land all replies, failed ones included, and load that day.
+                  at: dt.datetime | None = None, retries: Retries = Retries()) -> tuple[int, DailyLoadResult | None]:
+    """Poll every watched city, land all replies, failed ones included, and load that day.
 
-    See :func:`~stratus.sources.fetch.poll` for ``earlier`` and ``at``. Returns the number of
+    See :func:`~stratus.sources.fetch.poll` for ``earlier``, ``at`` and ``retries``. Returns the number of
     replies and the outcome of the load, None when there was nothing to poll.
     """
-    count, day = poll(watch_list, url_template, transport, landing_path, secret_suffix, earlier, at)
+    count, day = poll(watch_list, url_template, transport, landing_path, secret_suffix, earlier, at, retries)
     if day is None:
         return count, None
     replies = landed_replies(store, landing_path)

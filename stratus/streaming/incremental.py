@@ -57,7 +57,7 @@ def landed_stream(spark: SparkSession, path: str, files_per_batch: int = FILES_P
             .parquet(path))
 
 
-def _stream_staging_batch(batch: DataFrame) -> DataFrame:
+def stream_staging_batch(batch: DataFrame) -> DataFrame:
     """Per city of a micro-batch: frozen columns of the smallest ingest_seq, document
     of the largest, with both sequence numbers."""
     rows = staging_rows(batch)
@@ -115,7 +115,7 @@ class IncrementalLoad:
         batch = spread(batch, "ingest_seq").persist()
         try:
             prior = self.store.read_snapshot("staging", STREAM_STAGING)
-            merged = merge_stream_staging(prior, _stream_staging_batch(batch))
+            merged = merge_stream_staging(prior, stream_staging_batch(batch))
             self.store.write_snapshot(merged, "staging")
             append_history(self.store, batch)
         finally:

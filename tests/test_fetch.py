@@ -64,3 +64,48 @@ def test_landed_rows_feed_staging_and_history(spark):
     history, rejects = split_history(landed)
     assert history.count() == 1
     assert sorted(r["reason"] for r in rejects.collect()) == ["http_status", "transport_error"]
+
+
+def _flaky():
+    """A made-up service: city c fails c times, and notes how many requests were open at once."""
+    import time
+    asked, state = {}, {"open": 0, "most": 0}
+
+    def transport(url: str):
+        city = int(url.split("id=")[1])
+        asked[city] = asked.get(city, 0) + 1
+        state["open"] += 1
+        state["most"] = max(state["most"], state["open"])
+        time.sleep(0.01)
+        state["open"] -= 1
+        if city == 9:
+            return 503, "", None
+        if asked[city] <= city:
+            return (200, '{"cut":', None) if asked[city] % 2 else (None, None, "no answer")
+        return 200, '{"most": %d}' % state["most"], None
+    return transport
+
+
+def test_failed_requests_are_repeated_and_open_ones_are_bounded(spark):
+    import datetime as dt
+    import json
+    from stratus.sources.fetch import Retries
+    keys = spark.createDataFrame([(i, "made up", None) for i in [0] * 30 + [1, 2, 3, 9]], "city_id bigint, city_name string, state string")
+    start = dt.datetime(2024, 1, 1)
+    got = fetch(keys, request_url("https://example.invalid/w?id=%d", F.col("city_id")), _flaky(), on_error="record",
+                partitions=1, open_requests=4, at=start, retries=Retries(times=2, pause_seconds=60, growth=2)).collect()
+    rows = {r["city_id"]: r for r in got}
+    assert [(rows[c]["attempts"], rows[c]["status"]) for c in (0, 1, 2, 3, 9)] == [(1, 200), (2, 200), (3, 200), (3, 200), (1, 503)]
+    assert [(rows[c]["retrieved_at"] - start).total_seconds() for c in (0, 1, 2, 3)] == [0, 60, 180, 180]
+    assert rows[3]["body"] == '{"cut":'
+    assert json.loads(rows[2]["body"])["most"] == 4
+
+
+def test_real_pauses_are_waited_for(spark):
+    import time
+    from stratus.sources.fetch import Retries
+    keys = spark.createDataFrame([(1, "made up", None)], "city_id bigint, city_name string, state string")
+    began = time.monotonic()
+    row = fetch(keys, request_url("https://example.invalid/w?id=%d", F.col("city_id")), _flaky(), on_error="fail",
+                partitions=1, retries=Retries(times=1, pause_seconds=2)).first()
+    assert row["attempts"] == 2 and row["status"] == 200 and time.monotonic() - began >= 2

@@ -13,7 +13,7 @@ from stratus import schemas
 from stratus.operators.merge import insert_if_absent, new_rows
 from stratus.operators.select import first_per_key
 from stratus.plans.staging import STAGING_COLUMNS
-from stratus.streaming.incremental import _stream_staging_batch, merge_stream_staging
+from stratus.streaming.incremental import stream_staging_batch, merge_stream_staging
 
 SETTINGS = settings(max_examples=10, deadline=None,
                     suppress_health_check=[HealthCheck.function_scoped_fixture])
@@ -52,13 +52,13 @@ def test_stream_staging_ignores_batch_cuts(spark, temps, cuts):
         [(2, "Prior", None, None, None, None, '{"dt": 1}', None, None, None)],
         schemas.STAGING + ", first_seq BIGINT, last_seq BIGINT")
 
-    whole = merge_stream_staging(prior, _stream_staging_batch(frame))
+    whole = merge_stream_staging(prior, stream_staging_batch(frame))
     bounds = sorted({c for c in cuts if c < len(temps)})
     state = prior
     for lo, hi in zip([0] + bounds, bounds + [len(temps)]):
         part = frame.filter((frame.ingest_seq > lo) & (frame.ingest_seq <= hi))
         state = spark.createDataFrame(
-            merge_stream_staging(state, _stream_staging_batch(part)).collect(), state.schema)
+            merge_stream_staging(state, stream_staging_batch(part)).collect(), state.schema)
     key = sorted(tuple(r) for r in whole.select(*STAGING_COLUMNS).collect())
     assert sorted(tuple(r) for r in state.select(*STAGING_COLUMNS).collect()) == key
 
