@@ -25,16 +25,20 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self._versions: dict[str, tuple[int, str | None]] = {}
+        self._created: set[str] = set()
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
     def create(self, name: str, schema: str, partition_by: list[str] | None = None) -> None:
         """Create the table empty if it does not exist yet (an existing one is untouched)."""
+        if name in self._created:
+            return
         writer = self.spark.createDataFrame([], schema).write.mode("ignore")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(name))
+        self._created.add(name)
 
     def read(self, name: str, schema: str) -> DataFrame:
         """The table's rows; an absent table is created empty first."""

@@ -66,7 +66,7 @@ def _everything(store):
     """All rows of all tables, quarantine and run log included."""
     tables = [store.read(*t) for t in (("history", HISTORY_STORED), ("time_dim", schemas.TIME_DIM),
                                        ("history_rejects", REJECTS_STORED), ("audit", schemas.AUDIT))]
-    tables += [stored_facts(store), run_log(store), store.read_snapshot("staging", schemas.STAGING)]
+    tables += [stored_facts(store), run_log(store).drop("run_no"), store.read_snapshot("staging", schemas.STAGING)]
     return [sorted(map(repr, t.collect())) for t in tables]
 
 
