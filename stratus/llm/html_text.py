@@ -11,6 +11,7 @@ from __future__ import annotations
 import html
 import math
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 
 import pyarrow as pa
@@ -28,6 +29,10 @@ ASIDE_NAMES = frozenset(
     "cookies disqus footer menu nav navbar navigation newsletter notice notices popup promo promoted related replies "
     "share sharing sidebar social sponsor sponsored subscribe".split()
 )
+#: Names of reader comments. Such a part goes whatever its size, if this many characters of plain
+#: text lie outside it, so that it can't be a wrapper of the article.
+COMMENT_NAMES = frozenset("comment comments disqus replies".split())
+ARTICLE_CHARACTERS = 250
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small "
     "span strike strong sub sup time tt u var wbr".split()
@@ -47,7 +52,8 @@ SIBLINGS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr",
 
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    rf"|<({'|'.join(RAW)})\b[^>]*>.*?(?:</\1\s*>|\Z)"
+    r"|<svg(?=[\s/])[^>]*/>"
+    rf"|<({'|'.join(RAW)})(?=[\s/>])[^>]*>.*?(?:</\1\s*>|\Z)"
     r"|<[!?][^>]*>"
     r"""|<(/?)([a-z][^\s/>]*)((?:"[^"<]*"|'[^'<]*'|[^"'<>]|["'])*+)>""",
     re.IGNORECASE | re.DOTALL,
@@ -61,6 +67,7 @@ class Element:
     parent: Element | None
     aside: bool = False
     aside_share: float = 0.0
+    comments: bool = False
     linked: bool = False
     characters: int = 0
     link_characters: int = 0
@@ -75,20 +82,29 @@ def _is_aside(tag: str, stack: list[Element]) -> bool:
     return tag in ASIDE or (tag == "header" and not any(e.tag in CONTENT for e in stack))
 
 
-def _aside_share(tag: str, attributes: str) -> float:
-    """The largest share of the page's text with which an element is aside; 0 if it never is."""
+def _named_aside(tag: str, attributes: str) -> tuple[float, bool]:
+    """The largest share of the page's text with which an element is aside, 0 if it never is;
+    and whether it is named as comments."""
     names = "" if tag in CONTENT or "=" not in attributes else " ".join(a or b or c for a, b, c in NAMED.findall(attributes)).lower()
+    parts = re.split(r"[^a-z]+", names)
+    comments = not COMMENT_NAMES.isdisjoint(parts)
     if not ASIDE_NAMES.isdisjoint(names.split()):
-        return ALONE_SHARE
-    return PART_SHARE if tag == "form" or not ASIDE_NAMES.isdisjoint(re.split(r"[^a-z]+", names)) else 0.0
+        return ALONE_SHARE, comments
+    return PART_SHARE if tag == "form" or not ASIDE_NAMES.isdisjoint(parts) else 0.0, comments
 
 
-def _close(stack: list[Element], tags: tuple[str, ...], through: frozenset[str] | None, block: int) -> None:
-    """End the innermost open element of `tags`, unless one that isn't in `through` lies inside."""
+def _close(stack: list[Element], opened: Counter[str], tags: tuple[str, ...], through: frozenset[str] | None, block: int) -> None:
+    """End the innermost open element of `tags`, unless one that isn't in `through` lies inside.
+
+    `opened` counts the open elements by tag, so an end tag without a beginning costs nothing.
+    """
+    if not any(opened[t] for t in tags):
+        return
     for depth in range(len(stack) - 1, 0, -1):
         if stack[depth].tag in tags:
             for element in stack[depth:]:
                 element.last_block = block
+                opened[element.tag] -= 1
             del stack[depth:]
             return
         if through is not None and stack[depth].tag not in through:
@@ -99,10 +115,11 @@ def parse(page: str) -> tuple[Element, list[list[tuple[Element, str]]]]:
     """The page's elements, and the pieces of its text blocks with the elements that hold them."""
     root = Element("html", None)
     stack, blocks, at = [root], [[]], 0
+    opened: Counter[str] = Counter()
 
     def add(text: str) -> None:
         if stack[-1].tag == "head" and text.strip():
-            _close(stack, ("head",), None, len(blocks) - 1)
+            _close(stack, opened, ("head",), None, len(blocks) - 1)
         inner = stack[-1]
         if text and not inner.aside:
             text = html.unescape(text)
@@ -122,24 +139,26 @@ def parse(page: str) -> tuple[Element, list[list[tuple[Element, str]]]]:
             blocks.append([])
         here = len(blocks) - 1
         if found[2]:
-            _close(stack, (tag,), None, here)
+            _close(stack, opened, (tag,), None, here)
             continue
         if stack[-1].tag == "head" and tag not in HEAD:
-            _close(stack, ("head",), None, here)
+            _close(stack, opened, ("head",), None, here)
         if tag in ("html", "body"):
             continue
         if tag not in INLINE and tag != "br":
-            _close(stack, ("p",), INLINE, here)
+            _close(stack, opened, ("p",), INLINE, here)
         if tag in SIBLINGS:
-            _close(stack, SIBLINGS[tag], INLINE | {"p", "td", "th"}, here)
+            _close(stack, opened, SIBLINGS[tag], INLINE | {"p", "td", "th"}, here)
         inner = stack[-1]
         element = Element(tag, inner, inner.aside or _is_aside(tag, stack), first_block=here, last_block=here)
-        element.aside_share = 0.0 if element.aside else _aside_share(tag, found[4])
+        if not element.aside:
+            element.aside_share, element.comments = _named_aside(tag, found[4])
         element.linked = inner.linked or tag == "a"
         if not element.aside:
             inner.children.append(element)
         if tag not in VOID:
             stack.append(element)
+            opened[tag] += 1
     add(page[at:])
     for element in stack:
         element.last_block = len(blocks)
@@ -150,20 +169,23 @@ def _leave_out_asides(elements: list[Element]) -> list[Element]:
     """Elements without those that only their names put aside, parents first.
 
     Such a name also stands on wrappers of the whole page, so it counts only for elements
-    without an article and with a small part of the text.
+    without an article and with a small part of the text, or with comments beside an article.
     """
     if not any(e.aside_share for e in elements):
         return elements
     held = {id(e): e.characters for e in elements}
+    plain = {id(e): e.characters - e.link_characters for e in elements}
     wraps = {id(e) for e in elements if e.tag in CONTENT}
     for element in reversed(elements[1:]):
         held[id(element.parent)] += held[id(element)]
+        plain[id(element.parent)] += plain[id(element)]
         if id(element) in wraps:
             wraps.add(id(element.parent))
-    total = held[id(elements[0])]
+    total, article = held[id(elements[0])], plain[id(elements[0])] - ARTICLE_CHARACTERS
     for element in elements[1:]:
-        small = element.aside_share and id(element) not in wraps and held[id(element)] <= element.aside_share * total
-        element.aside = element.parent.aside or bool(small)
+        small = held[id(element)] <= element.aside_share * total or (element.comments and plain[id(element)] <= article)
+        named = element.aside_share > 0 and id(element) not in wraps
+        element.aside = element.parent.aside or (named and small)
     for element in elements:
         element.children = [c for c in element.children if not c.aside]
     return [e for e in elements if not e.aside]

@@ -135,3 +135,22 @@ def test_all_parts_of_an_article_are_kept():
     )
     assert main_text(f"<body><h1>Title</h1><p>By me</p><div>{first}</div>{second}{links}").startswith("Title\n")
     assert main_text(f"<body><div>{first}</div>{second}{links}").startswith("\n".join(lines))
+
+
+def test_pictures_custom_elements_and_long_threads():
+    lines = [f"Paragraph {i} of an article made up for this test, with some length." for i in range(6)]
+    article = "".join(f"<p>{line}</p>" for line in lines)
+    for before in ('<svg viewBox="0 0 1 1"/>', "<svg/>", "<svg><title>x</title></svg>", "<svg-icon></svg-icon>", "<title-bar></title-bar>"):
+        assert main_text(f"<body>{before}<article>{article}</article>") == "\n".join(lines), before
+    thread = "".join(f"<div><p>Remark {i} by a reader, also made up, and not at all short.</p></div>" for i in range(60))
+    for name in ('class="comment-section"', 'id="comments"'):
+        assert main_text(f"<body><article>{article}<div {name}>{thread}</div></article>") == "\n".join(lines)
+        assert main_text(f"<body><div>{article}</div><div {name}>{thread}</div>") == "\n".join(lines)
+    assert main_text(f'<body><a href="/">Home</a><div class="no-comments">{article}</div>') == "\n".join(lines)
+
+
+def test_end_tags_without_a_beginning_take_no_time():
+    import time
+    began = time.monotonic()
+    main_text("<div>" * 100_000 + "text" + "</b>" * 100_000)
+    assert time.monotonic() - began < 20
