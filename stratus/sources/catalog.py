@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stratus.functions.json import JSON_NUMBER, JSON_OPTIONS, has_key, top_level_keys
+from stratus.functions.json import JSON_NUMBER, JSON_OPTIONS, has_key, is_json_object, top_level_keys
 from stratus.operators.select import first_per_key
 
 _DEC = T.DecimalType(38, 18)
@@ -31,24 +31,55 @@ CITY_RECORD_SCHEMA = T.StructType([
 COORD_SCHEMA = T.StructType([T.StructField(n, T.StringType()) for n in ("lon", "lat")])
 
 
+def _catalog_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Lines that hold a record, without the array's own brackets and commas, and their place."""
+    lines = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"),
+        F.monotonically_increasing_id().alias("line"),
+        F.regexp_extract("value", r"^[\s\[,]*(.*?)[\s,\]]*$", 1).alias("record"))
+    return lines.filter(F.col("record") != "")
+
+
+def _numbered(rows: DataFrame, part: list[str], order: str) -> DataFrame:
+    """(pos, record) rows, numbered from 0 through all parts in order.
+
+    Records are numbered inside their part, and only the number of records of each part is
+    summed up in one task.
+    """
+    inside = F.row_number().over(Window.partitionBy(*part).orderBy(order))
+    counts = rows.groupBy(*part).agg(F.count(F.lit(1)).alias("_n"))
+    before = (F.sum("_n").over(Window.orderBy(*part)) - F.col("_n")).alias("_before")
+    return rows.withColumn("_inside", inside).join(counts.select(*part, before), part).select(
+        (F.col("_before") + F.col("_inside") - 1).cast("bigint").alias("pos"), "record")
+
+
 def read_catalog_file(spark: SparkSession, path: str) -> DataFrame:
-    """Read catalog files, each one JSON array of city objects, as ``(pos, record)`` rows.
+    """Read a catalog, a JSON array of city objects, as ``(pos, record)`` rows in file order.
+
+    With one record a line, as :func:`write_catalog_file` stores them, files are split and read
+    by many tasks.  If any line holds something else, each file is read whole in one task.
+    Either way a record keeps its exact text (so an absent key stays absent), and positions of
+    later files follow those of earlier ones.
+    """
+    lines = _catalog_lines(spark, path)
+    if lines.filter(~is_json_object(F.col("record"))).isEmpty():
+        return _numbered(lines, ["file", "start"], "line")
+    files = spark.read.text(path, wholetext=True).select(F.input_file_name().alias("file"), "value")
+    elements = files.select("file", F.posexplode(F.from_json("value", "array<string>", JSON_OPTIONS)).alias("line", "record"))
+    return _numbered(elements, ["file"], "line")
+
+
+def write_catalog_file(city_list: DataFrame, path: str) -> None:
+    """Write ``(pos, record)`` rows as one JSON array in the order of ``pos``, a record a line.
 
-    Each file is read whole and its elements exploded with their position, which
-    keeps file order and each record's exact text (so an absent key stays absent).
-    Positions of later files follow those of earlier ones.  One file must fit in
-    one task; a catalog too large for that should be split into several files.
+    The array runs through the folder's part files, which many tasks write.
     """
-    files = spark.read.text(path, wholetext=True).select(
-        F.input_file_name().alias("_file"), F.col("value"))
-    elements = files.select(
-        "_file", F.posexplode(F.from_json("value", "array<string>", JSON_OPTIONS)))
-    counts = elements.groupBy("_file").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select(
-        "_file", (F.sum("_n").over(Window.orderBy("_file")) - F.col("_n")).alias("_offset"))
-    return (elements.join(offsets, "_file")
-            .select((F.col("_offset") + F.col("pos")).cast("bigint").alias("pos"),
-                    F.col("col").alias("record")))
+    first, last = city_list.agg(F.min("pos"), F.max("pos")).first()
+    # Line ends in a record can only be white space between its parts.
+    text = F.translate("record", "\r\n", "  ")
+    line = F.concat(F.when(F.col("pos") == first, F.lit("[")).otherwise(F.lit("")), text,
+                    F.when(F.col("pos") == last, F.lit("]")).otherwise(F.lit(",")))
+    city_list.repartitionByRange("pos").sortWithinPartitions("pos").select(line.alias("value")).write.text(path)
 
 
 def _unreadable(degrees: Column) -> Column:

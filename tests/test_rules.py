@@ -231,6 +231,27 @@ def test_catalog_file_keeps_order_and_text(spark, tmp_path):
     assert dim[2]["state"] == "" and dim[3]["state"] is None
 
 
+def test_catalog_lines_are_read_by_several_tasks_in_order(spark, tmp_path):
+    import json
+    from stratus.sources.catalog import read_catalog_file, write_catalog_file
+    records = [json.dumps(city_record(i, f"Made-up City {i}, [x]"), indent=1 if i == 7 else None) for i in range(3_000)]
+    listed = city_list(spark, records).repartition(5)
+    write_catalog_file(listed, str(tmp_path / "cities"))
+    text = "".join(p.read_text() for p in sorted((tmp_path / "cities").glob("part-*")))
+    assert json.loads(text) == [json.loads(r) for r in records]
+    (tmp_path / "cities.json").write_text(text)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "50000")
+    try:
+        for path in ("cities", "cities.json"):
+            assert spark.read.text(str(tmp_path / path)).rdd.getNumPartitions() > 3
+            rows = read_catalog_file(spark, str(tmp_path / path)).orderBy("pos").collect()
+            assert [r["pos"] for r in rows] == list(range(3_000))
+            assert [json.loads(r["record"]) for r in rows] == [json.loads(r) for r in records]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
 def test_column_default_only_fills_an_omitted_column(spark):
     from stratus.operators.constraints import with_default
     df = spark.createDataFrame([(1, None)], "id int, load_time timestamp_ntz")
