@@ -248,7 +248,8 @@ def test_command_line_seeds_from_a_catalog_file_then_polls(spark, tmp_path, caps
     root, landing = str(tmp_path / "warehouse"), str(tmp_path / "landed")
     assert main(["seed", "--warehouse", root, "--catalog", str(tmp_path / "cities.json")]) == 0
     poll = ["poll", "--warehouse", root, "--watch-list", str(tmp_path / "watched"),
-            "--landing", landing, "--url", "http://host/weather?id=%d"]
+            "--landing", landing, "--url", "http://host/weather?id=%d",
+            "--pause", "0"]
     with pytest.MonkeyPatch.context() as patch:
         patch.setenv("STRATUS_URL_SUFFIX", "&key=k")
         assert main(poll, transport) == 0
