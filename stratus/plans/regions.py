@@ -44,7 +44,7 @@ def regional_daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 CUBE_LEVELS = 11
 
 
-def _axes() -> list[Column]:
+def sphere_point() -> list[Column]:
     """The point of latitude and longitude on the unit sphere, moved to positive coordinates."""
     lat, lon = F.radians("latitude"), F.radians("longitude")
     return [F.cos(lat) * F.cos(lon) + 1, F.cos(lat) * F.sin(lon) + 1, F.sin(lat) + 1]
@@ -54,7 +54,7 @@ def _in_cubes(cities: DataFrame) -> DataFrame:
     """Every city once per level, with its cube (``x``, ``y``, ``z``)."""
     levels = cities.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(CUBE_LEVELS - 1))))
     edge = F.lit(4.0) / F.pow(F.lit(2.0), F.col("level"))
-    return levels.select("*", *[F.floor(a / edge).alias(n) for a, n in zip(_axes(), "xyz")])
+    return levels.select("*", *[F.floor(a / edge).alias(n) for a, n in zip(sphere_point(), "xyz")])
 
 
 def distance_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
@@ -79,7 +79,7 @@ def nearest(cities: DataFrame, observed: DataFrame) -> DataFrame:
              .groupBy("city_id", "latitude", "longitude")
              .agg(F.greatest(F.max("level") - 1, F.lit(0)).alias("level")))
     edge = F.lit(4.0) / F.pow(F.lit(2.0), F.col("level"))
-    around = bound.select("*", *[F.floor(a / edge).alias(n) for a, n in zip(_axes(), "xyz")])
+    around = bound.select("*", *[F.floor(a / edge).alias(n) for a, n in zip(sphere_point(), "xyz")])
     for axis in "xyz":
         around = around.withColumn(axis, F.explode(F.array(*[F.col(axis) + d for d in (-1, 0, 1)])))
     near = targets.select(*cube, F.col("city_id").alias("nearest_city_id"), F.col("latitude").alias("_lat"),
