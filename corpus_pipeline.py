@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stratus.llm import bpe, decontamination, secrets, similarity, toxicity
-from stratus.llm.components import stored
+from stratus.operators.components import stored
 from stratus.session import new_work_dir
 
 

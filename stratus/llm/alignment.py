@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratus.llm.bpe import byte_characters
-from stratus.llm.components import stored
+from stratus.operators.components import stored
 from stratus.llm.text import split_batch, text_bytes
 
 #: How byte-level vocabularies of this kind split a text before merging.

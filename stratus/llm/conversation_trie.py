@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratus.llm.components import stored
+from stratus.operators.components import stored
 
 TURN_BYTES = 16
 #: A container's paths are at most so long together, unless all are equal.

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stratus.llm.components import stored
+from stratus.operators.components import stored
 
 SHINGLE_WORDS = 5
 KEPT_ONE_IN = 8

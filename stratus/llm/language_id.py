@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratus.llm.components import stored
+from stratus.operators.components import stored
 from stratus.llm.language_model import KneserNey, cross_entropy, fit_models
 from stratus.llm.text import map_chunks
 

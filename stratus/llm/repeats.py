@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stratus.llm.components import stored
+from stratus.operators.components import stored
 from stratus.llm.text import int64, map_chunks, range_hashes, windows
 
 RANGES = "array<struct<start: long, end: long>>"

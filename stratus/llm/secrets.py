@@ -8,12 +8,13 @@ joined back to every path that ever held the blob. Only DataFrame functions are
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratus.llm.components import write_parquet
+from stratus.operators.components import write_parquet
 from stratus.session import new_work_dir
 
 
@@ -38,10 +39,46 @@ RULES = (
 )
 RULES_VERSION = 1
 BASE_KINDS = ("assign", "access", "hex")
-SPANS = "array<struct<start: int, rank: int, end: int, kind: string>>"
+SPAN = "struct<start: int, rank: int, end: int, kind: string>"
+SPANS = f"array<{SPAN}>"
+CUT = "struct<after: int, start: int, kind: string>"
+#: Items that are walked over before their results are put aside.
+BLOCK_ITEMS = 64
 LEDGER_SCHEMA = f"blob_id string, rules_version int, spans {SPANS}"
 
 
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use` of a value that is computed once, however often it stands there."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _walk(items: Column, step: Callable[[Column, Column], Column], item_type: str) -> Column:
+    """Walk over an array with a position, `at`, and collect what each step puts `out`.
+
+    `step` takes the position and an item and returns a struct of the next position and an
+    array of results. Returns the last position and the results in blocks of items. A state
+    is copied at each step, so one walk only notes where blocks start, and results are
+    gathered within a block.
+    """
+    firsts = F.sequence(F.lit(1), F.greatest(F.size(items), F.lit(1)), F.lit(BLOCK_ITEMS))
+
+    def one(state: Column, item: Column) -> Column:
+        return _with(step(state["at"], item), lambda s: F.struct(s["at"].alias("at"), F.concat(state["out"], s["out"]).alias("out")))
+
+    def pass_block(starts: Column, first: Column) -> Column:
+        end = F.aggregate(F.slice(items, first, BLOCK_ITEMS), F.element_at(starts, -1), lambda at, item: step(at, item)["at"])
+        return F.concat(starts, F.array(end))
+
+    def results(starts: Column) -> Column:
+        def block(first: Column, number: Column) -> Column:
+            begin = F.struct(starts[number].alias("at"), F.array().cast(f"array<{item_type}>").alias("out"))
+            return F.aggregate(F.slice(items, first, BLOCK_ITEMS), begin, one, lambda state: state["out"])
+
+        return F.struct(F.element_at(starts, -1).alias("at"), F.transform(firsts, block).alias("out"))
+
+    return _with(F.aggregate(firsts, F.array(F.lit(0)), pass_block), results)
+
+
 def _spans(text: str, rule: Rule, rank: int) -> tuple[Column, Column]:
     """The rule's matches, and their spans counted in code points.
 
@@ -53,30 +90,18 @@ def _spans(text: str, rule: Rule, rank: int) -> tuple[Column, Column]:
     parts = F.arrays_zip(
         found.alias("match"), F.split(F.col(text), rule.pattern, -1).alias("gap"), (values if rule.value else found).alias("value")
     )
-    walked = F.aggregate(
+    # The text after the last match is a part without one.
+    lengths = F.transform(
         F.filter(parts, lambda p: p["match"].isNotNull()),
-        F.struct(F.lit(0).alias("at"), F.array().cast(SPANS).alias("spans")),
-        lambda state, p: F.struct(
-            (state["at"] + F.length(p["gap"]) + F.length(p["match"])).alias("at"),
-            F.when(
-                F.length(p["value"]) >= rule.least,
-                F.concat(
-                    state["spans"],
-                    F.array(
-                        F.struct(
-                            (state["at"] + F.length(p["gap"])).alias("start"),
-                            F.lit(rank).alias("rank"),
-                            (state["at"] + F.length(p["gap"]) + F.length(p["match"])).alias("end"),
-                            F.lit(rule.kind).alias("kind"),
-                        )
-                    ).cast(SPANS),
-                ),
-            )
-            .otherwise(state["spans"])
-            .alias("spans"),
-        ),
-        lambda state: state["spans"],
+        lambda p: F.struct(*[F.length(p[name]).alias(name) for name in ("gap", "match", "value")]),
     )
+
+    def step(at: Column, p: Column) -> Column:
+        end = at + p["gap"] + p["match"]
+        span = F.struct((at + p["gap"]).alias("start"), F.lit(rank).alias("rank"), end.alias("end"), F.lit(rule.kind).alias("kind"))
+        return F.struct(end.alias("at"), F.when(p["value"] >= rule.least, F.array(span)).otherwise(F.array()).cast(SPANS).alias("out"))
+
+    walked = F.flatten(_with(lengths, lambda items: _walk(items, step, SPAN))["out"])
     return matches, F.when(F.size(found) > 0, walked).otherwise(F.array().cast(SPANS))
 
 
@@ -130,27 +155,57 @@ def redact(docs: DataFrame, ledger: str, rules: tuple[Rule, ...] = RULES, rules_
     """
     versions = docs.select(F.lit(None).cast("string").alias("path"), F.col("text").alias("content"))
     found = scan_versions(versions, ledger, rules, rules_version).where(F.size("spans") > 0)
-    found = found.dropDuplicates(["blob_id"]).select(F.col("blob_id").alias("_blob"), F.col("spans").alias("_spans"))
-    state = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    rest = lambda s, end: F.substring(F.col("text"), s["at"] + 1, end - s["at"])
-    clean = F.aggregate(
-        "_spans",
-        state,
-        lambda s, span: F.struct(
-            F.greatest(s["at"], span["end"]).alias("at"),
-            F.when(span["start"] < s["at"], s["out"])
-            .otherwise(F.concat(s["out"], rest(s, span["start"]), F.lit("["), span["kind"], F.lit("]")))
-            .alias("out"),
+    found = found.dropDuplicates(["blob_id"])
+    # The document stays one column, so that none of its own can clash with the findings.
+    whole = docs.select(F.struct("*").alias("doc"))
+    joined = whole.join(found, F.sha2(F.coalesce("doc.text", F.lit("")), 256) == F.col("blob_id"), "left")
+    clean = F.when(F.col("spans").isNotNull(), _replaced(F.col("doc.text"), F.col("spans"))).otherwise(F.col("doc.text"))
+    out = joined.select("doc", F.col("spans").isNotNull().alias("changed"), clean.alias("clean"))
+    columns = {name: F.col("doc")[name] for name in docs.columns}
+    columns["text"] = F.col("clean")
+    if "n_chars" in columns:
+        kind = docs.schema["n_chars"].dataType
+        columns["n_chars"] = F.when(F.col("changed"), F.length("clean").cast(kind)).otherwise(columns["n_chars"])
+    return out.select(*[column.alias(name) for name, column in columns.items()])
+
+
+def _replaced(text: Column, spans: Column) -> Column:
+    """The text with each run of overlapping spans replaced by the kind of the first.
+
+    The text is cut into one piece per block of spans before it is cut at each of them, as
+    finding a place in a text means reading it up to there.
+    """
+
+    def step(at: Column, span: Column) -> Column:
+        cut = F.struct(at.alias("after"), span["start"].alias("start"), span["kind"].alias("kind"))
+        return F.struct(
+            F.greatest(at, span["end"]).alias("at"),
+            F.when(span["start"] >= at, F.array(cut)).otherwise(F.array()).cast(f"array<{CUT}>").alias("out"),
+        )
+
+    def block(cuts: Column) -> Column:
+        first, last = cuts[0]["after"], F.element_at(cuts, -1)["start"]
+        piece = F.substring(text, first + 1, last - first)
+        return _with(
+            piece,
+            lambda own: F.array_join(
+                F.transform(
+                    cuts,
+                    lambda c: F.concat(
+                        F.substring(own, c["after"] - first + 1, c["start"] - c["after"]), F.lit("["), c["kind"], F.lit("]")
+                    ),
+                ),
+                "",
+            ),
+        )
+
+    return _with(
+        _walk(spans, step, CUT),
+        lambda walked: F.concat(
+            F.array_join(F.transform(F.filter(walked["out"], lambda cuts: F.size(cuts) > 0), block), ""),
+            F.substring(text, walked["at"] + 1, F.length(text)),
         ),
-        lambda s: F.concat(s["out"], rest(s, F.length("text"))),
     )
-    joined = docs.join(found, F.sha2(F.coalesce("text", F.lit("")), 256) == F.col("_blob"), "left")
-    changes = {"text": F.when(F.col("_spans").isNotNull(), clean).otherwise(F.col("text"))}
-    out = joined.withColumns(changes)
-    if "n_chars" in docs.columns:
-        kind = docs.schema["n_chars"].dataType
-        out = out.withColumn("n_chars", F.when(F.col("_spans").isNotNull(), F.length("text").cast(kind)).otherwise(F.col("n_chars")))
-    return out.select(docs.columns)
 
 
 def _exists(spark: SparkSession, path: str) -> bool:

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratus.llm.components import stored
+from stratus.operators.components import stored
 from stratus.llm.text import ALPHANUMERIC, map_chunks, range_hashes, split_batch, split_words, text_bytes
 
 #: Labelled documents that the model is fitted on, at most.
