@@ -28,6 +28,7 @@ from stratus.llm.text import (
     text_bytes,
     windows,
 )
+from stratus.operators.components import stored
 
 WINDOW_WORDS = 10
 BLOCK_BYTES = 64 << 20
@@ -151,17 +152,18 @@ def _matches(tests: TestItems, index: np.ndarray, found: np.ndarray) -> dict[str
     }
 
 
-def _blocks(tests: DataFrame, window: int) -> list[TestItems]:
-    """The test items, in blocks of at most BLOCK_BYTES of text or a single item."""
+def _block_count(tests: DataFrame) -> int:
+    """In how many blocks of about BLOCK_BYTES of text the test items are searched."""
+    return 1 + (tests.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BLOCK_BYTES
+
+
+def _block(tests: DataFrame, number: int, count: int, window: int) -> TestItems:
+    """One of `count` blocks of the test items; an item lies in one block whole."""
     rows = tests.select(F.col("item_id").cast("string").alias("item_id"), "text")
-    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    count = 1 + size // BLOCK_BYTES
-    blocks = []
-    for block in range(count):
-        part = rows.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(count)) == block) if count > 1 else rows
-        table = part.toArrow()
-        blocks.append(TestItems.build(table["item_id"].to_pylist(), table["text"].to_pylist(), window))
-    return blocks
+    if count > 1:
+        rows = rows.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(count)) == number)
+    table = rows.toArrow()
+    return TestItems.build(table["item_id"].to_pylist(), table["text"].to_pylist(), window)
 
 
 def find_leaks(docs: DataFrame, tests: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
@@ -172,24 +174,28 @@ def find_leaks(docs: DataFrame, tests: DataFrame, window: int = WINDOW_WORDS) ->
     document: doc_id, n_words, hit_words (positions of words in leaks, ascending), items
     (ids of leaked items, sorted) and matches (longest verbatim matches with their places).
     Null or empty texts and items have no words and match nothing; an item without an id
-    counts under the empty id. Documents need distinct ids if `tests` exceeds one block.
+    counts under the empty id. Only one block of items is held at a time.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {kind}, n_words long, hit_words array<long>, items array<string>, matches array<{MATCH}>"
-    blocks = _blocks(tests, window)
-    reports = [map_chunks(docs, {"doc_id": "doc_id", "text": "text"}, _reporter(block), schema) for block in blocks]
-    if len(reports) == 1:
-        return reports[0]
-    merged = reports[0]
-    for report in reports[1:]:
-        merged = merged.unionByName(report)
+    count, columns = _block_count(tests), {"doc_id": "doc_id", "text": "text"}
+    if count == 1:
+        return map_chunks(docs, columns, _reporter(_block(tests, 0, 1, window)), schema)
+    # Reports meet by row, as ids may repeat or be null; rows are numbered once and stored.
+    rows = stored(docs.select("doc_id", "text", F.monotonically_increasing_id().alias("row")), "leak-rows")
+    merged = None
+    for number in range(count):
+        report = map_chunks(rows, columns | {"row": "row"}, _reporter(_block(tests, number, count, window)), f"row long, {schema}")
+        report = stored(report, "leaks")
+        merged = report if merged is None else merged.unionByName(report)
     together = {c: F.flatten(F.collect_list(c)) for c in ("hit_words", "items", "matches")}
-    return merged.groupBy("doc_id").agg(
+    return merged.groupBy("row").agg(
+        F.first("doc_id").alias("doc_id"),
         F.first("n_words").alias("n_words"),
         F.array_sort(F.array_distinct(together["hit_words"])).alias("hit_words"),
         F.array_sort(F.array_distinct(together["items"])).alias("items"),
         together["matches"].alias("matches"),
-    )
+    ).drop("row")
 
 
 def _reporter(tests: TestItems):
@@ -221,7 +227,7 @@ def _reporter(tests: TestItems):
             ["item_id", "item_word", "doc_word", "n_words"],
         )
         return {
-            "doc_id": batch["doc_id"],
+            **{name: batch[name] for name in batch.schema.names if name != "text"},
             "n_words": np.diff(offsets),
             "hit_words": pa.ListArray.from_arrays(hit_bounds, pa.array(hit - offsets[hit_owner])),
             "items": pa.array(items, pa.list_(pa.string())),
@@ -233,8 +239,11 @@ def _reporter(tests: TestItems):
 
 def remove_leaked(docs: DataFrame, tests: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """Keep the rows of `docs`, all columns included, whose text holds no leak."""
-    for block in _blocks(tests, window):
-        docs = docs.mapInArrow(_filter(block), docs.schema)
+    count = _block_count(tests)
+    for number in range(count):
+        docs = docs.mapInArrow(_filter(_block(tests, number, count, window)), docs.schema)
+        if number + 1 < count:
+            docs = stored(docs, "without-leaks")
     return docs
 
 
