@@ -10,12 +10,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stratus import schemas
 from stratus.functions.json import cast_fails, exact, has_key, observed_text, strict_cast
 from stratus.functions.time import hours_between, ntz_literal, utc_from_epoch
+from stratus.operators.layout import distinct_by_day
 from stratus.operators.merge import new_rows, upsert
 from stratus.operators.select import first_per_key
 from stratus.plans.responses import distinct_responses_sql, kept_responses_sql, with_document
@@ -191,7 +192,7 @@ def with_retrieval_date(history: DataFrame) -> DataFrame:
 
 def create_history(store: TableStore) -> None:
     """Create the history, partitioned by retrieval date, and its quarantine, by landing date."""
-    store.create("history", HISTORY_STORED, ["retrieval_date"])
+    store.create("history", HISTORY_STORED, ["retrieval_date"], laid_out=True)
     store.create("history_rejects", REJECTS_STORED, ["landing_date"])
 
 
@@ -210,6 +211,29 @@ def stored_rejects(store: TableStore) -> DataFrame:
     return store.read("history_rejects", REJECTS_STORED).dropDuplicates(["ingest_seq"])
 
 
+def _decided(classified: DataFrame, held: DataFrame) -> DataFrame:
+    """What becomes of every response of a batch, and of stored ones that give way to it.
+
+    ``held`` is the stored history. Columns: ingest_seq, city_id, status, retrieved_at,
+    landing_date, ``reason`` for the quarantine, and ``fresh`` for rows that the history lacks;
+    rows that are stored already have neither. Documents take no part.
+    """
+    columns = ["ingest_seq", "city_id", "status", "retrieved_at", "landing_date"]
+    batch = classified.select(*columns, "reason").dropDuplicates(["ingest_seq"]).withColumn("_stored", F.lit(False))
+    stored = held.select(F.coalesce("ingest_seq", F.lit(-1)).alias("ingest_seq"), *columns[1:],
+                         F.lit(None).cast("string").alias("reason"), F.lit(True).alias("_stored"))
+    seq, key = F.col("ingest_seq"), Window.partitionBy("city_id", "retrieved_at")
+    rows = batch.unionByName(stored).select(
+        "*", F.min(F.when(F.col("reason").isNull(), seq)).over(key).alias("_first"),
+        F.min(F.when(F.col("_stored"), seq)).over(key).alias("_held"))
+    loses = seq > F.col("_first")
+    holds = seq == F.col("_held")
+    reason = F.coalesce("reason", F.when(loses & (~F.col("_stored") | holds), F.lit("duplicate_key")))
+    fresh = ~F.col("_stored") & reason.isNull() & F.coalesce(~holds, F.lit(True))
+    return rows.select(*columns, "_stored", reason.alias("reason"), fresh.alias("fresh")).filter(
+        ~F.col("_stored") | F.col("reason").isNotNull()).drop("_stored")
+
+
 def append_history(store: TableStore, batch: DataFrame) -> int:
     """Append a batch to the stored history and its refused rows to the quarantine.
 
@@ -219,34 +243,33 @@ def append_history(store: TableStore, batch: DataFrame) -> int:
     run, changes nothing. Only the retrieval days that the batch touches are read back from
     the history, and only its landing days from the quarantine. Returns the number of rows
     that the history has from the batch's landing days.
+
+    Sequence numbers and keys decide; the documents are shuffled once, to the files they go to.
     """
     create_history(store)
     classified = classify_history(batch).persist()
+    touched = classified.select(F.to_date("retrieved_at").alias("retrieved"), "landing_date").distinct().collect()
+    retrieved = list({r["retrieved"] for r in touched})
+    landed = F.col("landing_date").isin(list({r["landing_date"] for r in touched}))
+
+    def history() -> DataFrame:
+        return store.read("history", HISTORY_STORED).filter(F.col("retrieval_date").isin(retrieved))
+
+    decided = _decided(classified, history()).persist()
     try:
-        accepted, refused = split_history(batch, classified, ("ingest_seq", "status", "landing_date"))
-        touched = classified.select(F.to_date("retrieved_at").alias("retrieved"), "landing_date").distinct().collect()
-        landed = F.col("landing_date").isin(list({r["landing_date"] for r in touched}))
-
-        def history() -> DataFrame:
-            return store.read("history", HISTORY_STORED).filter(
-                F.col("retrieval_date").isin(list({r["retrieved"] for r in touched})))
-
-        holder = F.struct(F.coalesce("ingest_seq", F.lit(-1)).alias("ingest_seq"), "status", "landing_date")
-        held = history().groupBy("city_id", "retrieved_at").agg(F.min(holder).alias("_held"))
-        against = accepted.join(held, ["city_id", "retrieved_at"], "left")
-        behind = F.col("_held.ingest_seq") < F.col("ingest_seq")
-        ahead = F.col("_held.ingest_seq") > F.col("ingest_seq")
-        loser = F.when(behind, F.struct("ingest_seq", "status", "landing_date")).when(ahead, F.col("_held"))
-        late = against.select("city_id", "retrieved_at", loser.alias("_loser")).filter(F.col("_loser").isNotNull()).select(
-            "_loser.ingest_seq", "city_id", "_loser.status", "retrieved_at", F.lit("duplicate_key").alias("reason"),
-            "_loser.landing_date")
+        refused = decided.filter(F.col("reason").isNotNull()).select(
+            "ingest_seq", "city_id", "status", "retrieved_at", "reason", "landing_date")
         known = store.read("history_rejects", REJECTS_STORED).filter(landed)
-        store.append(new_rows(known, refused.unionByName(late), ["ingest_seq"]), "history_rejects", ["landing_date"])
-        fresh = against.filter(F.col("_held").isNull() | ahead).select(
+        store.append(new_rows(known, refused, ["ingest_seq"]), "history_rejects", ["landing_date"])
+        # Few accepted rows are left out, so that side of the join is the small one.
+        left_out = decided.filter(~F.col("fresh") & F.coalesce(F.col("reason") == "duplicate_key", F.lit(True)))
+        fresh = new_rows(left_out, classified.filter(F.col("reason").isNull()), ["ingest_seq"]).select(
             *STAGING_COLUMNS, "ingest_seq", "status", "landing_date")
-        store.append(with_retrieval_date(fresh), "history", ["retrieval_date"])
+        fresh = distinct_by_day(with_retrieval_date(fresh), "retrieval_date", "ingest_seq", len(retrieved))
+        store.append(fresh, "history", ["retrieval_date"])
         return history().filter(landed).count()
     finally:
+        decided.unpersist()
         classified.unpersist()
 
 

@@ -13,11 +13,20 @@ import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 _LOG_SCHEMA = "version BIGINT, path STRING"
 
 
+def local_rows(spark: SparkSession, schema: str, row: tuple | None = None) -> DataFrame:
+    """A table of one row, or none, that is part of the plan and needs no Python worker."""
+    fields = T.StructType.fromDDL(schema).fields
+    values = [F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(row or [None] * len(fields), fields)]
+    rows = spark.sql("VALUES (0)").select(*values)
+    return rows if row else rows.limit(0)
+
+
 class TableStore:
     """Tables under one root folder, by name."""
 
@@ -26,15 +35,21 @@ class TableStore:
         self.root = root.rstrip("/")
         self._versions: dict[str, tuple[int, str | None]] = {}
         self._created: set[str] = set()
+        self._laid_out: set[str] = set()
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def create(self, name: str, schema: str, partition_by: list[str] | None = None) -> None:
-        """Create the table empty if it does not exist yet (an existing one is untouched)."""
+    def create(self, name: str, schema: str, partition_by: list[str] | None = None, laid_out: bool = False) -> None:
+        """Create the table empty if it does not exist yet (an existing one is untouched).
+
+        Rows appended to a ``laid_out`` table come in the layout that its files should have.
+        """
+        if laid_out:
+            self._laid_out.add(name)
         if name in self._created:
             return
-        writer = self.spark.createDataFrame([], schema).write.mode("ignore")
+        writer = local_rows(self.spark, schema).write.mode("ignore")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(name))
@@ -47,7 +62,7 @@ class TableStore:
 
     def append(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> int:
         """Append rows and return how many the write itself produced."""
-        if partition_by:
+        if partition_by and name not in self._laid_out:
             # Rebalance on the partition columns: adaptive execution then writes files
             # of the advisory size per partition value, splitting a large day instead of
             # giving every task a small file in every day it holds.
@@ -78,7 +93,7 @@ class TableStore:
         """The committed version of a snapshot table (empty when none)."""
         _, folder = self.current_version(name)
         if folder is None:
-            return self.spark.createDataFrame([], schema)
+            return local_rows(self.spark, schema)
         return self.spark.read.schema(schema).parquet(folder)
 
     def write_snapshot(self, df: DataFrame, name: str) -> str:
@@ -88,7 +103,7 @@ class TableStore:
         # meets the folder that attempt left behind; only the log names the current one.
         folder = f"{self.path(name)}/v{version + 1:09d}-{uuid.uuid4().hex[:8]}"
         df.write.mode("errorifexists").parquet(folder)
-        entry = self.spark.createDataFrame([(version + 1, folder)], _LOG_SCHEMA)
-        entry.coalesce(1).write.mode("append").parquet(f"{self.path(name)}/versions")
+        entry = local_rows(self.spark, _LOG_SCHEMA, (version + 1, folder))
+        entry.write.mode("append").parquet(f"{self.path(name)}/versions")
         self._versions[name] = (version + 1, folder)
         return folder

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from builders import ResponseRows, city_list, city_record, payload
 from stratus import schemas
 from stratus.functions.json import is_json_object
+from stratus.operators.layout import distinct_by_day
 from stratus.operators.quality import QualityCheckFailed, enforce
 from stratus.plans.checks import fact_report, stage_report
 from stratus.plans.facts import fact_additions, staged_facts, time_dimension_additions
@@ -269,3 +270,10 @@ def test_cast_error_report_ignores_refused_bodies(spark, tmp_path):
     rows.frame(spark).write.parquet(str(tmp_path / "responses.parquet"))
     got = [(r["city_id"], r["path"]) for r in payload_cast_errors(spark, str(tmp_path)).collect()]
     assert got == [(1, "main.humidity")]
+
+
+def test_copies_are_dropped_by_the_shuffle_that_lays_out_the_days(spark):
+    rows = spark.createDataFrame([(k % 10, k % 10 // 5, "text") for k in range(40)], "k LONG, day LONG, text STRING")
+    distinct = distinct_by_day(rows, "day", "k", 2)
+    assert distinct._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert sorted(distinct.collect()) == [(k, k // 5, "text") for k in range(10)]
