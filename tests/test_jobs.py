@@ -169,6 +169,15 @@ def test_interrupted_runs_are_retried_and_refused_ones_are_not(spark):
     assert same[0][:5] == same[1][:5] and same[0][6] == same[1][6]
 
 
+def test_a_retry_starts_at_the_step_that_broke(spark):
+    store = _BreakingStore(spark, _new_store(spark, "retried").root)
+    store.breaks = 2
+    before = store.current_version("staging")[0]
+    log = backfill(store, landed_on(_scenario_responses(spark), DAYS[0]), retries=2).collect()
+    assert [(r["outcome"], r["attempts"], r["history_appended"]) for r in log] == [("complete", 3, 2)]
+    assert store.current_version("staging")[0] == before + 1
+
+
 def test_history_is_the_same_in_any_order_of_batches(spark):
     r = ResponseRows()  # made-up replies: three with one key, one of them replayed
     for temperature in (1.0, 2.0, 3.0):
