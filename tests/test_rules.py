@@ -277,3 +277,10 @@ def test_copies_are_dropped_by_the_shuffle_that_lays_out_the_days(spark):
     distinct = distinct_by_day(rows, "day", "k", 2)
     assert distinct._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
     assert sorted(distinct.collect()) == [(k, k // 5, "text") for k in range(10)]
+
+
+def test_the_object_test_skips_members(spark):
+    rows = spark.createDataFrame([('{"a": {"b": [1]}}',), ("[{}]",), ("{} x",)], "body STRING")
+    tested = rows.select(is_json_object(F.col("body")).alias("is_object"))
+    assert "MapType" not in tested._jdf.queryExecution().optimizedPlan().toString()
+    assert [r["is_object"] for r in tested.collect()] == [True, False, False]
