@@ -248,7 +248,8 @@ def append_history(store: TableStore, batch: DataFrame) -> int:
     """
     create_history(store)
     classified = classify_history(batch).persist()
-    touched = classified.select(F.to_date("retrieved_at").alias("retrieved"), "landing_date").distinct().collect()
+    touched = classified.groupBy(F.to_date("retrieved_at").alias("retrieved"), "landing_date").agg(
+        F.sum(F.octet_length("weather_json")).alias("size")).collect()
     retrieved = list({r["retrieved"] for r in touched})
     landed = F.col("landing_date").isin(list({r["landing_date"] for r in touched}))
 
@@ -261,11 +262,12 @@ def append_history(store: TableStore, batch: DataFrame) -> int:
             "ingest_seq", "city_id", "status", "retrieved_at", "reason", "landing_date")
         known = store.read("history_rejects", REJECTS_STORED).filter(landed)
         store.append(new_rows(known, refused, ["ingest_seq"]), "history_rejects", ["landing_date"])
-        # Few accepted rows are left out, so that side of the join is the small one.
+        # A hash table of the sequence numbers left out spares sorting the documents.
         left_out = decided.filter(~F.col("fresh") & F.coalesce(F.col("reason") == "duplicate_key", F.lit(True)))
-        fresh = new_rows(left_out, classified.filter(F.col("reason").isNull()), ["ingest_seq"]).select(
+        fresh = new_rows(left_out.select("ingest_seq").hint("shuffle_hash"), classified.filter(F.col("reason").isNull()), ["ingest_seq"]).select(
             *STAGING_COLUMNS, "ingest_seq", "status", "landing_date")
-        fresh = distinct_by_day(with_retrieval_date(fresh), "retrieval_date", "ingest_seq", len(retrieved))
+        fresh = distinct_by_day(with_retrieval_date(fresh), "retrieval_date", "ingest_seq", len(retrieved),
+                                sum(r["size"] or 0 for r in touched))
         store.append(fresh, "history", ["retrieval_date"])
         return history().filter(landed).count()
     finally:

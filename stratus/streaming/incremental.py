@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratus import schemas
-from stratus.operators.layout import spread
+from stratus.operators.layout import dealt, spread
 from stratus.operators.merge import new_rows
 from stratus.operators.select import first_per_key
 from stratus.plans.facts import FACT_KEY
@@ -59,14 +59,27 @@ def landed_stream(spark: SparkSession, path: str, files_per_batch: int = FILES_P
 
 def stream_staging_batch(batch: DataFrame) -> DataFrame:
     """Per city of a micro-batch: frozen columns of the smallest ingest_seq, document
-    of the largest, with both sequence numbers."""
-    rows = staging_rows(batch)
-    firsts = F.min(F.struct(F.col("ingest_seq"), *[F.col(c) for c in FROZEN])).alias("_f")
-    lasts = F.max(F.struct(F.col("ingest_seq"), *[F.col(c) for c in UPDATED])).alias("_l")
-    return rows.groupBy("city_id").agg(firsts, lasts).select(
-        "city_id", *[F.col(f"_f.{c}").alias(c) for c in FROZEN],
-        *[F.col(f"_l.{c}").alias(c) for c in UPDATED],
-        F.col("_f.ingest_seq").alias("first_seq"), F.col("_l.ingest_seq").alias("last_seq"))
+    of the largest, with both sequence numbers.
+
+    Sequence numbers are compared first, without the documents; only the chosen ones are
+    then fetched. A batch that is partitioned on ingest_seq stays where it is.
+    """
+    documents = batch.select("city_id", "ingest_seq", F.col("body").alias("weather_json"), "retrieved_at")
+    return summarize_staging(staging_rows(batch), documents)
+
+
+def summarize_staging(rows: DataFrame, documents: DataFrame) -> DataFrame:
+    """The summary of :func:`stream_staging_batch` from staging rows and their documents."""
+    firsts = F.min(F.struct("ingest_seq", *FROZEN)).alias("_f")
+    picks = rows.groupBy("city_id").agg(firsts, F.max("ingest_seq").alias("ingest_seq"))
+    picks = picks.withColumnRenamed("city_id", "_city").hint("shuffle_hash")
+    # The city is no join key, as the documents would then be moved. Copies of a row count once.
+    same_city = F.col("city_id").eqNullSafe(F.col("_city"))
+    lasts = F.max(F.when(same_city, F.struct(*UPDATED))).alias("_l")
+    chosen = documents.join(picks, "ingest_seq").groupBy("_city", F.col("ingest_seq").alias("last_seq"))
+    return chosen.agg(F.min("_f").alias("_f"), lasts).select(
+        F.col("_city").alias("city_id"), *[F.col(f"_f.{c}").alias(c) for c in FROZEN],
+        *[F.col(f"_l.{c}").alias(c) for c in UPDATED], F.col("_f.ingest_seq").alias("first_seq"), "last_seq")
 
 
 def merge_stream_staging(target: DataFrame, batch: DataFrame) -> DataFrame:
@@ -112,8 +125,10 @@ class IncrementalLoad:
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Merge one micro-batch: staging snapshot, then history (idempotent on replay)."""
-        batch = spread(batch, "ingest_seq").persist()
+        batch = dealt(batch, "ingest_seq").persist()
         try:
+            # Joins know how the batch is partitioned only once it is cached.
+            batch.count()
             prior = self.store.read_snapshot("staging", STREAM_STAGING)
             merged = merge_stream_staging(prior, stream_staging_batch(batch))
             self.store.write_snapshot(merged, "staging")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from builders import ResponseRows, city_list, city_record, payload
 from stratus import schemas
 from stratus.functions.json import is_json_object
-from stratus.operators.layout import distinct_by_day
+from stratus.operators.layout import PARTITION_BYTES, distinct_by_day
 from stratus.operators.quality import QualityCheckFailed, enforce
 from stratus.plans.checks import fact_report, stage_report
 from stratus.plans.facts import fact_additions, staged_facts, time_dimension_additions
@@ -279,6 +279,13 @@ def test_copies_are_dropped_by_the_shuffle_that_lays_out_the_days(spark):
     assert sorted(distinct.collect()) == [(k, k // 5, "text") for k in range(10)]
 
 
+def test_a_large_batch_is_laid_out_in_more_partitions(spark):
+    rows = spark.createDataFrame([(k % 10, k % 10 // 5, "text") for k in range(40)], "k LONG, day LONG, text STRING")
+    distinct = distinct_by_day(rows, "day", "k", 2, 900 * PARTITION_BYTES)
+    assert distinct.rdd.getNumPartitions() == 900
+    assert sorted(distinct.collect()) == [(k, k // 5, "text") for k in range(10)]
+
+
 def test_the_object_test_skips_members(spark):
     rows = spark.createDataFrame([('{"a": {"b": [1]}}',), ("[{}]",), ("{} x",)], "body STRING")
     tested = rows.select(is_json_object(F.col("body")).alias("is_object"))

@@ -5,13 +5,16 @@ from __future__ import annotations
 import tempfile
 
 from builders import ResponseRows, payload
+from pyspark.sql import functions as F
+
 from stratus import schemas
+from stratus.operators.layout import dealt
 from stratus.plans.facts import FACT_KEY
 from stratus.plans.responses import distinct_observations
 from stratus.plans.staging import STAGING_COLUMNS
 from stratus.sources.store import TableStore
 from stratus.streaming.incremental import (IncrementalLoad, StreamingFactLoad, landed_stream,
-                                           run_incremental_load)
+                                           run_incremental_load, stream_staging_batch)
 
 
 def _landings(spark):
@@ -120,3 +123,18 @@ def test_file_and_table_folder_load_alike(spark, tmp_path):
                        for query in (incremental_load, staging_history_divergence, streaming_fact_load)]
     assert found["file"] == found["folder"] == found["nested"]
     assert [len(rows) for rows in found["file"]] == [3, 3, 5]
+
+
+def test_documents_stay_in_place_while_the_newest_are_picked(spark):
+    first, second, third = _landings(spark)
+    batch = dealt(first.unionByName(second).unionByName(third).unionByName(third), "ingest_seq").persist()
+    batch.count()
+    summary = stream_staging_batch(batch)
+    plan = summary._jdf.queryExecution().executedPlan().toString()
+    documents = plan.split("ShuffledHashJoin")[1].split("InMemoryTableScan")[0]
+    assert "Exchange" not in documents and "Sort" not in documents
+    kept = batch.filter((F.col("status") == 200) & F.col("body").endswith("}"))
+    newest = {r["city_id"]: r["ingest_seq"] for r in kept.orderBy("ingest_seq").collect()}
+    assert {r["city_id"]: r["last_seq"] for r in summary.collect()} == newest
+    assert summary.count() == 3
+    batch.unpersist()
