@@ -212,14 +212,13 @@ class StreamingFactLoad:
         :meth:`added_facts` picks the first, so the order of arrival doesn't matter. Of the
         stored facts only the observation times that the micro-batch spans are read back.
         """
-        batch = spread(batch, "ingest_seq").persist()
+        flat = flatten(kept_documents(spread(batch, "ingest_seq")), ["ingest_seq", "city_id"])
+        flat = flat.filter(F.col("datetime_id").isNotNull())
+        # The documents are read once, so only their readings are cached.
+        firsts = with_observation_date(
+            first_per_key(flat, FACT_KEY, ["ingest_seq"])
+            .select(*schemas.FACT_COLUMNS, "ingest_seq")).persist()
         try:
-            flat = flatten(kept_documents(batch), ["ingest_seq", "city_id"])
-            flat = flat.filter(F.col("datetime_id").isNotNull())
-            firsts = with_observation_date(
-                first_per_key(flat, FACT_KEY, ["ingest_seq"])
-                .select(*schemas.FACT_COLUMNS, "ingest_seq"))
-            firsts = firsts.persist()
             days = [r[0] for r in firsts.select("obs_date").distinct().collect()]
             added = self.store.read("stream_facts", STREAM_FACTS).filter(
                 F.col("obs_date").isin(days))
@@ -233,9 +232,8 @@ class StreamingFactLoad:
             time_dim = self.store.read("time_dim", schemas.TIME_DIM)
             self.store.append(calendar_rows(new_rows(time_dim, times, ["datetime_id"])),
                               "time_dim")
-            firsts.unpersist()
         finally:
-            batch.unpersist()
+            firsts.unpersist()
 
     def added_facts(self) -> DataFrame:
         """Of every added key the reading with the smallest ingest_seq."""

@@ -8,7 +8,7 @@ from builders import ResponseRows, payload
 from pyspark.sql import functions as F
 
 from stratus import schemas
-from stratus.operators.layout import dealt
+from stratus.operators.layout import dealt, spread
 from stratus.plans.facts import FACT_KEY
 from stratus.plans.responses import distinct_observations
 from stratus.plans.staging import STAGING_COLUMNS
@@ -138,3 +138,9 @@ def test_documents_stay_in_place_while_the_newest_are_picked(spark):
     assert {r["city_id"]: r["last_seq"] for r in summary.collect()} == newest
     assert summary.count() == 3
     batch.unpersist()
+
+
+def test_partitions_grow_with_the_scan(spark):
+    narrow = spark.range(100).repartition(3)
+    assert spread(narrow, "id", 4).rdd.getNumPartitions() == 12
+    assert spread(narrow, "id", 3).rdd.getNumPartitions() == 3
