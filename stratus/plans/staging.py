@@ -196,14 +196,18 @@ def create_history(store: TableStore) -> None:
     store.create("history_rejects", REJECTS_STORED, ["landing_date"])
 
 
-def stored_history(store: TableStore) -> DataFrame:
+def stored_history(store: TableStore, columns: list[str | Column] | None = None) -> DataFrame:
     """The accepted responses, of each (city_id, retrieved_at) the one that landed first.
 
+    ``columns`` are read instead of all, beside ``ingest_seq``; what they compute is computed
+    before any row is moved.
+
     A response that came in after a later one with its key is stored beside that one, which
     then stands in the quarantine; only sequence numbers are compared here, not documents.
     """
     late = stored_rejects(store).filter(F.col("reason") == "duplicate_key")
-    return new_rows(late, store.read("history", HISTORY_STORED), ["ingest_seq"])
+    rows = store.read("history", HISTORY_STORED)
+    return new_rows(late, rows.select("ingest_seq", *columns) if columns else rows, ["ingest_seq"])
 
 
 def stored_rejects(store: TableStore) -> DataFrame:

@@ -186,9 +186,13 @@ def divergence(staging: DataFrame, history: DataFrame) -> DataFrame:
 
 def staging_history_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all landed responses as a stream, then find the cities whose staging and history
-    drifted apart: a late reply replaced a newer one, or only earlier runs staged them."""
+    drifted apart: a late reply replaced a newer one, or only earlier runs staged them.
+
+    Documents are compared by their SHA-256, so none of them is moved."""
     load = _load_landed(spark, data_dir, "staging_history_divergence")
-    return divergence(load.staging(), stored_history(load.store))
+    digest = F.sha2("weather_json", 256).alias("weather_json")
+    staged = load.staging().withColumn("weather_json", digest)
+    return divergence(staged, stored_history(load.store, ["city_id", "retrieved_at", digest]))
 
 
 # ---------------------------------------------------------------------------

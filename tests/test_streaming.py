@@ -11,7 +11,7 @@ from stratus import schemas
 from stratus.operators.layout import dealt, spread
 from stratus.plans.facts import FACT_KEY
 from stratus.plans.responses import distinct_observations
-from stratus.plans.staging import STAGING_COLUMNS
+from stratus.plans.staging import STAGING_COLUMNS, stored_history
 from stratus.sources.store import TableStore
 from stratus.streaming.incremental import (IncrementalLoad, StreamingFactLoad, landed_stream,
                                            run_incremental_load, stream_staging_batch)
@@ -140,6 +140,17 @@ def test_documents_stay_in_place_while_the_newest_are_picked(spark):
     batch.unpersist()
 
 
+def test_history_computes_columns_before_rows_move(spark, tmp_path):
+    load = IncrementalLoad(TableStore(spark, str(tmp_path)))
+    load.seed(_staged(spark))
+    load.process(_landings(spark)[0], 0)
+    digest = F.sha2("weather_json", 256).alias("weather_json")
+    narrow = stored_history(load.store, ["city_id", digest])
+    assert "sha2" in narrow._jdf.queryExecution().optimizedPlan().toString().split("Join")[1]
+    whole = stored_history(load.store).select("ingest_seq", "city_id", digest)
+    assert sorted(map(tuple, narrow.collect())) == sorted(map(tuple, whole.collect())) != []
+
+
 def test_partitions_grow_with_the_scan(spark):
     narrow = spark.range(100).repartition(3)
     assert spread(narrow, "id", 4).rdd.getNumPartitions() == 12
