@@ -7,8 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratus.llm.language_model import KneserNey, cross_entropy, fit_models
-from stratus.llm.text import map_chunks
+from stratus.llm.language_model import LanguageModels, Scores, fit_models, score_texts
 from stratus.operators.components import stored
 
 UNKNOWN = "und"
@@ -18,22 +17,22 @@ SHARPNESS = 12.0
 DOUBTED = 0.002
 
 
-def identify(docs: DataFrame, models: dict[str, KneserNey]) -> DataFrame:
+def identify(docs: DataFrame, models: LanguageModels | None) -> DataFrame:
     """The language whose model gives each whole text the lowest cross-entropy per character.
 
     Returns doc_id, lang_pred, score (0 to 1, the weight of that language among all) and
     entropy. Texts that are null or hold no letter get `und` and score 0, as do all texts if
     there is no model; ties go to the first language in alphabetical order.
     """
-    names = np.array([*sorted(models), UNKNOWN], object)
-    ordered = [models[name] for name in sorted(models)]
+    if not models or not models.names:
+        return docs.select("doc_id", F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"), F.lit(0.0).alias("entropy"))
+    languages = models.names
+    names = np.array([*languages, UNKNOWN], object)
 
-    def run(batch: pa.RecordBatch) -> dict:
-        entropy, lengths = cross_entropy(batch["text"], ordered, letters_only=True)
+    def run(batch: pa.RecordBatch, scores: Scores) -> dict:
+        entropy, lengths = scores.cross_entropy(batch["text"], languages)
         # A text without letters is a single break.
-        known = (lengths > 1) & bool(ordered)
-        if not ordered:
-            entropy = np.zeros((batch.num_rows, 1))
+        known = lengths > 1
         best, lowest = entropy.argmin(axis=1), entropy.min(axis=1)
         weight = 1 / np.exp(-SHARPNESS * (entropy - lowest[:, None])).sum(axis=1)
         return {
@@ -44,7 +43,7 @@ def identify(docs: DataFrame, models: dict[str, KneserNey]) -> DataFrame:
         }
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return map_chunks(docs, {"doc_id": "doc_id", "text": "text"}, run, f"doc_id {kind}, lang_pred string, score double, entropy double")
+    return score_texts(docs.select("doc_id", "text"), models, run, f"doc_id {kind}, lang_pred string, score double, entropy double")
 
 
 def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -1,27 +1,31 @@
 """Character n-gram language models with Kneser-Ney smoothing, one per group of documents.
 
-Spark counts the n-grams of whole texts; a model keeps them in sorted arrays and finds
-them by binary search. A character takes 12 bits, so an n-gram of five is one integer, its
-context is that integer shifted, and its shorter suffixes are its lower bits.
+A model is a table of all n-grams of whole texts, of any size, and is never held in one place:
+texts are scored in portions, each of which meets the probabilities of its own n-grams. A
+character takes 12 bits, so an n-gram of five is one integer, its context is that integer
+shifted, and its shorter suffixes are its lower bits.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stratus.llm.text import map_chunks
+from stratus.llm.text import map_chunks, split_batch
+from stratus.operators.components import stored
 
 ORDER = 5
 BITS = 12
-#: A model of N characters holds at most MODEL_SIZE * N ** 0.25 n-grams: 5 million for 10 MB, 160
-#: million for 10 TB. It grows with the corpus and still fits into a task.
-MODEL_SIZE = 90_000
+#: Log probabilities are summed as multiples of 1 / SCALE: exactly, so that copies of a text score alike.
+SCALE = 1 << 24
+#: Bytes of text that are scored together. Larger portions repeat fewer n-grams.
+PORTION_BYTES = 64 << 20
 BREAK = 1
 
 
@@ -63,59 +67,66 @@ def _lowest(order: int) -> int:
     return (1 << (BITS * order)) - 1
 
 
-def discounts(counts: np.ndarray, modified: bool) -> np.ndarray:
-    """What is taken from n-grams seen once, twice, and more often."""
-    n1, n2, n3, n4 = (max(1, int((counts == k).sum())) for k in (1, 2, 3, 4))
+def _discounts(modified: bool) -> Column:
+    """What is taken from n-grams seen once, twice, and more often: an aggregate over all `n`."""
+    n1, n2, n3, n4 = (F.greatest(F.lit(1), F.count_if(F.col("n") == k)) for k in (1, 2, 3, 4))
     y = n1 / (n1 + 2 * n2)
     if not modified:
-        return np.full(3, y)
-    return np.clip([1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3], 0.05, [0.95, 1.9, 2.9])
+        return F.array(y, y, y)
+    taken = [(1 - 2 * y * n2 / n1, 0.95), (2 - 3 * y * n3 / n2, 1.9), (3 - 4 * y * n4 / n3, 2.9)]
+    return F.array(*[F.least(F.greatest(value, F.lit(0.05)), F.lit(most)) for value, most in taken])
 
 
 @dataclass
-class KneserNey:
-    """For each order: sorted n-grams with discounted probabilities, sorted contexts with the
-    weight that they leave to the next lower order."""
-
-    tables: list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]
-    uniform: float
-
-    @classmethod
-    def build(cls, grams: np.ndarray, counts: np.ndarray, modified: bool) -> KneserNey:
-        order = np.argsort(grams)
-        grams, counts, tables = grams[order], counts[order], []
-        for n in range(ORDER, 0, -1):
-            contexts, first = np.unique(grams >> BITS, return_index=True)
-            taken = discounts(counts, modified)[np.minimum(counts, 3) - 1]
-            totals = np.add.reduceat(counts, first).astype(float)
-            sizes = np.diff(np.append(first, len(grams)))
-            probability = (counts - taken).clip(0) / np.repeat(totals, sizes)
-            left = np.add.reduceat(np.minimum(taken, counts), first) / totals
-            tables.append((grams, probability.astype(np.float32), contexts, left.astype(np.float32)))
+class LanguageModels:
+    """The models called `names`: how often each n-gram occurs, as rows of (group, gram, n)."""
+
+    names: list[str]
+    counts: DataFrame
+    letters_only: bool
+    modified: bool
+
+    def probabilities(self, wanted: DataFrame | None = None) -> DataFrame:
+        """Log probability of the last character of n-grams after the others (group, gram, log_p).
+
+        Covers each model's own n-grams and, in every model, the distinct `gram` of `wanted`.
+        """
+        rows = self.counts
+        if wanted is not None:
+            names = F.explode(F.array(*[F.lit(name) for name in self.names]))
+            asked = wanted.select(names.alias("group"), "gram", F.lit(0).cast("long").alias("n"))
+            rows = rows.unionByName(asked).groupBy("group", "gram").agg(F.sum("n").alias("n"))
+        orders = [stored(rows, "grams")]
+        for n in range(ORDER - 1, 0, -1):
             # Lower orders count in how many different contexts an n-gram occurs.
-            grams, counts = np.unique(grams & _lowest(n - 1), return_counts=True)
-        return cls(tables[::-1], 1 / (len(tables[-1][0]) + 1))
-
-    def log_probability(self, grams: np.ndarray) -> np.ndarray:
-        """Log probability of the last character of each n-gram after the others."""
-        found = np.full(len(grams), self.uniform)
-        for n, (known, probability, contexts, left) in enumerate(self.tables, 1):
-            part = grams & _lowest(n)
-            context = part >> BITS
-            at = np.minimum(np.searchsorted(contexts, context), len(contexts) - 1)
-            seen = contexts[at] == context
-            found = np.where(seen, left[at] * found, found)
-            at = np.minimum(np.searchsorted(known, part), len(known) - 1)
-            found += np.where(known[at] == part, probability[at], 0)
-        return np.log(found)
-
-
-def fit_models(docs: DataFrame, letters_only: bool, modified: bool) -> dict[str, KneserNey]:
-    """One model for each value of `group`, from all whole texts of (group, text) rows.
-
-    Rows with a null group are left out. N-grams are counted in units that grow with the
-    group, from one occurrence upwards; those below a unit are left to the shorter n-grams.
-    Discounts are taken in the same units, so models of all sizes smooth alike.
+            shorter = F.col("gram").bitwiseAND(_lowest(n)).alias("gram")
+            orders.append(stored(orders[-1].groupBy("group", shorter).agg(F.count_if(F.col("n") > 0).alias("n")), "grams"))
+        found = None
+        for n, grams in enumerate(reversed(orders), 1):
+            sizes = grams.groupBy("group").agg(_discounts(self.modified).alias("taken"), (1 / (F.count_if(F.col("n") > 0) + 1)).alias("uniform"))
+            context = Window.partitionBy("group", F.shiftright("gram", BITS))
+            count = F.col("n")
+            taken = F.when(count > 0, F.least(F.element_at("taken", F.least(count, F.lit(3)).cast("int")), count)).otherwise(0.0)
+            total = F.sum(count).over(context)
+            rows = grams.join(F.broadcast(sizes), "group").select(
+                "group", "gram", "uniform",
+                F.when(total > 0, (count - taken) / total).otherwise(0.0).alias("own"),
+                # What a context leaves to the next lower order; an unknown one leaves all.
+                F.when(total > 0, F.sum(taken).over(context) / total).otherwise(1.0).alias("left"))
+            if found is None:
+                lower = F.col("uniform")
+            else:
+                rows = rows.withColumn("suffix", F.col("gram").bitwiseAND(_lowest(n - 1)))
+                rows = rows.join(found.select("group", F.col("gram").alias("suffix"), F.col("p").alias("lower")), ["group", "suffix"])
+                lower = F.col("lower")
+            found = rows.select("group", "gram", (F.col("own") + F.col("left") * lower).alias("p"))
+        return found.select("group", "gram", F.log("p").cast("float").alias("log_p"))
+
+
+def fit_models(docs: DataFrame, letters_only: bool, modified: bool) -> LanguageModels:
+    """One model for each value of `group`, from all n-grams of all whole texts of (group, text) rows.
+
+    Rows with a null group are left out.
     """
 
     def count(batch: pa.RecordBatch) -> dict:
@@ -132,23 +143,65 @@ def fit_models(docs: DataFrame, letters_only: bool, modified: bool) -> dict[str,
 
     rows = docs.where("`group` IS NOT NULL")
     counted = map_chunks(rows, {"group": "group", "text": "text"}, count, "group string, gram long, n long")
-    counted = counted.groupBy("group", "gram").agg(F.sum("n").alias("n"))
-    unit = F.greatest(F.lit(1.0), F.pow(F.sum("n"), F.lit(0.75)) / MODEL_SIZE)
-    units = counted.groupBy("group").agg(unit.alias("unit"))
-    kept = counted.join(F.broadcast(units), "group").withColumn("n", F.floor(F.col("n") / F.col("unit"))).where("n > 0")
-    table = kept.select("group", "gram", "n").toArrow().to_pandas()
-    return {
-        name: KneserNey.build(part["gram"].to_numpy(), part["n"].to_numpy(), modified)
-        for name, part in sorted(table.groupby("group"), key=lambda p: p[0])
-    }
-
-
-def cross_entropy(column: pa.Array, models: list[KneserNey], letters_only: bool) -> tuple[np.ndarray, np.ndarray]:
-    """Mean negative log probability of a character for each text and model, and text lengths."""
-    grams, offsets = text_grams(column, letters_only)
-    distinct, at = np.unique(grams, return_inverse=True)
-    lengths, out = np.diff(offsets), np.zeros((len(column), len(models)))
-    for k, model in enumerate(models):
-        sums = np.concatenate(([0.0], np.cumsum(model.log_probability(distinct)[at])))
-        out[:, k] = -(sums[offsets[1:]] - sums[offsets[:-1]]) / np.maximum(lengths, 1)
-    return out, lengths
+    counts = stored(counted.groupBy("group", "gram").agg(F.sum("n").alias("n")), "gram-counts")
+    names = sorted(row[0] for row in counts.select("group").distinct().collect())
+    return LanguageModels(names, counts, letters_only, modified)
+
+
+@dataclass
+class Scores:
+    """The sorted n-grams of a portion of texts, and their log probabilities in each model, times SCALE."""
+
+    grams: np.ndarray
+    log_p: dict[str, np.ndarray]
+    letters_only: bool
+
+    def cross_entropy(self, column: pa.Array, names: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Mean negative log probability of a character for each text and model, and text lengths."""
+        grams, offsets = text_grams(column, self.letters_only)
+        at = np.searchsorted(self.grams, grams)
+        lengths, out = np.diff(offsets), np.zeros((len(column), len(names)))
+        for k, name in enumerate(names):
+            sums = np.concatenate(([0], np.cumsum(self.log_p[name][at])))
+            out[:, k] = (sums[offsets[:-1]] - sums[offsets[1:]]) / SCALE / np.maximum(lengths, 1)
+        return out, lengths
+
+
+def score_texts(docs: DataFrame, models: LanguageModels, function: Callable[[pa.RecordBatch, Scores], dict],
+                schema: str, own_group: bool = False) -> DataFrame:
+    """Apply `function` to batches of `docs` (doc_id, text and others) and the scores of their n-grams.
+
+    It returns the columns of `schema` by name. With `own_group`, the models were fitted on
+    these very texts, and each text is only scored by the model of its group.
+    """
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    portions = max(2 * docs.sparkSession.sparkContext.defaultParallelism, size // PORTION_BYTES)
+    # More partitions than portions, so that few of them hold several.
+    partitions = max(4 * portions, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    portion = F.pmod(F.xxhash64("doc_id"), F.lit(portions)).alias("_portion")
+    letters_only, names = models.letters_only, models.names
+
+    def distinct(texts: pa.Table) -> pa.Table:
+        parts = [np.unique(text_grams(part["text"], letters_only)[0])
+                 for batch in texts.combine_chunks().to_batches() for part in split_batch(batch)]
+        grams = np.unique(np.concatenate(parts))
+        return pa.table({"_portion": np.full(len(grams), texts["_portion"][0].as_py()), "gram": grams})
+
+    asked = docs.select(portion, "text").repartition(partitions, "_portion").groupBy("_portion").applyInArrow(distinct, "_portion long, gram long")
+    asked = stored(asked, "asked-grams")
+    scores = asked
+    if names:
+        known = models.probabilities(None if own_group else asked.select("gram").distinct())
+        columns = [F.max(F.when(F.col("group") == name, F.col("log_p"))).alias(f"p{k}") for k, name in enumerate(names)]
+        scores = asked.join(stored(known.groupBy("gram").agg(*columns), "gram-scores"), "gram")
+
+    def run(texts: pa.Table, found: pa.Table) -> pa.Table:
+        order = np.argsort(found["gram"].to_numpy())
+        log_p = {name: np.rint(np.nan_to_num(found[f"p{k}"].to_numpy()[order].astype(float)) * SCALE).astype(np.int64)
+                 for k, name in enumerate(names)}
+        scores = Scores(found["gram"].to_numpy()[order], log_p, letters_only)
+        parts = [function(part, scores) for batch in texts.combine_chunks().to_batches() for part in split_batch(batch)]
+        return pa.Table.from_batches([pa.RecordBatch.from_pydict(part) for part in parts])
+
+    dealt = docs.select("*", portion).repartition(partitions, "_portion")
+    return dealt.groupBy("_portion").cogroup(scores.groupBy("_portion")).applyInArrow(run, schema)

@@ -12,8 +12,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratus.llm.language_model import cross_entropy, fit_models
-from stratus.llm.text import covered, map_chunks, mix, per_document, range_hashes, split_words, text_bytes, windows
+from stratus.llm.language_model import Scores, fit_models, score_texts
+from stratus.llm.text import covered, mix, per_document, range_hashes, split_words, text_bytes, windows
 from stratus.operators.components import stored
 
 SYMBOLS = b"#*$%&|<>"
@@ -72,19 +72,18 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     grouped = docs.select("doc_id", "text", F.coalesce("lang", F.lit("")).alias("group"))
     models = fit_models(grouped.select("group", "text"), letters_only=False, modified=True)
 
-    def run(batch: pa.RecordBatch) -> dict:
+    def run(batch: pa.RecordBatch, scores: Scores) -> dict:
         counts, groups = text_counts(batch["text"]), np.array(batch["group"].to_pylist(), object)
         entropy = np.zeros(batch.num_rows)
         for name in set(groups):
             own = np.flatnonzero(groups == name)
-            entropy[own] = cross_entropy(batch["text"].take(pa.array(own)), [models[name]], letters_only=False)[0][:, 0]
+            entropy[own] = scores.cross_entropy(batch["text"].take(pa.array(own)), [name])[0][:, 0]
         return {"doc_id": batch["doc_id"], "group": batch["group"], **counts, "entropy": entropy}
 
     names = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     kind = docs.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {kind}, group string, {', '.join(f'{n} long' for n in names)}, entropy double"
-    columns = {"doc_id": "doc_id", "text": "text", "group": "group"}
-    judged = map_chunks(grouped, columns, run, schema).withColumn(
+    judged = score_texts(grouped, models, run, schema, own_group=True).withColumn(
         "base_failed",
         (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > REPEATED_PERCENT * F.col("n_words")),
     )

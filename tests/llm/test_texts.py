@@ -70,6 +70,14 @@ def test_languages(spark, odd):
     assert {r["lang_pred"] for r in identify(odd, {}).collect()} == {"und"}
 
 
+def test_models_of_long_texts_keep_rare_sequences(spark):
+    # Made up for the test: five million characters of four words, and one word that occurs once.
+    rows = spark.sql("SELECT 'aa' AS `group`, repeat('kala mana pala sama ', 250000) AS text UNION ALL SELECT 'aa', 'xyzzy'")
+    models = fit_models(rows, letters_only=True, modified=False)
+    known, mixed = identify(documents(spark, ["xyzzy", "zzyxy"]), models).orderBy("doc_id").collect()
+    assert known["entropy"] < mixed["entropy"] - 0.5
+
+
 def test_quality_counts(spark, none):
     text = "a b c d\n\n \na b c d\nx # <y>"
     row = judge_quality(documents(spark, [text, None], lang=None)).orderBy("doc_id").first()
