@@ -122,9 +122,13 @@ REJECTS_STORED = ("ingest_seq BIGINT, city_id BIGINT, status INT, retrieved_at T
                   "reason STRING, landing_date DATE")
 
 
-def classify_history(responses: DataFrame) -> DataFrame:
+def classify_history(responses: DataFrame, also: tuple[Column, ...] = ()) -> DataFrame:
     """Every response as a history row plus ``reason`` (NULL when accepted).
 
+    ``also`` are more columns to compute from ``_keys`` and ``_doc`` of :func:`with_document`
+    while the document is parsed. A filter on ``reason`` parses every document again for each
+    of its conditions, unless the rows are persisted or aggregated first.
+
     Reasons, first applicable: transport_error, http_status (outside 200-399),
     undecodable (body not one JSON object), bad_envelope (sys or coord not an
     object), bad_coordinate (latitude or longitude not a number).  Repeated ``(city_id, retrieved_at)`` is resolved by :func:`split_history`.
@@ -145,7 +149,7 @@ def classify_history(responses: DataFrame) -> DataFrame:
         F.when(accepted, doc["sys"]["country"]).alias("country"),
         *[F.when(accepted, exact(doc["coord"][n], "double")).alias(n) for n in ("lat", "lon")],
         F.col("body").alias("weather_json"), "retrieved_at", F.to_date("landed_at").alias("landing_date"),
-        reason.alias("reason"))
+        reason.alias("reason"), *also)
 
 
 def distinct_classified(rows: DataFrame) -> DataFrame:
@@ -238,7 +242,7 @@ def _decided(classified: DataFrame, held: DataFrame) -> DataFrame:
         ~F.col("_stored") | F.col("reason").isNotNull()).drop("_stored")
 
 
-def append_history(store: TableStore, batch: DataFrame) -> int:
+def append_history(store: TableStore, batch: DataFrame, classified: DataFrame | None = None) -> int:
     """Append a batch to the stored history and its refused rows to the quarantine.
 
     Every distinct ``ingest_seq`` ends up in exactly one of the two. Of responses with one
@@ -249,9 +253,12 @@ def append_history(store: TableStore, batch: DataFrame) -> int:
     that the history has from the batch's landing days.
 
     Sequence numbers and keys decide; the documents are shuffled once, to the files they go to.
+    ``classified`` may pass the batch already classified and persisted; it stays persisted.
     """
     create_history(store)
-    classified = classify_history(batch).persist()
+    own = classified is None
+    if own:
+        classified = classify_history(batch).persist()
     touched = classified.groupBy(F.to_date("retrieved_at").alias("retrieved"), "landing_date").agg(
         F.sum(F.octet_length("weather_json")).alias("size")).collect()
     retrieved = list({r["retrieved"] for r in touched})
@@ -276,7 +283,8 @@ def append_history(store: TableStore, batch: DataFrame) -> int:
         return history().filter(landed).count()
     finally:
         decided.unpersist()
-        classified.unpersist()
+        if own:
+            classified.unpersist()
 
 
 def history_append(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,60 +20,69 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratus import schemas
 from stratus.functions.json import (READINGS, REQUIRED_KEYS, cast_fails, exact, first_weather, has_key, observed_text,
                                     parse_payload)
 from stratus.jobs.daily import AUDIT_STORED, FACTS_STORED, PriorState, seed_warehouse, with_observation_date
-from stratus.operators.layout import spread
+from stratus.operators.layout import dealt
 from stratus.operators.merge import new_rows
 from stratus.operators.select import first_per_key
 from stratus.plans.checks import HUMIDITY_RANGE, TEMPERATURE_RANGE
 from stratus.plans.facts import FACT_KEY
-from stratus.plans.responses import FACT_FLATTEN_SQL, PAYLOAD_MISSING_KEYS_SQL, flatten, with_document
-from stratus.plans.staging import (HISTORY_REJECTS_SQL, HISTORY_STORED, append_history, audit_row, classify_history,
-                                   stored_history, stored_rejects)
+from stratus.plans.responses import FACT_FLATTEN_SQL, PAYLOAD_MISSING_KEYS_SQL, flatten
+from stratus.plans.staging import (FROZEN, HISTORY_REJECTS_SQL, HISTORY_STORED, UPDATED, append_history, audit_row,
+                                   classify_history, stored_history, stored_rejects)
 from stratus.plans.star import calendar_rows
 from stratus.session import new_work_dir
 from stratus.sources.catalog import CITY_DIMENSION_SQL
 from stratus.sources.store import TableStore
 from stratus.sources.tables import table_path
-from stratus.streaming.incremental import STREAM_STAGING, landed_stream, merge_stream_staging, stream_staging_batch
+from stratus.streaming.incremental import STREAM_STAGING, landed_stream, merge_stream_staging, summarize_staging
 
 _REPLY = "ingest_seq BIGINT, city_id BIGINT, datetime_id BIGINT, retrieval_date DATE"
 READINGS_STORED = _REPLY + ", obs_date DATE"
 HELD_BACK_STORED = "ingest_seq BIGINT, city_id BIGINT, reason STRING, landing_date DATE"
 
 
-def gate(accepted: DataFrame, cities: DataFrame) -> DataFrame:
-    """Accepted replies of status 200 with ``datetime_id`` and ``reason``, NULL for good ones.
+def gate_columns() -> tuple[Column, Column]:
+    """``datetime_id`` and ``held_back`` of a parsed document: why the gates refuse it, NULL for good ones.
 
     Reasons, first applicable: missing_key, uncastable_value, no_time, temperature_range,
-    humidity_range, unknown_city.
+    humidity_range.
     """
-    docs = with_document(accepted, "weather_json").withColumn("_w", first_weather(F.col("_doc")))
-    doc = F.col("_doc")
+    doc, keys = F.col("_doc"), F.col("_keys")
+    weather = first_weather(doc)
     missing = F.lit(False)
     for key in REQUIRED_KEYS:
-        missing |= ~has_key(F.col("_keys"), key)
+        missing |= ~has_key(keys, key)
     uncastable = F.lit(False)
     for reading in READINGS:
         if reading.data_type != "string":
-            uncastable |= cast_fails(reading.raw(doc, F.col("_w")), reading.data_type)
-    known = cities.select("city_id", F.lit(True).alias("_known"))
+            uncastable |= cast_fails(reading.raw(doc, weather), reading.data_type)
     time = exact(doc["dt"], "bigint")
     reason = (F.when(missing, F.lit("missing_key"))
               .when(uncastable, F.lit("uncastable_value"))
               .when(time.isNull(), F.lit("no_time"))
               .when(~exact(doc["main"]["temp"], "double").between(*TEMPERATURE_RANGE), F.lit("temperature_range"))
               .when(~exact(doc["main"]["humidity"], "int").between(*HUMIDITY_RANGE), F.lit("humidity_range")))
-    columns = [c for c in accepted.columns if c != "reason"]
-    gated = docs.select(*columns, time.alias("datetime_id"), reason.alias("_reason"))
-    return gated.join(known, "city_id", "left").select(
-        *columns, "datetime_id",
-        F.coalesce("_reason", F.when(F.col("_known").isNull(), F.lit("unknown_city"))).alias("reason"))
+    return time.alias("datetime_id"), reason.alias("held_back")
+
+
+def gate(classified: DataFrame, cities: DataFrame) -> DataFrame:
+    """Accepted replies of status 200 with ``datetime_id`` and ``reason``, NULL for good ones.
+
+    ``classified`` has the :func:`gate_columns`, whose reasons come before ``unknown_city``.
+    Documents are left out, and copies of a reply count once.
+    """
+    accepted = classified.filter(F.col("reason").isNull() & (F.col("status") == 200)).select(
+        "ingest_seq", "city_id", "retrieved_at", "landing_date", "datetime_id", "held_back").dropDuplicates(["ingest_seq"])
+    known = cities.select("city_id", F.lit(True).alias("_known"))
+    return accepted.join(known, "city_id", "left").select(
+        "ingest_seq", "city_id", "retrieved_at", "landing_date", "datetime_id",
+        F.coalesce("held_back", F.when(F.col("_known").isNull(), F.lit("unknown_city"))).alias("reason"))
 
 
 @dataclass
@@ -94,25 +103,26 @@ class ContinuousLoad:
         A batch is known by its replies, as a new checkpoint counts batches from zero again;
         one that has an audit row is done already.
         """
-        batch = spread(batch, "ingest_seq").dropDuplicates(["ingest_seq"]).persist()
-        key = batch.agg(F.bit_xor(F.xxhash64("ingest_seq"))).first()[0]
+        key = batch.select("ingest_seq").distinct().agg(F.bit_xor(F.xxhash64("ingest_seq"))).first()[0]
         if key is None or self._audited(key):
-            batch.unpersist()
             return
-        gated = gate(classify_history(batch).filter(F.col("reason").isNull() & (F.col("status") == 200)),
-                     self.store.read("dim_city", schemas.CITY_DIM)).persist()
+        # Every document is parsed once, for the history, the gates and the staging table.
+        replies = classify_history(dealt(batch, "ingest_seq"), gate_columns()).persist()
+        gated = None
         try:
-            append_history(self.store, batch)
+            append_history(self.store, batch, replies)
+            gated = gate(replies, self.store.read("dim_city", schemas.CITY_DIM)).persist()
             self._hold_back(gated)
             good = gated.filter(F.col("reason").isNull())
             days = self._add_readings(good)
             self._add_times(good)
-            self._add_facts(batch, good, days)
-            cities = self._update_staging(batch, good)
-            self._audit(batch, key, cities)
+            self._add_facts(replies, good, days)
+            cities = self._update_staging(replies, good)
+            self._audit(replies, key, cities)
         finally:
-            gated.unpersist()
-            batch.unpersist()
+            if gated is not None:
+                gated.unpersist()
+            replies.unpersist()
 
     def _audited(self, key: int) -> bool:
         return not self.store.read("audit", AUDIT_STORED).filter(F.col("batch_key") == key).isEmpty()
@@ -174,7 +184,8 @@ class ContinuousLoad:
 
     def _update_staging(self, batch: DataFrame, good: DataFrame) -> int:
         """Merge the good replies into the staging snapshot; returns how many cities they have."""
-        summary = stream_staging_batch(batch.join(good.select("ingest_seq"), "ingest_seq", "left_semi")).persist()
+        rows = batch.select("ingest_seq", "city_id", *FROZEN).join(good.select("ingest_seq"), "ingest_seq", "left_semi")
+        summary = summarize_staging(rows, batch.select("ingest_seq", "city_id", *UPDATED)).persist()
         prior = self.store.read_snapshot("staging", STREAM_STAGING)
         self.store.write_snapshot(merge_stream_staging(prior, summary), "staging")
         cities = summary.count()
