@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from builders import ResponseRows, city_list, city_record, payload
 from stratus import schemas
+from stratus.jobs import daily
 from stratus.jobs.daily import (PriorState, backfill, run_daily_load, run_log, seed_warehouse,
                                 stored_facts)
 from stratus.plans.staging import (HISTORY_STORED, REJECTS_STORED, append_history, landed_on, stored_history,
@@ -270,3 +271,16 @@ def test_command_line_seeds_from_a_catalog_file_then_polls(spark, tmp_path, caps
     assert not any("key=k" in repr(r) for r in landed)
     assert [(r["city_id"], r["temperature"]) for r in stored_facts(store).collect()] == [(1, 70.5)]
     assert store.read("audit", schemas.AUDIT).count() == 1
+
+
+def test_landing_day_is_dealt_out_before_it_is_parsed(spark, monkeypatch):
+    """One landing day lies in few files, whose tasks would otherwise parse all of it."""
+    plans, staging_batch = [], daily.staging_batch
+
+    def watched(batch):
+        plans.append(batch._jdf.queryExecution().analyzed().toString())
+        return staging_batch(batch)
+
+    monkeypatch.setattr(daily, "staging_batch", watched)
+    run_daily_load(_new_store(spark, "dealt"), _scenario_responses(spark).coalesce(1), DAYS[0])
+    assert len(plans) == 1 and plans[0].startswith("RepartitionByExpression [ingest_seq")
